@@ -1,0 +1,22 @@
+"""Broadcasting behind a size check.
+
+A broadcast copies one side of a join to every executor, so it is only safe for a side
+whose size is known to be small. :func:`bounded_broadcast` proves the bound by counting
+(cheap for the lookups it is meant for) and otherwise leaves the join to the planner,
+which picks a shuffle join, or converts it at run time when adaptive execution measures
+a small side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is broadcast without asking the planner.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
