@@ -221,3 +221,16 @@ def enriched_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched panel every dashboard view reads."""
     return enriched_from_dir(spark, data_dir)
+
+
+FLAG_PREFIX = "https://flags.example.test/w320/"
+
+
+def flag_links(dim: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
+    """Flag image link of every dimension row from its lower-cased code; nothing is fetched."""
+    return dim.select("name", "code",
+                      F.concat(F.lit(prefix), F.lower("code"), F.lit(".png")).alias("link"))
+
+
+def country_flag_links(spark: SparkSession, data_dir: str, prefix: str = FLAG_PREFIX) -> DataFrame:
+    return flag_links(dimension_from_dir(spark, data_dir), prefix)
