@@ -37,11 +37,11 @@ def build_session(master: str | None = None, app_name: str = "cumulus",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and stream progress.
 
-    Read from ``cumulus.store.dir`` when set, else from ``spark.checkpoint.dir``, else the
+    Read from ``spark.cumulus.store.dir`` when set, else from ``spark.checkpoint.dir``, else the
     session's SQL warehouse folder. All three name shared storage on a cluster.
     """
     conf = spark.conf
-    for key in ("cumulus.store.dir", "spark.checkpoint.dir"):
+    for key in ("spark.cumulus.store.dir", "spark.checkpoint.dir"):
         value = conf.get(key, None)
         if value:
             return value.rstrip("/")

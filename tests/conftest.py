@@ -35,7 +35,7 @@ def scratch() -> str:
 def spark(scratch):
     session = build_session("local[4]", app_name="cumulus-tests", shuffle_partitions=8, conf={
         "spark.ui.showConsoleProgress": "false",
-        "cumulus.store.dir": os.path.join(scratch, "store"),
+        "spark.cumulus.store.dir": os.path.join(scratch, "store"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
     })
