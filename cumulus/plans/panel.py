@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus.operators.broadcast import bounded_broadcast
 from cumulus.operators.reshape import counters_to_panel, fix_set, surrogate_key
 from cumulus.session import store_path
-from cumulus.sources.sinks import derived_table, read_current, replace_table
+from cumulus.sources.sinks import derived_table, fingerprint, read_current, replace_table
 from cumulus.sources.tables import read_table, table_path
 from cumulus.sources.wide import day_columns, read_wide, year_column
 
@@ -102,10 +102,13 @@ def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> i
     """Load job: check horizons, build the panel, replace ``target``; return rows written.
 
     A failed check raises before anything is written, so the stored panel stays as it was.
+    The commit records a fingerprint of the input files, so readers of the stored panel
+    know which inputs it reflects.
     """
     frames = read_counters(spark, paths)
     require_same_horizon(frames)
-    return replace_table(clustered_by_date(build_panel(frames)), target)
+    return replace_table(clustered_by_date(build_panel(frames)), target,
+                         source=fingerprint(spark, list(paths.values())))
 
 
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Dashboard jobs read this instead of re-running the unpivot and merge.
     """
     paths = counter_paths(data_dir)
-    target = store_path(spark, "tables", "panel_current", data_dir)
+    target = panel_target(spark, data_dir)
 
     def build():
         frames = read_counters(spark, paths)
@@ -124,9 +127,13 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived_table(spark, target, list(paths.values()), build)
 
 
+def panel_target(spark: SparkSession, data_dir: str) -> str:
+    return store_path(spark, "tables", "panel", data_dir)
+
+
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the panel of ``data_dir`` into the shared store and return the stored table."""
-    target = store_path(spark, "tables", "panel", data_dir)
+    target = panel_target(spark, data_dir)
     store_panel(spark, counter_paths(data_dir), target)
     return read_current(spark, target)
 
@@ -185,10 +192,18 @@ def dimension_from_dir(spark: SparkSession, data_dir: str, year: int | str = 202
                            read_table(spark, data_dir, "name_fixes"), population, year)
 
 
+DIMENSION_INPUTS = ("confirmed_wide", "population_wide", "country_codes", "name_fixes")
+
+
+def dimension_target(spark: SparkSession, data_dir: str) -> str:
+    return store_path(spark, "tables", "dimension", data_dir)
+
+
 def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of ``data_dir``, replace the stored one, return the stored table."""
-    target = store_path(spark, "tables", "dimension", data_dir)
-    replace_table(dimension_from_dir(spark, data_dir), target)
+    target = dimension_target(spark, data_dir)
+    inputs = [table_path(data_dir, t) for t in DIMENSION_INPUTS]
+    replace_table(dimension_from_dir(spark, data_dir), target, source=fingerprint(spark, inputs))
     return read_current(spark, target)
 
 
@@ -207,9 +222,8 @@ def enrich(panel: DataFrame, dim: DataFrame) -> DataFrame:
 
 def stored_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of ``data_dir`` as a stored table, built once per version of its files."""
-    inputs = [table_path(data_dir, t) for t in
-              ("confirmed_wide", "population_wide", "country_codes", "name_fixes")]
-    target = store_path(spark, "tables", "dimension_current", data_dir)
+    inputs = [table_path(data_dir, t) for t in DIMENSION_INPUTS]
+    target = dimension_target(spark, data_dir)
     return derived_table(spark, target, inputs, lambda: dimension_from_dir(spark, data_dir))
 
 
