@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus.operators.broadcast import bounded_broadcast
 from cumulus.operators.reshape import counters_to_panel, fix_set, surrogate_key
 from cumulus.session import store_path
-from cumulus.sources.sinks import derived_table, fingerprint, read_current, replace_table
+from cumulus.sources.sinks import derived_table, fingerprint, load_history, read_current, replace_table
 from cumulus.sources.tables import read_table, table_path
 from cumulus.sources.wide import day_columns, read_wide, year_column
 
@@ -248,3 +248,10 @@ def flag_links(dim: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
 
 def country_flag_links(spark: SparkSession, data_dir: str, prefix: str = FLAG_PREFIX) -> DataFrame:
     return flag_links(dimension_from_dir(spark, data_dir), prefix)
+
+
+def panel_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the panel load of ``data_dir`` and return the audit of every committed load:
+    version, rows written, commit time and input fingerprint."""
+    load_panel(spark, data_dir)
+    return load_history(spark, panel_target(spark, data_dir))
