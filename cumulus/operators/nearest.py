@@ -53,9 +53,10 @@ def axis_edges(items: DataFrame, axis: str, rows_per_bucket: int = ROWS_PER_BUCK
 
 
 def _bucket_of(value: Column, edges: list[float]) -> Column:
-    """Index of the last edge at most ``value`` (edges sorted; the value is >= edges[0])."""
+    """Index of the last edge at most ``value``; values below the first edge go to bucket 0
+    (edges sorted, so every index holds at least one item)."""
     arr = F.array(*[F.lit(e) for e in edges])
-    return F.size(F.filter(arr, lambda e: e <= value)) - 1
+    return F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= value)) - 1)
 
 
 def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Sequence[str],
@@ -92,7 +93,7 @@ def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Seque
         "pid", *feats, "d0",
         F.explode(F.sequence(
             F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= F.col(axis) - margin)) - 1),
-            F.size(F.filter(arr, lambda e: e <= F.col(axis) + margin)) - 1)).alias("bucket"))
+            F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= F.col(axis) + margin)) - 1))).alias("bucket"))
     cand = (reach.alias("p").join(bucketed.alias("i"), "bucket")
             .select("p.pid", "p.d0", euclidean(feats, "p", "i").alias("distance"),
                     *[F.col(f"i.{c}").alias(c) for c in carried]))

@@ -160,9 +160,9 @@ def song_table_page(spark: SparkSession, data_dir: str, order: str = "popularity
 
 # ---------------------------------------------------------------- genre shares
 
-def explicit_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def explicit_shares(songs: DataFrame) -> DataFrame:
     """Each genre's explicit rows as a share of all explicit rows, largest first."""
-    explicit = read_songs(spark, data_dir).filter(F.col("explicit"))
+    explicit = songs.filter(F.col("explicit"))
     counts = explicit.groupBy(F.col("Genre").alias("genre")).agg(F.count(F.lit(1)).alias("n_explicit"))
     total = explicit.select(F.count(F.lit(1))).scalar()
     rank = F.row_number().over(Window.orderBy(F.desc("n_explicit"), F.asc("genre")))
@@ -170,14 +170,22 @@ def explicit_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("n_explicit") / total).alias("share"), rank.cast("int").alias("rank"))
 
 
-def explicit_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def explicit_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explicit_shares(read_songs(spark, data_dir))
+
+
+def explicit_rates(songs: DataFrame) -> DataFrame:
     """Within each genre, the fraction of its rows that are explicit."""
-    return (read_songs(spark, data_dir).groupBy(F.col("Genre").alias("genre"))
+    return (songs.groupBy(F.col("Genre").alias("genre"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(F.col("explicit"), 1)).alias("n_explicit"))
             .withColumn("rate", F.col("n_explicit") / F.col("n_rows")))
 
 
+def explicit_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explicit_rates(read_songs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- leaderboards
 
 def _top(groups: DataFrame, value: str, k: int) -> DataFrame:

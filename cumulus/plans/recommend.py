@@ -26,7 +26,8 @@ def probes_from_links(requests: DataFrame, ranges) -> DataFrame:
     for f in AUDIO_FEATURES:
         lo, hi, mid = ranges[f]
         value = param_number(F.col("url"), f)
-        clamped = F.least(F.greatest(value, F.lit(lo)), F.lit(hi))
+        # greatest/least skip NULLs, so an absent value must not reach the clamp.
+        clamped = F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lo)), F.lit(hi)))
         cols.append(F.coalesce(clamped, F.lit(mid)).cast("double").alias(f))
     return requests.select("request_id", *cols)
 

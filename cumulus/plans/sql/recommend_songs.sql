@@ -29,13 +29,13 @@ WITH ranges AS (
                   max(x) FILTER (WHERE name = 'instrumentalness') AS instrumentalness
            FROM num GROUP BY request_id),
      probe AS (SELECT p.request_id,
-       coalesce(least(greatest(p.danceability, dl), dh), (dh - dl) / 2 + dl) AS danceability,
-       coalesce(least(greatest(p.liveness, ll), lh), (lh - ll) / 2 + ll) AS liveness,
-       coalesce(least(greatest(p.energy, el), eh), (eh - el) / 2 + el) AS energy,
-       coalesce(least(greatest(p.loudness, ol), oh), (oh - ol) / 2 + ol) AS loudness,
-       coalesce(least(greatest(p.speechiness, sl), sh), (sh - sl) / 2 + sl) AS speechiness,
-       coalesce(least(greatest(p.acousticness, al), ah), (ah - al) / 2 + al) AS acousticness,
-       coalesce(least(greatest(p.instrumentalness, il), ih), (ih - il) / 2 + il) AS instrumentalness
+       CASE WHEN p.danceability IS NULL THEN (dh - dl) / 2 + dl ELSE least(greatest(p.danceability, dl), dh) END AS danceability,
+       CASE WHEN p.liveness IS NULL THEN (lh - ll) / 2 + ll ELSE least(greatest(p.liveness, ll), lh) END AS liveness,
+       CASE WHEN p.energy IS NULL THEN (eh - el) / 2 + el ELSE least(greatest(p.energy, el), eh) END AS energy,
+       CASE WHEN p.loudness IS NULL THEN (oh - ol) / 2 + ol ELSE least(greatest(p.loudness, ol), oh) END AS loudness,
+       CASE WHEN p.speechiness IS NULL THEN (sh - sl) / 2 + sl ELSE least(greatest(p.speechiness, sl), sh) END AS speechiness,
+       CASE WHEN p.acousticness IS NULL THEN (ah - al) / 2 + al ELSE least(greatest(p.acousticness, al), ah) END AS acousticness,
+       CASE WHEN p.instrumentalness IS NULL THEN (ih - il) / 2 + il ELSE least(greatest(p.instrumentalness, il), ih) END AS instrumentalness
 FROM p, ranges),
      ok AS (SELECT * FROM songs WHERE danceability IS NOT NULL AND liveness IS NOT NULL AND energy IS NOT NULL
                                   AND loudness IS NOT NULL AND speechiness IS NOT NULL
