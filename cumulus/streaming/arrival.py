@@ -1,12 +1,14 @@
 """Load-on-arrival: keep a stored table current as drops of input files arrive.
 
 Files arrive in drops, one folder per drop, in any order and over any number of triggers.
-A ``binaryFile`` stream (path and times only; contents are never read here) records each
-arriving file in a manifest. After each micro-batch, the drops holding all required files
-are complete; the newest complete drop that is newer than the last one handled is loaded
-by the given load function, and older unloaded drops are skipped. Every handled drop is
-logged, so a replayed batch or a restart never loads a drop twice, and a drop that fails
-its checks leaves the stored table as it was.
+A required input may be a single file or a folder of part files named like it (as Spark
+writes tables). A ``binaryFile`` stream (path and times only; contents are never read
+here) records each arriving file in a manifest. After each micro-batch, the drops holding
+all required inputs are complete. Drops are ordered by when their first file arrived,
+then by folder name: the newest complete drop that is newer than the last one handled is
+loaded by the given load function, and older unloaded drops are skipped, even if they
+complete later. Every handled drop is logged, so a replayed batch or a restart never
+loads a drop twice, and a drop that fails its checks leaves the stored table as it was.
 """
 
 from __future__ import annotations
@@ -20,25 +22,30 @@ from pyspark.sql import functions as F
 from cumulus.streaming.common import BINARY_FILE_SCHEMA, read_batches, run_to_end, write_batch
 
 MANIFEST_SCHEMA = "drop string, file string, path string, modificationTime timestamp"
-LOG_SCHEMA = "drop string, newest timestamp, status string, detail string"
+LOG_SCHEMA = "drop string, began timestamp, status string, detail string"
 
 
 def arrivals(spark: SparkSession, landing: str, required: Mapping[str, str]) -> DataFrame:
-    """Stream of (drop folder, file name, path, time) for files named in ``required``."""
-    names = ",".join(sorted(required.values()))
+    """Stream of (drop folder, input name, path, time) for files of the ``required`` inputs:
+    a file named like an input, or a part file inside a folder named like it."""
+    wanted = list(required.values())
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("pathGlobFilter", "{" + names + "}").option("recursiveFileLookup", "true")
-             .load(landing).select("path", "modificationTime"))
-    return files.select(
-        F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("drop"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"), "path", "modificationTime")
+             .option("recursiveFileLookup", "true").load(landing).select("path", "modificationTime"))
+    parent = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
+    base = F.regexp_extract("path", r"([^/]+)$", 1)
+    parent_name = F.regexp_extract(parent, r"([^/]+)$", 1)
+    in_folder = parent_name.isin(wanted)
+    located = files.select(
+        F.when(in_folder, F.regexp_extract(parent, r"^(.*)/[^/]+$", 1)).otherwise(parent).alias("drop"),
+        F.when(in_folder, parent_name).otherwise(base).alias("file"), "path", "modificationTime")
+    return located.filter(F.col("file").isin(wanted))
 
 
 def complete_drops(manifest: DataFrame, required: Mapping[str, str]) -> DataFrame:
-    """Drops holding every required file, with the time of their newest file."""
+    """Drops holding every required input, with the time their first file arrived."""
     wanted = list(required.values())
     return (manifest.filter(F.col("file").isin(wanted)).groupBy("drop")
-            .agg(F.count_distinct("file").alias("n"), F.max("modificationTime").alias("newest"))
+            .agg(F.count_distinct("file").alias("n"), F.min("modificationTime").alias("began"))
             .filter(F.col("n") == len(wanted)).drop("n"))
 
 
@@ -55,12 +62,12 @@ def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, st
         write_batch(batch, manifest_dir, batch_id)
         manifest = read_batches(spark, manifest_dir, MANIFEST_SCHEMA)
         log = read_batches(spark, log_dir, LOG_SCHEMA)
-        done = log.agg(F.max(F.struct("newest", "drop"))).first()[0]
+        done = log.agg(F.max(F.struct("began", "drop"))).first()[0]
         ready = complete_drops(manifest, required).join(log.select("drop"), "drop", "left_anti")
         if done is not None:
-            ready = ready.filter(F.struct("newest", "drop") > F.struct(
-                F.lit(done["newest"]).alias("newest"), F.lit(done["drop"]).alias("drop")))
-        newest = ready.orderBy(F.desc("newest"), F.desc("drop")).first()
+            ready = ready.filter(F.struct("began", "drop") > F.struct(
+                F.lit(done["began"]).alias("began"), F.lit(done["drop"]).alias("drop")))
+        newest = ready.orderBy(F.desc("began"), F.desc("drop")).first()
         if newest is None:
             return
         paths = {role: f"{newest['drop']}/{name}" for role, name in required.items()}
@@ -69,7 +76,7 @@ def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, st
             status, detail = "loaded", ""
         except Exception as exc:  # the drop is refused; the stored table is unchanged
             status, detail = "rejected", f"{type(exc).__name__}: {exc}"[:500]
-        entry = spark.createDataFrame([(newest["drop"], newest["newest"], status, detail)], LOG_SCHEMA)
+        entry = spark.createDataFrame([(newest["drop"], newest["began"], status, detail)], LOG_SCHEMA)
         write_batch(entry, log_dir, batch_id)
 
     run_to_end(arrivals(spark, landing, required).writeStream.foreachBatch(handle)
