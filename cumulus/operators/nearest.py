@@ -20,10 +20,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 256
+ROWS_PER_BUCKET = 1024
 MAX_BUCKETS = 4096
 
 
@@ -52,11 +53,14 @@ def axis_edges(items: DataFrame, axis: str, rows_per_bucket: int = ROWS_PER_BUCK
     return sorted(set([float(lo)] + [float(e) for e in approx]))
 
 
-def _bucket_of(value: Column, edges: list[float]) -> Column:
-    """Index of the last edge at most ``value``; values below the first edge go to bucket 0
-    (edges sorted, so every index holds at least one item)."""
-    arr = F.array(*[F.lit(e) for e in edges])
-    return F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= value)) - 1)
+def _bucketize(df: DataFrame, value: str, out: str, edges: list[float]) -> DataFrame:
+    """Add ``out``: index of the last edge at most ``value`` (a binary search per row);
+    values below the first edge go to bucket 0, above the last to the last bucket."""
+    splits = [-math.inf, *edges[1:], math.inf]
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0))
+    b = Bucketizer(splits=splits, inputCol=value, outputCol=out)
+    return b.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
 def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Sequence[str],
@@ -72,28 +76,26 @@ def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Seque
         return items.sparkSession.createDataFrame([], f"{probe_key} long, distance double")
     feats = list(features)
     carried = list(dict.fromkeys([*tie_break, *payload]))
-    bucketed = items.select(*feats, *[c for c in carried if c not in feats],
-                            _bucket_of(F.col(axis), edges).alias("bucket"))
+    bucketed = _bucketize(items.select(*feats, *[c for c in carried if c not in feats]),
+                          axis, "bucket", edges)
 
     distinct = probes.select(*feats).distinct()
-    probe_pts = distinct.withColumn("pid", F.xxhash64(*feats)).withColumn(
-        "bucket", _bucket_of(F.col(axis), edges))
+    probe_pts = _bucketize(distinct.withColumn("pid", F.xxhash64(*feats)), axis, "bucket", edges)
 
     # Phase 1: an upper bound from the probe's own bucket.
     own = (probe_pts.alias("p").join(bucketed.alias("i"), "bucket")
            .select("p.pid", euclidean(feats, "p", "i").alias("d")))
     bound = own.groupBy("pid").agg(F.min("d").alias("d0"))
 
-    # Phase 2: every bucket that can hold an item within d0 on the axis.
-    arr = F.array(*[F.lit(e) for e in edges])
-    # A relative margin keeps rounding in axis -/+ d0 from skipping an edge bucket; the
-    # exact distance filter below decides.
+    # Phase 2: every bucket that can hold an item within d0 on the axis. A relative margin
+    # keeps rounding in axis -/+ d0 from skipping an edge bucket; the exact distance filter
+    # below decides.
     margin = F.col("d0") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    reach = probe_pts.join(bound, "pid").select(
-        "pid", *feats, "d0",
-        F.explode(F.sequence(
-            F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= F.col(axis) - margin)) - 1),
-            F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e <= F.col(axis) + margin)) - 1))).alias("bucket"))
+    reach = probe_pts.drop("bucket").join(bound, "pid").withColumns(
+        {"__lo": F.col(axis) - margin, "__hi": F.col(axis) + margin})
+    reach = _bucketize(_bucketize(reach, "__lo", "__b0", edges), "__hi", "__b1", edges)
+    reach = reach.select("pid", *feats, "d0",
+                         F.explode(F.sequence("__b0", "__b1")).alias("bucket"))
     cand = (reach.alias("p").join(bucketed.alias("i"), "bucket")
             .select("p.pid", "p.d0", euclidean(feats, "p", "i").alias("distance"),
                     *[F.col(f"i.{c}").alias(c) for c in carried]))

@@ -97,11 +97,12 @@ def kpis(enriched: DataFrame, corrected: bool = False) -> DataFrame:
     row = base.agg(zsum("confirmed").alias("total_confirmed"),
                    zsum("deaths").alias("total_deaths"),
                    pop.alias("pop"), most_fatal.alias("most_fatal_country"))
+    row = row.withColumn("recovered_total", recovered_total.cast("bigint"))
     return row.select(
         "total_confirmed", "total_deaths",
         rate("total_deaths", "total_confirmed", 100).alias("fatality_pct"),
-        recovered_total.cast("bigint").alias("recovered_total"),
-        rate(recovered_total, F.col("total_confirmed"), 100).alias("recovery_pct"),
+        "recovered_total",
+        rate("recovered_total", "total_confirmed", 100).alias("recovery_pct"),
         rate("total_confirmed", "pop", 100000).alias("incidence"),
         "most_fatal_country")
 

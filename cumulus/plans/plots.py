@@ -20,8 +20,14 @@ RADIUS = 5.0
 POINTS_ACTIONS = ("click", "dblclick", "hover")
 
 
-def plot_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "plot_events").dropDuplicates(["event_id"])
+def plot_events(spark: SparkSession, data_dir: str, unique: bool = True) -> DataFrame:
+    """The event log; ``unique`` keeps one row per event_id (a shuffle by event_id).
+
+    Jobs whose only consumers are order-free maxima over (ts, event_id) can skip it: a
+    redelivered copy of an event yields the same maximum.
+    """
+    events = read_table(spark, data_dir, "plot_events")
+    return events.dropDuplicates(["event_id"]) if unique else events
 
 
 def plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def selection(events: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def selection_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection(plot_events(spark, data_dir), plot_points(spark, data_dir))
+    return selection(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))
 
 
 def latest_hovers(events: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def hover(events: DataFrame, points: DataFrame, **units) -> DataFrame:
 
 
 def hover_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hover(plot_events(spark, data_dir), plot_points(spark, data_dir))
+    return hover(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))
 
 
 def table_rows(events: DataFrame, points: DataFrame) -> DataFrame:
@@ -186,4 +192,4 @@ def point_states(events: DataFrame, points: DataFrame, spread: int = 16) -> Data
 
 
 def plot_point_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return point_states(plot_events(spark, data_dir), plot_points(spark, data_dir))
+    return point_states(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))
