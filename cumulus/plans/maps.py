@@ -230,19 +230,29 @@ def feature_json(layer: DataFrame, borders_props: bool = True) -> DataFrame:
     props = F.struct(F.col("admin").alias("ADMIN"), F.col("iso_a3").alias("ISO_A3"),
                      F.col("admin").alias("Country"), F.col("confirmed").alias("Confirmed"),
                      F.col("deaths").alias("Deaths"), F.col("recovered").alias("Recovered"))
-    feature = F.struct(F.lit("Feature").alias("type"), F.col("admin").alias("id"),
-                       props.alias("properties"), F.parse_json("geometry").alias("geometry"))
-    return layer.select("admin", F.to_json(feature).alias("feature"))
+    head = F.to_json(F.struct(F.lit("Feature").alias("type"), F.col("admin").alias("id"),
+                              props.alias("properties")))
+    # The geometry text is spliced in verbatim (re-encoding would normalise numbers).
+    feature = F.concat(F.expr("substring(__head, 1, length(__head) - 1)"),
+                       F.lit(',"geometry":'), F.col("geometry"), F.lit("}"))
+    return layer.withColumn("__head", head).select("admin", feature.alias("feature"))
 
 
-def choropleth_geojson(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Write the enriched feature collection to the shared store and return its features."""
+def export_choropleth(spark: SparkSession, data_dir: str, path: str, day=None) -> DataFrame:
+    """Write the enriched feature collection of ``data_dir`` as one GeoJSON file under
+    ``path`` and return its features (admin, feature JSON)."""
     features = feature_json(choropleth_layer(spark, data_dir, day))
-    import uuid
-    path = store_path(spark, "exports", "choropleth", data_dir) + f"/{uuid.uuid4().hex}"
     write_feature_collection(features, "feature", path, order_col="admin")
     return features
 
 
+def choropleth_geojson(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Export the enriched feature collection to a new folder of the shared store."""
+    import uuid
+
+    path = store_path(spark, "exports", "choropleth", data_dir) + f"/{uuid.uuid4().hex}"
+    return export_choropleth(spark, data_dir, path, day)
+
+
 def border_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_from_table(read_table(spark, data_dir, "borders"))
