@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.text import format_grouped, region_label
 from cumulus.operators.reshape import fix_set, override_by_key, recode_values
-from cumulus.operators.series import zsum
 from cumulus.plans.dashboard import rows_at
 from cumulus.plans.panel import stored_panel
 from cumulus.session import store_path

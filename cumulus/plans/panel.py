@@ -247,7 +247,7 @@ def flag_links(dim: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
 
 
 def country_flag_links(spark: SparkSession, data_dir: str, prefix: str = FLAG_PREFIX) -> DataFrame:
-    return flag_links(dimension_from_dir(spark, data_dir), prefix)
+    return flag_links(stored_dimension(spark, data_dir), prefix)
 
 
 def panel_load_history(spark: SparkSession, data_dir: str) -> DataFrame:

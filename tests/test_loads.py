@@ -8,7 +8,6 @@ import tempfile
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from cumulus.plans import panel
 from cumulus.sources.sinks import NoCommittedVersion, load_history, read_current, replace_table

@@ -18,7 +18,7 @@ from cumulus.functions.folds import fold_divide, fold_product, fold_subtract, fo
 from cumulus.operators.density import bandwidth, density_stats, kernel_density, kernel_density_binned
 from cumulus.operators.nearest import nearest
 from cumulus.operators.spatial import box_pairs, near_pairs
-from cumulus.plans import catalogue, dashboard, maps, plots
+from cumulus.plans import catalogue, maps, plots
 from cumulus.plans.recommend import probes_from_links
 
 
