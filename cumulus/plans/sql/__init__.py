@@ -12,6 +12,17 @@ import re
 from importlib import resources
 
 SHARED = ("panel", "dimension", "enriched")
+
+# Streams and arrival jobs whose final result is, by definition, the batch job's result.
+SAME_RESULT_AS = {
+    "calculator_calls_stream": "calculator_calls",
+    "calculator_rejects_stream": "calculator_rejects",
+    "recommend_songs_stream": "recommend_songs",
+    "selection_state_stream": "selection_state",
+    "hover_state_stream": "hover_state",
+    "panel_on_arrival": "load_panel",
+    "dimension_on_arrival": "load_dimension",
+}
 _SHARED_FILES = {"panel": "panel_table.sql", "dimension": "dimension_table.sql",
                  "enriched": "enriched_table.sql"}
 
@@ -29,7 +40,7 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for job ``name``, with the shared tables it uses."""
-    body = _read(f"{name}.sql")
+    body = _read(f"{SAME_RESULT_AS.get(name, name)}.sql")
     needed = [s for s in SHARED if re.search(rf"\b{s}\b", body)]
     if "enriched" in needed:
         needed = list(dict.fromkeys(["panel", "dimension", *needed]))
@@ -42,4 +53,5 @@ def statement(name: str) -> str:
 
 
 def all_statements() -> dict[str, str]:
-    return {name: statement(name) for name in statement_names()}
+    names = statement_names() + sorted(SAME_RESULT_AS)
+    return {name: statement(name) for name in names}
