@@ -93,9 +93,13 @@ def panel_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_by_date(panel: DataFrame) -> DataFrame:
-    """Range-partition the panel by date before writing, so each file covers a date range
-    and date filters of the readers skip whole files and row groups."""
-    return panel.repartitionByRange("date")
+    """Sort each output partition by date before writing, so Parquet row groups cover date
+    ranges and date filters of the readers skip them.
+
+    A range repartition would cluster whole files by date, but it samples its input with
+    an extra job that recomputes the whole unpivot and merge, doubling the load's work.
+    """
+    return panel.sortWithinPartitions("date")
 
 
 def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> int:
@@ -251,7 +255,7 @@ def country_flag_links(spark: SparkSession, data_dir: str, prefix: str = FLAG_PR
 
 
 def panel_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the panel load of ``data_dir`` and return the audit of every committed load:
-    version, rows written, commit time and input fingerprint."""
-    load_panel(spark, data_dir)
+    """The audit of every committed load of ``data_dir``'s panel (version, rows written,
+    commit time, input fingerprint), after making sure the current input files are loaded."""
+    stored_panel(spark, data_dir)
     return load_history(spark, panel_target(spark, data_dir))
