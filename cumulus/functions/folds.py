@@ -38,10 +38,12 @@ def fits_bigint(value: Column) -> Column:
 
 
 def fold_sum(nums: Column) -> Column:
+    """Integer sum; 0 when empty, NULL when it does not fit in 64 bits."""
     return fits_bigint(exact_sum(nums))
 
 
 def fold_subtract(nums: Column) -> Column:
+    """First element minus the sum of the rest; NULL when empty or not fitting in 64 bits."""
     return fits_bigint(exact_subtract(nums))
 
 

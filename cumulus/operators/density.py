@@ -32,6 +32,7 @@ def density_stats(values: DataFrame, col: str):
 
 
 def bandwidth(stats) -> float:
+    """Rule-of-thumb bandwidth 0.9 * min(sd, IQR/1.34) * N^(-1/5), with fallbacks sd, |x|, 1."""
     n, sd = stats["n"], stats["sd"] or 0.0
     iqr = stats["q"][1] - stats["q"][0]
     lo = min(sd, iqr / 1.34)

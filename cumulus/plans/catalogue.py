@@ -59,6 +59,7 @@ def catalogue_view(songs: DataFrame) -> DataFrame:
 
 
 def catalogue_table(songs: DataFrame) -> DataFrame:
+    """The catalogue columns as the song views read them."""
     view = catalogue_view(songs)
     return view.select("Genre", "Title", "Artist", "id", "Album_cover_link", "release_date",
                        "release_day", "release_date_precision", "explicit", "duration_s",
@@ -84,6 +85,7 @@ def filter_bounds(view: DataFrame) -> DataFrame:
 
 
 def song_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default bounds of the browse filters over the whole catalogue."""
     return filter_bounds(catalogue_view(read_songs(spark, data_dir)))
 
 
@@ -113,6 +115,7 @@ def browse(view: DataFrame, date_from=None, date_to=None, genres: Sequence[str]
 
 
 def filter_songs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The browse table filtered by date, genres, duration and explicit flag."""
     view = catalogue_view(read_songs(spark, data_dir))
     return browse(view, **params).select(*BROWSE_COLUMNS)
 
@@ -142,6 +145,7 @@ def search(rows: DataFrame, q: str, columns: Sequence[str] = SEARCH_COLUMNS) ->
 
 
 def song_search(spark: SparkSession, data_dir: str, q: str = "love night") -> DataFrame:
+    """Browse rows matching every word of ``q`` in some text column."""
     return search(filter_songs(spark, data_dir), q)
 
 
@@ -171,6 +175,7 @@ def explicit_shares(songs: DataFrame) -> DataFrame:
 
 
 def explicit_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's share of all explicit catalogue rows."""
     return explicit_shares(read_songs(spark, data_dir))
 
 
@@ -183,6 +188,7 @@ def explicit_rates(songs: DataFrame) -> DataFrame:
 
 
 def explicit_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's fraction of explicit rows."""
     return explicit_rates(read_songs(spark, data_dir))
 
 
@@ -235,6 +241,7 @@ def midranges(songs: DataFrame, features: Sequence[str] = AUDIO_FEATURES) -> Dat
 
 
 def feature_midranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and midpoint of the seven audio features."""
     return midranges(read_songs(spark, data_dir))
 
 
@@ -243,12 +250,14 @@ def _numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_density(spark: SparkSession, data_dir: str, column: str = "duration_s") -> DataFrame:
+    """Exact Gaussian kernel density of one numeric column on 512 points."""
     if column not in NUMERIC_VIEW:
         raise ValueError(f"column must be one of {NUMERIC_VIEW}")
     return kernel_density(_numeric(spark, data_dir), column)
 
 
 def feature_density_binned(spark: SparkSession, data_dir: str, column: str = "duration_s") -> DataFrame:
+    """Kernel density of one numeric column from values pre-binned on a fine grid."""
     if column not in NUMERIC_VIEW:
         raise ValueError(f"column must be one of {NUMERIC_VIEW}")
     return kernel_density_binned(_numeric(spark, data_dir), column)
@@ -269,6 +278,7 @@ def scatter_columns(view: DataFrame, var1: str = "duration_s", var2: str | None
 
 def song_scatter_columns(spark: SparkSession, data_dir: str, var1: str = "duration_s",
                          var2: str | None = None, var3: str | None = None) -> DataFrame:
+    """One to three numeric columns as var1..var3 for a scatter view."""
     return scatter_columns(_numeric(spark, data_dir), var1, var2, var3)
 
 

@@ -36,6 +36,7 @@ def rows_at(panel: DataFrame, day=None) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows at the table-wide latest date."""
     return latest_rows(stored_panel(spark, data_dir))
 
 
@@ -108,10 +109,12 @@ def kpis(enriched: DataFrame, corrected: bool = False) -> DataFrame:
 
 
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs at the latest date (largest-province and per-row population forms)."""
     return kpis(enriched_from_dir(spark, data_dir))
 
 
 def global_kpis_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs with provinces totalled and each population counted once."""
     return kpis(enriched_from_dir(spark, data_dir), corrected=True)
 
 
@@ -128,6 +131,7 @@ def metric_cards(kpi_row: DataFrame) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPIs as printed text."""
     return metric_cards(global_kpis(spark, data_dir))
 
 
@@ -156,10 +160,12 @@ def global_changes(levels: DataFrame) -> DataFrame:
 
 
 def global_trend_levels(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Worldwide cumulative cases and deaths per sampled date."""
     return global_levels(stored_panel(spark, data_dir), freq)
 
 
 def global_trend_changes(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Worldwide increments between sampled dates and their % change."""
     return global_changes(global_levels(stored_panel(spark, data_dir), freq))
 
 
@@ -189,11 +195,13 @@ def continent_changes(levels: DataFrame, metric: str = "confirmed") -> DataFrame
 
 
 def continent_trend_levels(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Per-continent sums and incidence per sampled date."""
     return continent_levels(enriched_from_dir(spark, data_dir), freq)
 
 
 def continent_trend_changes(spark: SparkSession, data_dir: str, freq: str = WEEKLY,
                             metric: str = "confirmed") -> DataFrame:
+    """Per-continent increments of a metric and % change of its level."""
     return continent_changes(continent_levels(enriched_from_dir(spark, data_dir), freq), metric)
 
 
@@ -242,10 +250,12 @@ def country_changes(levels: DataFrame) -> DataFrame:
 
 
 def country_trend_levels(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Province-level rows on sampled dates with incidence."""
     return country_levels(enriched_from_dir(spark, data_dir), freq)
 
 
 def country_trend_changes(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Per-region increments and % changes, country end dates dropped."""
     return country_changes(country_levels(enriched_from_dir(spark, data_dir), freq))
 
 
@@ -274,6 +284,7 @@ def country_totals_changes(enriched: DataFrame, freq: str = WEEKLY) -> DataFrame
 
 
 def country_trend_totals(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Province-totalled country increments and % changes."""
     return country_totals_changes(enriched_from_dir(spark, data_dir), freq)
 
 
@@ -285,6 +296,7 @@ def series_by_country(enriched: DataFrame) -> DataFrame:
 
 
 def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, date and code: summed cases, deaths and population."""
     return series_by_country(enriched_from_dir(spark, data_dir))
 
 
@@ -297,6 +309,7 @@ def top_latest(series: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_countries_latest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with most cases at the latest date."""
     return top_latest(series_by_country(enriched_from_dir(spark, data_dir)), k)
 
 
@@ -327,6 +340,7 @@ def compare(enriched: DataFrame, countries: Sequence[str] | None = None) -> Data
 
 def compare_countries(spark: SparkSession, data_dir: str,
                       countries: Sequence[str] | None = None) -> DataFrame:
+    """Rates and weighted shares of up to ten countries at the latest date."""
     return compare(enriched_from_dir(spark, data_dir), countries)
 
 
@@ -345,4 +359,5 @@ def daily_changes(panel: DataFrame) -> DataFrame:
 
 
 def region_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new values and % changes of every region."""
     return daily_changes(stored_panel(spark, data_dir))

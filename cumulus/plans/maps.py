@@ -71,6 +71,7 @@ def recovered_as_of_rows(panel: DataFrame) -> DataFrame:
 
 
 def recovered_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row with the largest recovered before its day, by region and country."""
     return recovered_as_of_rows(stored_panel(spark, data_dir))
 
 
@@ -123,6 +124,7 @@ def size_by_quantile(rows: DataFrame, col: str = "confirmed", approx: bool = Fal
 
 
 def bubbles(panel: DataFrame, name_fixes: DataFrame, day=None, approx: bool = False) -> DataFrame:
+    """The bubble layer of ``panel`` on ``day`` (exact or approximate quantile sizes)."""
     rows = bubble_rows(panel, name_fixes, day)
     return size_by_quantile(rows, "confirmed", approx).select(
         "label", "country_region", "province_state", "lat", "lon",
@@ -130,10 +132,12 @@ def bubbles(panel: DataFrame, name_fixes: DataFrame, day=None, approx: bool = Fa
 
 
 def bubble_layer(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Located regions on a day with labels, repaired recovered and quantile sizes."""
     return bubbles(stored_panel(spark, data_dir), read_table(spark, data_dir, "name_fixes"), day)
 
 
 def bubble_layer_approx(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The bubble layer with sizes from rank-bounded approximate quantiles."""
     return bubbles(stored_panel(spark, data_dir), read_table(spark, data_dir, "name_fixes"),
                    day, approx=True)
 
@@ -148,6 +152,7 @@ def popups(layer: DataFrame) -> DataFrame:
 
 
 def bubble_popups(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Pop-up text of every bubble."""
     return popups(bubble_layer(spark, data_dir, day))
 
 
@@ -176,6 +181,7 @@ def legend(layer: DataFrame) -> DataFrame:
 
 
 def choropleth_legend(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Logarithmic bin edges per map measure and their log-scaled form."""
     return legend(bubble_layer(spark, data_dir, day))
 
 
@@ -219,6 +225,7 @@ def choropleth(panel: DataFrame, name_fixes: DataFrame, borders: DataFrame, day=
 
 
 def choropleth_layer(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Per border feature: the matching country's measures and colour bins."""
     return choropleth(stored_panel(spark, data_dir), read_table(spark, data_dir, "name_fixes"),
                       read_table(spark, data_dir, "borders"), day)
 
@@ -254,4 +261,5 @@ def choropleth_geojson(spark: SparkSession, data_dir: str, day=None) -> DataFram
 
 
 def border_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The border collection flattened to one row per feature."""
     return features_from_table(read_table(spark, data_dir, "borders"))

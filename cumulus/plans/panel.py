@@ -38,6 +38,7 @@ class HorizonMismatch(ValueError):
 # ---------------------------------------------------------------- reading and checks
 
 def counter_paths(data_dir: str) -> dict[str, str]:
+    """Paths of the three counter files of ``data_dir``."""
     return {m: table_path(data_dir, t) for m, t in COUNTER_TABLES.items()}
 
 
@@ -67,6 +68,7 @@ def horizon_report(spark: SparkSession, frames: Mapping[str, DataFrame],
 
 
 def require_same_horizon(frames: Mapping[str, DataFrame]) -> None:
+    """Raise :class:`HorizonMismatch` unless all headers end on the same day."""
     lasts = {m: (day_columns(df)[-1][1] if day_columns(df) else None) for m, df in frames.items()}
     if len(set(lasts.values())) != 1 or None in lasts.values():
         raise HorizonMismatch(f"counter files end on different days: {lasts}")
@@ -132,6 +134,7 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_target(spark: SparkSession, data_dir: str) -> str:
+    """Where the stored panel of ``data_dir`` lives in the shared store."""
     return store_path(spark, "tables", "panel", data_dir)
 
 
@@ -190,6 +193,7 @@ def build_dimension(names: DataFrame, country_codes: DataFrame, name_fixes: Data
 
 
 def dimension_from_dir(spark: SparkSession, data_dir: str, year: int | str = 2020) -> DataFrame:
+    """The country dimension of the files in ``data_dir`` (not stored)."""
     confirmed = read_wide(spark, table_path(data_dir, "confirmed_wide"))
     population = read_wide(spark, table_path(data_dir, "population_wide"))
     return build_dimension(confirmed, read_table(spark, data_dir, "country_codes"),
@@ -200,6 +204,7 @@ DIMENSION_INPUTS = ("confirmed_wide", "population_wide", "country_codes", "name_
 
 
 def dimension_target(spark: SparkSession, data_dir: str) -> str:
+    """Where the stored dimension of ``data_dir`` lives in the shared store."""
     return store_path(spark, "tables", "dimension", data_dir)
 
 
@@ -251,6 +256,7 @@ def flag_links(dim: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
 
 
 def country_flag_links(spark: SparkSession, data_dir: str, prefix: str = FLAG_PREFIX) -> DataFrame:
+    """Flag image link of every stored dimension country."""
     return flag_links(stored_dimension(spark, data_dir), prefix)
 
 

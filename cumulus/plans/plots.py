@@ -31,6 +31,7 @@ def plot_events(spark: SparkSession, data_dir: str, unique: bool = True) -> Data
 
 
 def plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of every plot (id, plot, coordinates)."""
     return read_table(spark, data_dir, "plot_points").select("point_id", "plot_id", "x", "y")
 
 
@@ -45,6 +46,7 @@ def near(events: DataFrame, points: DataFrame, x_unit=X_UNIT, y_unit=Y_UNIT, rad
 
 def near_points(spark: SparkSession, data_dir: str, x_unit: float = X_UNIT,
                 y_unit: float = Y_UNIT, radius: float = RADIUS) -> DataFrame:
+    """Points near every click, double-click and hover, ranked by distance."""
     pairs = near(plot_events(spark, data_dir), plot_points(spark, data_dir), x_unit, y_unit, radius)
     return pairs.select("event_id", "session_id", "action", "point_id", "distance", "rank")
 
@@ -60,6 +62,7 @@ def brushed(events: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def box_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points inside every complete brush rectangle."""
     return brushed(plot_events(spark, data_dir), plot_points(spark, data_dir)).select(
         "event_id", "session_id", "point_id")
 
@@ -77,6 +80,7 @@ def coincident(events: DataFrame, points: DataFrame, **units) -> DataFrame:
 
 
 def coincident_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point at the coordinates of each click's or double-click's pick."""
     return coincident(plot_events(spark, data_dir), plot_points(spark, data_dir)).select(
         "event_id", "session_id", "action", "point_id")
 
@@ -107,10 +111,12 @@ def final_selection(effects: DataFrame) -> DataFrame:
 
 
 def selection(events: DataFrame, points: DataFrame) -> DataFrame:
+    """Points selected at the end of each session."""
     return final_selection(selection_effects(events, points))
 
 
 def selection_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the selected points with the time they were last selected."""
     return selection(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))
 
 
@@ -137,6 +143,7 @@ def hover(events: DataFrame, points: DataFrame, **units) -> DataFrame:
 
 
 def hover_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the latest hover and its highlighted point."""
     return hover(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))
 
 
@@ -164,6 +171,7 @@ def table_rows(events: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def selection_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the rows of the table under the plot."""
     return table_rows(plot_events(spark, data_dir), plot_points(spark, data_dir))
 
 
@@ -192,4 +200,5 @@ def point_states(events: DataFrame, points: DataFrame, spread: int = 16) -> Data
 
 
 def plot_point_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the display state of every point of its plot."""
     return point_states(plot_events(spark, data_dir, unique=False), plot_points(spark, data_dir))

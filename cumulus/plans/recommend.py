@@ -33,11 +33,13 @@ def probes_from_links(requests: DataFrame, ranges) -> DataFrame:
 
 
 def feature_ranges(songs: DataFrame) -> dict:
+    """Minimum, maximum and midpoint of each audio feature, read once (seven rows)."""
     return {r["feature"]: (r["min_value"], r["max_value"], r["mid_value"])
             for r in midranges(songs).collect()}
 
 
 def request_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One probe of seven feature values per recommendation link."""
     songs = read_songs(spark, data_dir)
     return probes_from_links(read_table(spark, data_dir, "song_requests"), feature_ranges(songs))
 
@@ -58,6 +60,7 @@ def recommend(songs: DataFrame, probes: DataFrame, prefix: str = TRACK_PREFIX) -
 
 
 def recommend_songs(spark: SparkSession, data_dir: str, prefix: str = TRACK_PREFIX) -> DataFrame:
+    """The nearest catalogue song of every recommendation link."""
     songs = read_songs(spark, data_dir)
     probes = probes_from_links(read_table(spark, data_dir, "song_requests"), feature_ranges(songs))
     return recommend(songs, probes, prefix)

@@ -33,6 +33,7 @@ def _read(file_name: str) -> str:
 
 
 def statement_names() -> list[str]:
+    """Names of the jobs with a statement file of their own."""
     files = [p.name for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
     shared = set(_SHARED_FILES.values())
     return sorted(f[:-4] for f in files if f not in shared)
@@ -53,5 +54,6 @@ def statement(name: str) -> str:
 
 
 def all_statements() -> dict[str, str]:
+    """Statement of every job whose result SQL can state."""
     names = statement_names() + sorted(SAME_RESULT_AS)
     return {name: statement(name) for name in names}

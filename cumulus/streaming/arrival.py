@@ -13,7 +13,6 @@ loads a drop twice, and a drop that fails its checks leaves the stored table as
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +85,3 @@ def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, st
 def arrival_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every drop the arrival job handled, with its status."""
     return read_batches(spark, f"{state_dir}/log", LOG_SCHEMA)
-
-
-def drop_root(data_dir: str) -> str:
-    return os.path.abspath(data_dir) if "://" not in data_dir else data_dir

@@ -45,6 +45,7 @@ def panel_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treat ``data_dir`` as the landing folder of the dimension's input files."""
     base = store_path(spark, "streams", "dimension_on_arrival", data_dir)
     dimension_on_arrival_job(spark, data_dir, data_dir, f"{base}/dimension", f"{base}/state")
     return read_current(spark, f"{base}/dimension")

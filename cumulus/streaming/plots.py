@@ -30,6 +30,7 @@ def _latest_effects(effects: DataFrame) -> DataFrame:
 
 def selection_state_stream(spark: SparkSession, data_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Selection state kept current over a stream of plot events."""
     base = store_path(spark, "streams", "selection_state", data_dir)
     points = plot_points(spark, data_dir)
     events = table_stream(spark, data_dir, "plot_events", max_files_per_trigger)
@@ -44,6 +45,7 @@ def selection_state_stream(spark: SparkSession, data_dir: str,
 
 def hover_state_stream(spark: SparkSession, data_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hover highlight kept current over a stream of plot events."""
     base = store_path(spark, "streams", "hover_state", data_dir)
     points = plot_points(spark, data_dir)
     events = table_stream(spark, data_dir, "plot_events", max_files_per_trigger)

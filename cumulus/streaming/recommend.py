@@ -16,6 +16,7 @@ SCHEMA = ("request_id bigint, id string, title string, artist string, genre_labe
 
 def recommend_songs_stream(spark: SparkSession, data_dir: str, prefix: str = TRACK_PREFIX,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Recommendations answered as links arrive, each request once."""
     base = store_path(spark, "streams", "recommend_songs", data_dir)
     songs = read_songs(spark, data_dir)
     ranges = feature_ranges(songs)
