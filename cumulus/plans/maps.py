@@ -245,11 +245,13 @@ def feature_json(layer: DataFrame, borders_props: bool = True) -> DataFrame:
 
 
 def export_choropleth(spark: SparkSession, data_dir: str, path: str, day=None) -> DataFrame:
-    """Write the enriched feature collection of ``data_dir`` as one GeoJSON file under
-    ``path`` and return its features (admin, feature JSON)."""
-    features = feature_json(choropleth_layer(spark, data_dir, day))
-    write_feature_collection(features, "feature", path, order_col="admin")
-    return features
+    """Write the enriched features of ``data_dir`` once as a table under ``path/features``,
+    then the GeoJSON collection file under ``path/collection`` from that table; return the
+    stored features (admin, feature JSON) without recomputing the layer."""
+    feature_json(choropleth_layer(spark, data_dir, day)).write.mode("errorifexists").parquet(f"{path}/features")
+    stored = spark.read.parquet(f"{path}/features")
+    write_feature_collection(stored, "feature", f"{path}/collection", order_col="admin")
+    return stored
 
 
 def choropleth_geojson(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
