@@ -48,12 +48,20 @@ def read_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SONG_SCHEMA).parquet(table_path(data_dir, "songs"))
 
 
-def catalogue_view(songs: DataFrame) -> DataFrame:
-    """Completed release dates (text and date) and durations in seconds."""
+def catalogue_view(songs: DataFrame, complete_months: bool = False) -> DataFrame:
+    """Completed release dates (text and date) and durations in seconds.
+
+    Month-precision dates stay incomplete and have no date unless ``complete_months``,
+    which dates them on the first of the month (the text is kept as it is).
+    """
     completed = complete_partial_date(F.col("release_date"), F.col("release_date_precision"))
+    day = full_date(completed)
+    if complete_months:
+        month = F.col("release_date_precision") == "month"
+        day = F.when(month, full_date(F.concat(completed, F.lit("-01")))).otherwise(day)
     return songs.withColumns({
         "release_date": completed,
-        "release_day": full_date(completed),
+        "release_day": day,
         "duration_s": F.col("duration_ms") / F.lit(1000.0),
     })
 
@@ -90,19 +98,21 @@ def song_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse(view: DataFrame, date_from=None, date_to=None, genres: Sequence[str] | None = None,
-           dur_from=None, dur_to=None, explicit: str = "any") -> DataFrame:
-    """Rows strictly inside the date and duration ranges, in the genres, explicit matching.
+           dur_from=None, dur_to=None, explicit: str = "any", inclusive: bool = False) -> DataFrame:
+    """Rows inside the date and duration ranges, in the genres, explicit matching.
 
-    Unset bounds default to the catalogue's own (one aggregate, as scalar subqueries), so
-    rows at either bound and month-precision rows are left out; an empty genre list keeps
-    nothing.
+    Bounds are strict unless ``inclusive``. Unset bounds default to the catalogue's own
+    (one aggregate, as scalar subqueries), so by default rows at either bound and
+    month-precision rows are left out; an empty genre list keeps nothing.
     """
     bounds = filter_bounds(view)
     lit = lambda v, c, t: F.lit(v).cast(t) if v is not None else bounds.select(c).scalar()
-    cond = ((F.col("release_day") > lit(date_from, "min_release", "date"))
-            & (F.col("release_day") < lit(date_to, "max_release", "date"))
-            & (F.col("duration_s") > lit(dur_from, "min_duration_s", "double"))
-            & (F.col("duration_s") < lit(dur_to, "max_duration_s", "double")))
+    above = (lambda c, b: c >= b) if inclusive else (lambda c, b: c > b)
+    below = (lambda c, b: c <= b) if inclusive else (lambda c, b: c < b)
+    cond = (above(F.col("release_day"), lit(date_from, "min_release", "date"))
+            & below(F.col("release_day"), lit(date_to, "max_release", "date"))
+            & above(F.col("duration_s"), lit(dur_from, "min_duration_s", "double"))
+            & below(F.col("duration_s"), lit(dur_to, "max_duration_s", "double")))
     if genres is not None:
         cond = cond & F.col("Genre").isin(list(genres)) if genres else F.lit(False)
     if explicit in ("true", True):
@@ -208,19 +218,22 @@ def top_artists_by_popularity(spark: SparkSession, data_dir: str, k: int = 10) -
     return _top(groups, "mean_popularity", k)
 
 
-def _median_board(songs: DataFrame, approx: bool, k: int) -> DataFrame:
+def _median_board(songs: DataFrame, approx: bool, k: int, skip_nulls: bool = False) -> DataFrame:
+    """Artists by median danceability; one NULL makes an artist's median NULL unless
+    ``skip_nulls``, which takes the median of the present values."""
     col = F.col("danceability")
     median = F.percentile_approx(col, 0.5, 10000) if approx else F.median(col)
-    complete = F.count(col) == F.count(F.lit(1))
+    complete = F.lit(True) if skip_nulls else F.count(col) == F.count(F.lit(1))
     groups = songs.groupBy(F.col("Artist").alias("artist")).agg(
         F.when(complete, median).cast("double").alias("median_danceability"),
         F.count(F.lit(1)).alias("n_rows"))
     return _top(groups, "median_danceability", k)
 
 
-def top_artists_by_median_danceability(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_artists_by_median_danceability(spark: SparkSession, data_dir: str, k: int = 10,
+                                       skip_nulls: bool = False) -> DataFrame:
     """Artists by exact median danceability; one NULL makes an artist's median NULL."""
-    return _median_board(read_songs(spark, data_dir), False, k)
+    return _median_board(read_songs(spark, data_dir), False, k, skip_nulls)
 
 
 def top_artists_by_median_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -213,3 +213,36 @@ def test_approximate_forms_stay_in_their_bands(spark, sf001):
         ranks = [i for i, v in enumerate(vals) if v == r.median_danceability]
         middle = (n - 1) / 2
         assert any(abs(i - middle) <= max(1, 0.01 * n) for i in ranks)
+
+
+def test_browse_options(spark):
+    rows = [("pop", "2000-01", "month", 150000, False), ("pop", "2000-01-02", "day", 100000, True),
+            ("rock", "2000-01-05", "day", 200000, False)]
+    songs = spark.createDataFrame(rows, "Genre string, release_date string, release_date_precision string, "
+                                        "duration_ms bigint, explicit boolean")
+    strict = catalogue.browse(catalogue.catalogue_view(songs)).count()
+    loose = catalogue.browse(catalogue.catalogue_view(songs), inclusive=True).count()
+    months = catalogue.browse(catalogue.catalogue_view(songs, complete_months=True), inclusive=True)
+    assert (strict, loose, months.count()) == (0, 2, 3)
+    assert catalogue.browse(catalogue.catalogue_view(songs), inclusive=True, explicit="true").count() == 1
+
+
+def test_reshape_helpers(spark):
+    from cumulus.operators.reshape import (conform_schema, fill_zero, fix_set, override_by_key,
+                                           project_columns, recode_values)
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([("A", None, 1), ("B", "x", None)], "Country string, Province string, n long")
+    out = conform_schema(df, {"Country": "country_region", "Province": "province_state"},
+                         T.StructType([T.StructField("province_state", T.StringType()),
+                                       T.StructField("country_region", T.StringType()),
+                                       T.StructField("n", T.DoubleType())]))
+    assert out.columns == ["province_state", "country_region", "n"] and out.schema["n"].dataType == T.DoubleType()
+    assert project_columns(out, drop=["n", "absent"]).columns == ["province_state", "country_region"]
+    assert [r.n for r in fill_zero(df, ["n"]).orderBy("Country").collect()] == [1, 0]
+    # Made-up correction lists, including a repeated copy of one row.
+    fixes = spark.createDataFrame([("alias", "A", "Alpha"), ("alias", "A", "Alpha"), ("terr", "x", "Xland")],
+                                  "fix_set string, match_value string, new_value string")
+    rec = recode_values(df, "Country", fix_set(fixes, "alias")).orderBy("n").collect()
+    assert sorted(r.Country for r in rec) == ["Alpha", "B"] and len(rec) == 2
+    over = override_by_key(df, "Province", "Country", fix_set(fixes, "terr")).collect()
+    assert sorted(r.Country for r in over) == ["A", "Xland"]
