@@ -21,23 +21,24 @@ def near_pairs(events: DataFrame, points: DataFrame, x_unit: float, y_unit: floa
     """Every (event, point) of the same plot within ``radius`` screen units, ranked.
 
     Coordinates are scaled to screen units (x/x_unit, y/y_unit); cells have side
-    ``radius``, so a point within the radius lies in the event's cell or one of its eight
-    neighbours. ``events`` needs event_id, plot_id, x, y; ``points`` point_id, plot_id, x,
-    y. NULL coordinates match nothing. Returns the event columns plus point_id, distance
-    and rank (1 = nearest, ties to the smaller point_id).
+    ``radius``, so a point within the radius of an event lies in the event's cell or one
+    of its eight neighbours. Each point is registered in its nine neighbouring cells (the
+    point table is the smaller, static side; events, the large and growing side, keep one
+    row each) and events join on their own cell. ``events`` needs event_id, plot_id, x, y;
+    ``points`` point_id, plot_id, x, y. NULL coordinates match nothing. Returns the event
+    columns plus point_id, distance and rank (1 = nearest, ties to the smaller point_id).
     """
-    pts = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"),
-                   _cell(F.col("x") / x_unit, radius).alias("cx"),
-                   _cell(F.col("y") / y_unit, radius).alias("cy")))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    pts = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+           .select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"),
+                   _cell(F.col("x") / x_unit, radius).alias("__cx"),
+                   _cell(F.col("y") / y_unit, radius).alias("__cy"), F.inline(offsets)))
+    pts = pts.select("point_id", "plot_id", "px", "py", (F.col("__cx") + F.col("dx")).alias("cx"),
+                     (F.col("__cy") + F.col("dy")).alias("cy"))
     ev = events.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    ev = ev.withColumns({"__cx": _cell(F.col("x") / x_unit, radius),
-                         "__cy": _cell(F.col("y") / y_unit, radius)})
-    ev = ev.select("*", F.inline(offsets))
-    ev = ev.withColumns({"cx": F.col("__cx") + F.col("dx"), "cy": F.col("__cy") + F.col("dy")}) \
-        .drop("__cx", "__cy", "dx", "dy")
+    ev = ev.withColumns({"cx": _cell(F.col("x") / x_unit, radius),
+                         "cy": _cell(F.col("y") / y_unit, radius)})
     joined = ev.join(pts, ["plot_id", "cx", "cy"]).drop("cx", "cy")
     du = (F.col("px") - F.col("x")) / F.lit(x_unit)
     dv = (F.col("py") - F.col("y")) / F.lit(y_unit)
