@@ -361,3 +361,10 @@ def daily_changes(panel: DataFrame) -> DataFrame:
 def region_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new values and % changes of every region."""
     return daily_changes(stored_panel(spark, data_dir))
+
+
+def country_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries a user can pick: every distinct country_region of the panel with its
+    dimension code and continent (NULL when the dimension lacks the name)."""
+    enriched = enriched_from_dir(spark, data_dir)
+    return enriched.select("country_region", "code", "continent").distinct()
