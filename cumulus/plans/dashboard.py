@@ -82,8 +82,6 @@ def kpis(enriched: DataFrame, corrected: bool = False) -> DataFrame:
     latest = latest_rows(enriched)
     if not corrected:
         peaks = enriched.groupBy("country_region").agg(F.max("recovered").alias("peak"))
-        pop = zsum("population")
-        most_fatal = _most_fatal("deaths")
         base = latest
     else:
         per_day = (enriched.groupBy("country_region", "date")
@@ -92,12 +90,13 @@ def kpis(enriched: DataFrame, corrected: bool = False) -> DataFrame:
         base = latest.groupBy("country_region").agg(
             zsum("confirmed").alias("confirmed"), zsum("deaths").alias("deaths"),
             F.coalesce(F.max("population"), F.lit(0)).alias("population"))
-        pop = zsum("population")
-        most_fatal = _most_fatal("deaths")
+    # In the default form ``base`` holds province rows, in the corrected form country rows:
+    # the same sums then count population per province row or once per country, and the
+    # most fatal "row" is a province or a country total.
     recovered_total = peaks.select(zsum("peak")).scalar()
     row = base.agg(zsum("confirmed").alias("total_confirmed"),
                    zsum("deaths").alias("total_deaths"),
-                   pop.alias("pop"), most_fatal.alias("most_fatal_country"))
+                   zsum("population").alias("pop"), _most_fatal("deaths").alias("most_fatal_country"))
     row = row.withColumn("recovered_total", recovered_total.cast("bigint"))
     return row.select(
         "total_confirmed", "total_deaths",
