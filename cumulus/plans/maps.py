@@ -8,7 +8,7 @@ value reported strictly before that day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.text import format_grouped, region_label
@@ -46,8 +46,6 @@ def recovered_as_of_rows(panel: DataFrame) -> DataFrame:
     (country, date), so the running maximum runs over dates only and a country holding a
     large share of the rows is never one window partition of raw rows.
     """
-    from pyspark.sql import Window
-
     by_prov = panel.groupBy("country_region", "province_state", "date").agg(
         F.max("recovered").alias("m"))
     w_prov = (Window.partitionBy("country_region", "province_state").orderBy("date")
@@ -87,8 +85,7 @@ def bubble_rows(panel: DataFrame, name_fixes: DataFrame, day=None) -> DataFrame:
     """Located regions at ``day`` with labels and repaired recovered (before sizing)."""
     pan = promoted(panel, name_fixes)
     at = rows_at(pan, day)
-    before = peak_before(pan, ["country_region", "province_state"], "recovered",
-                         day if day is not None else None)
+    before = peak_before(pan, ["country_region", "province_state"], "recovered", day)
     a, b = at.alias("a"), before.alias("b")
     rows = a.join(b, (F.col("a.country_region") == F.col("b.country_region"))
                   & F.col("a.province_state").eqNullSafe(F.col("b.province_state")), "left")
@@ -230,7 +227,7 @@ def choropleth_layer(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
                       read_table(spark, data_dir, "borders"), day)
 
 
-def feature_json(layer: DataFrame, borders_props: bool = True) -> DataFrame:
+def feature_json(layer: DataFrame) -> DataFrame:
     """Each choropleth row as a GeoJSON feature: id and Country equal to the admin name,
     the three integer measures added to the properties, geometry parsed and unchanged."""
     props = F.struct(F.col("admin").alias("ADMIN"), F.col("iso_a3").alias("ISO_A3"),
