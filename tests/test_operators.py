@@ -246,3 +246,20 @@ def test_reshape_helpers(spark):
     assert sorted(r.Country for r in rec) == ["Alpha", "B"] and len(rec) == 2
     over = override_by_key(df, "Province", "Country", fix_set(fixes, "terr")).collect()
     assert sorted(r.Country for r in over) == ["A", "Xland"]
+
+
+def test_salting_does_not_change_point_states(spark, sf001):
+    events = plots.plot_events(spark, sf001, unique=False)
+    points = plots.plot_points(spark, sf001)
+    one = plots.point_states(events, points, spread=1)
+    many = plots.point_states(events, points, spread=16)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_later_page_is_a_slice_of_the_full_order(spark, sf001):
+    page = catalogue.song_table_page(spark, sf001, order="duration_s", descending=False, offset=10, n=7).collect()
+    view = catalogue.catalogue_view(catalogue.read_songs(spark, sf001))
+    rows = catalogue.browse(view).select("id", "Genre", "Title", "Artist", "duration_s").collect()
+    full = sorted(rows, key=lambda r: (r.duration_s is None, r.duration_s, r.Title, r.Artist, r.Genre, r.id))
+    assert [r.position for r in page] == list(range(11, 18))
+    assert [(r.id, r.Genre) for r in page] == [(r.id, r.Genre) for r in full[10:17]]
