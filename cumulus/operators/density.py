@@ -18,17 +18,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.operators.quantiles import exact_quantiles
+
 REACH = 40.0          # kernel terms beyond REACH bandwidths are exactly 0.0 in double
 BIN_FRACTION = 50.0   # binned form: grid spacing is h / BIN_FRACTION
 
 
-def density_stats(values: DataFrame, col: str):
-    """Count, extremes, sd, quartiles and one value: a one-row summary read on the driver."""
+def density_stats(values: DataFrame, col: str) -> dict:
+    """Count, extremes, sd, quartiles and one value: a one-row summary read on the driver.
+
+    The quartiles are exact and interpolated, computed without a single-task aggregate
+    for large inputs.
+    """
     v = F.col(col).cast("double")
-    return values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
-                      F.stddev_samp(v).alias("sd"),
-                      F.percentile(v, F.lit([0.25, 0.75])).alias("q"),
-                      F.first(v, ignorenulls=True).alias("x1")).first()
+    row = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+                     F.stddev_samp(v).alias("sd"), F.first(v, ignorenulls=True).alias("x1")).first()
+    stats = row.asDict()
+    stats["q"] = exact_quantiles(values, col, [0.25, 0.75]) if stats["n"] else None
+    return stats
 
 
 def bandwidth(stats) -> float:

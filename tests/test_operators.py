@@ -263,3 +263,14 @@ def test_later_page_is_a_slice_of_the_full_order(spark, sf001):
     full = sorted(rows, key=lambda r: (r.duration_s is None, r.duration_s, r.Title, r.Artist, r.Genre, r.id))
     assert [r.position for r in page] == list(range(11, 18))
     assert [(r.id, r.Genre) for r in page] == [(r.id, r.Genre) for r in full[10:17]]
+
+
+@pytest.mark.parametrize("small", [10 ** 9, 10])
+def test_exact_quantiles_both_paths(spark, small):
+    from cumulus.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(0, 1, 3000).round(2), np.zeros(500), [7.5] * 3])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "v", probs, small=small, accuracy=200)
+    assert got == pytest.approx(list(np.percentile(values, [p * 100 for p in probs])), rel=1e-12, abs=1e-12)
