@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.text import format_grouped, region_label
+from cumulus.operators.quantiles import exact_quantiles
 from cumulus.operators.reshape import fix_set, override_by_key, recode_values
 from cumulus.plans.dashboard import rows_at
 from cumulus.plans.panel import stored_panel
@@ -103,19 +104,23 @@ def size_by_quantile(rows: DataFrame, col: str = "confirmed", approx: bool = Fal
     """Marker size (b+1)/8 from the bucket b of ``col`` between its 0, 1/8, ..., 1 quantiles.
 
     Buckets are right-closed, the first also closed on the left; equal edges send every
-    row to 0.5. The edges are one aggregate over the layer, attached as a scalar.
-    Exact quantiles interpolate linearly; ``approx`` uses a rank-bounded sketch instead.
+    row to 0.5. Exact quantiles interpolate linearly and are computed without a
+    single-task aggregate (nine numbers reach the driver); ``approx`` uses a rank-bounded
+    sketch instead, attached as a scalar subquery.
     """
     if approx:
-        edges_col = F.percentile_approx(col, EIGHTHS, 10000).cast("array<double>")
+        edges = rows.select(F.percentile_approx(col, EIGHTHS, 10000).cast("array<double>")).scalar()
+        distinct = F.size(F.array_distinct(edges))
+        edge = lambda k: F.get(edges, k)
     else:
-        edges_col = F.percentile(F.col(col), F.lit(EIGHTHS))
-    edges = rows.select(edges_col).scalar()
+        exact = exact_quantiles(rows, col, EIGHTHS) or [0.0] * 9
+        distinct = F.lit(len(set(exact)))
+        edge = lambda k: F.lit(float(exact[k]))
     value = F.col(col).cast("double")
-    # Count of the seven inner edges below the value (subqueries may not sit in lambdas).
-    bucket = sum((F.get(edges, k) < value).cast("int") for k in range(1, 8))
+    # Count of the seven inner edges below the value.
+    bucket = sum((edge(k) < value).cast("int") for k in range(1, 8))
     size = F.when(F.col(col).isNull(), F.lit(None).cast("double")) \
-        .when(F.size(F.array_distinct(edges)) < 9, F.lit(0.5)) \
+        .when(distinct < 9, F.lit(0.5)) \
         .otherwise((bucket + 1) / F.lit(8.0))
     return rows.withColumn("marker_size", size).withColumn("radius", F.col("marker_size") * 12.0)
 
