@@ -51,12 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cumulus"
 
 
+# Version of the layout of stored tables and stream progress. Raising it when a layout
+# changes (a log's columns, a state schema) keeps jobs from reading state written by an
+# older layout: they start fresh beside it instead.
+STORE_LAYOUT = "layout2"
+
+
 def store_path(spark: SparkSession, kind: str, name: str, source: str | None = None) -> str:
     """A stable location under :func:`shared_dir` for one job's output or progress.
 
     ``source`` (usually the input folder) keeps jobs over different inputs apart.
     """
-    path = f"{shared_dir(spark)}/{kind}/{name}"
+    path = f"{shared_dir(spark)}/{STORE_LAYOUT}/{kind}/{name}"
     if source is not None:
         path += "/" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return path
