@@ -4,8 +4,8 @@ A rolling hash picks trigger positions from the bytes alone, so equal passages a
 alike wherever they stand. All windows whose next trigger is the same position form one
 phrase. Phrases that occur once are settled by a count; for repeated ones the dictionary of
 distinct phrases with their contexts tells whether all of their windows occur again. Only
-where equal continuations follow different beginnings or lead to different ends are the windows
-ranked one by one, by the pair of dictionary phrase and window hash. Ranks are classes of equal
+where equal continuations follow different beginnings or lead to different ends are shorter parts
+of a phrase ranked, down to single windows, by the pair of dictionary phrase and suffix hash. Ranks are classes of equal
 strings instead of an alphabetical order: what matters is which windows would stand side by
 side in the suffix array with a common prefix of a whole window.
 """
@@ -16,6 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +58,14 @@ class Hashes:
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Phrases of every row: (row, first and end window start, core hash, context hash).
+    """Phrases of every row: (row, first and end window start, trigger, core hash, context hash).
 
     A window's trigger is the least rolling hash among its first positions. Windows that share
     it are a phrase. The core follows the trigger and lies in all of them; the context spans them.
     """
     reach = 1 << (max(2, length * 7 // 10).bit_length() - 1)
     roll = max(1, min(16, length - reach))
-    none = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+    none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     if len(data) < length:
         return none
     hashes = Hashes(data)
@@ -85,7 +86,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int):
     at = (trigger[low] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     core = mix(hashes.of(at, at + length - reach + 1))
     shape = ((at - low).astype(np.uint64) << np.uint64(32)) | (high - low).astype(np.uint64)
-    return row, low, high, core, mix(hashes.of(low, high + length - 1) + shape * ODD)
+    return row, low, high, at, core, mix(hashes.of(low, high + length - 1) + shape * ODD)
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -104,35 +105,43 @@ def _phrase_rows(length: int):
             ids = batch.column("id")
             for begin, _, data, offsets in text_slices(batch.column("text")):
                 for s, piece, at in _pieces(data, offsets, length):
-                    row, low, high, core, context = phrases(piece, at, length)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(row + begin)), pa.array(low - at[row] + s), pa.array((high - low).astype(np.int32)),
-                         pa.array(core.view(np.int64)), pa.array(context.view(np.int64))],
-                        ["id", "start", "n", "core", "context"])
+                    row, low, high, trigger, core, context = phrases(piece, at, length)
+                    yield _rows(ids.take(pa.array(row + begin)), low - at[row] + s, high - low, trigger - low, core, context)
     return run
 
 
-def _window_rows(length: int):
-    """Hash of every single window of the phrases to be ranked."""
+def _rows(ids, start, n, lead, core, context) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(start), pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32)),
+         pa.array(core.view(np.int64)), pa.array(context.view(np.int64))], ["id", "start", "n", "lead", "core", "context"])
+
+
+def _block_rows(length: int, width: int):
+    """Cut the phrases to be looked into at multiples of ``width`` before their trigger, and hash
+    core and context of each block as those of a phrase."""
     def run(batches):
         for batch in batches:
-            texts, marks = batch.column("text"), batch.column("open").to_pylist()
-            for begin, end, data, offsets in text_slices(texts):
-                if not any(marks[begin:end]):
-                    continue
-                for s, piece, at in _pieces(data, offsets, length):
-                    hashes, found = Hashes(piece), []
-                    for r in range(len(at) - 1):
-                        for m in marks[begin + r]:
-                            if s <= m["start"] and (m["start"] < s + PIECE or len(data) <= 3 * PIECE):
-                                start = np.arange(m["start"], m["start"] + m["n"])
-                                local = start - s + at[r]
-                                found.append((np.full(len(start), begin + r), start, np.full(len(start), m["core"]), hashes.of(local, local + length)))
-                    if found:
-                        row, start, core, window = (np.concatenate(x) for x in zip(*found))
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column("id").take(pa.array(row)), pa.array(start), pa.array(core), pa.array(mix(window).view(np.int64))],
-                            ["id", "start", "core", "window"])
+            marks, owner = batch.column("open"), pc.list_parent_indices(batch.column("open")).to_numpy()
+            start, n, lead, core = (marks.flatten().field(c).to_numpy() for c in ("start", "n", "lead", "core"))
+            for begin, end, data, offsets in text_slices(batch.column("text")):
+                for s, piece, _ in _pieces(data, offsets, length):
+                    mine = (owner >= begin) & (owner < end)
+                    if len(piece) < len(data):
+                        mine &= (start >= s) & (start < s + PIECE)
+                    mine = np.flatnonzero(mine)
+                    least = (lead[mine] - n[mine] + 1) // width
+                    blocks = lead[mine] // width - least + 1
+                    mark = np.repeat(mine, blocks)
+                    k = np.arange(len(mark)) - np.repeat(np.cumsum(blocks) - blocks - least, blocks)
+                    far = np.minimum(lead[mark], k * width + width - 1).astype(np.int64)
+                    near = np.maximum(lead[mark] - n[mark] + 1, k * width).astype(np.int64)
+                    base = offsets[owner[mark] - begin] - s
+                    trigger = base + start[mark] + lead[mark]
+                    hashes = Hashes(piece)
+                    inner = hashes.of(trigger - k * width, trigger - k * width - width + 1 + length)
+                    inner = mix(inner + mix(core[mark].view(np.uint64) + k.astype(np.uint64)))
+                    whole = hashes.of(trigger - far, trigger - near + length) + (far * length + near).astype(np.uint64) * ODD
+                    yield _rows(batch.column("id").take(pa.array(owner[mark])), trigger - far - base, far - near + 1, far, inner, mix(whole))
     return run
 
 
@@ -157,24 +166,38 @@ def _cleaned(length: int):
     return run
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """For ``docs`` (``id``, ``text``): the texts with phrases that may repeat, and (``id``, ``start``, ``n``): runs of
-    ``n`` window starts, all of which occur somewhere else too."""
-    found = docs.mapInArrow(_phrase_rows(length), "id long, start long, n int, core long, context long")
+PHRASES = "id long, start long, n int, lead int, core long, context long"
+
+
+def _settled(found: DataFrame) -> DataFrame:
+    """Of the phrases whose core occurs again: is the whole context repeated (``whole``), and must
+    single parts be looked into (``open``)? That is so where a core has a context that occurs once;
+    of contexts that occur more often, the first is looked into as a partner."""
     shared = found.groupBy("core").count().where("count > 1").select("core")
     found = cut(found.join(shared, "core", "left_semi"))
     dictionary = found.groupBy("core", "context").agg(F.count("*").alias("uses"), F.min(F.struct("id", "start")).alias("first"))
     several = dictionary.groupBy("core").agg((F.min("uses") == 1).alias("several"))
-    placed = cut(found.join(dictionary, ["core", "context"]).join(several, "core")
-                 .select("id", "start", "n", "core", (F.col("uses") > 1).alias("whole"),
-                         (F.col("several") & ((F.col("uses") == 1) | ((F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start"))))).alias("open")))
-    marks = (placed.where("whole or open").groupBy("id")
-             .agg(F.expr("collect_list(struct(start, n, core)) filter (where open)").alias("open")))
-    texts = cut(docs.join(marks, "id"))
-    windows = texts.where("size(open) > 0").mapInArrow(_window_rows(length), "id long, start long, core long, window long")
-    again = windows.groupBy("core", "window").count().where("count > 1").select("core", "window")
-    single = windows.join(again, ["core", "window"], "left_semi").select("id", "start", F.lit(1).alias("n"))
-    return texts.select("id", "text"), placed.where("whole").select("id", "start", "n").union(single)
+    first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start"))
+    placed = found.join(dictionary, ["core", "context"]).join(several, "core")
+    return cut(placed.select("id", "start", "n", "lead", "core", (F.col("uses") > 1).alias("whole"),
+                             (F.col("several") & ((F.col("uses") == 1) | first)).alias("open")).where("whole or open"))
+
+
+def repeated_windows(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+    """For ``docs`` (``id``, ``text``): the texts with phrases that may repeat, and (``id``, ``start``, ``n``): runs of
+    ``n`` window starts, all of which occur somewhere else too.
+
+    Phrases that are neither repeated nor unique as a whole are cut into blocks of 16 windows, and
+    such blocks into single windows.
+    """
+    placed = _settled(docs.mapInArrow(_phrase_rows(length), PHRASES))
+    texts = cut(docs.join(placed.select("id").distinct(), "id", "left_semi"))
+    runs = placed.where("whole")
+    for width in (16, 1):
+        marks = placed.where("open").groupBy("id").agg(F.collect_list(F.struct("start", "n", "lead", "core")).alias("open"))
+        placed = _settled(texts.join(marks, "id").mapInArrow(_block_rows(length, width), PHRASES))
+        runs = runs.union(placed.where("whole"))
+    return texts, runs.select("id", "start", "n")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
