@@ -31,7 +31,7 @@ def _described(column):
     kinds[0x80:] = ord("a")
     kinds[[0, 0x20, *range(0x09, 0x0E)]] = 0
     symbol = np.isin(np.arange(256), [ord(c) for c in "#$%&*+/<=>@\\^_`{|}~"])
-    for begin, end, data, offsets in text_slices(column):
+    for begin, end, data, offsets in text_slices(column, 1 << 20, 512):
         _, starts, lengths, first = spans(data, offsets, token_bytes())
         token = hash_spans(data, starts, lengths)
         again = np.zeros(len(token), bool)
@@ -60,10 +60,9 @@ def _described(column):
             vote(False, symbols > 0.03), vote(False, (capitals > 0.25) & (letters > 20)),
             vote(False, count(again) > 0.15), vote(count(plain) > 0.9, count(plain) < 0.7),
             vote((count(ends) > 0.02) & (count(ends) < 0.5) & (count(plain) > 0.8), count(ends) > 0.7)], axis=1)
-        share = np.zeros((end - begin, 1 << SHAPE_BITS), np.float32)
         row = np.repeat(np.arange(end - begin), np.diff(first))
-        np.add.at(share, (row, cell), 1)
-        yield begin, end, votes.astype(np.int8), np.sqrt(share / n[:, None].astype(np.float32))
+        share = np.bincount((row << SHAPE_BITS) + cell, (1 / n)[row], (end - begin) << SHAPE_BITS).astype(np.float32)
+        yield begin, end, votes.astype(np.int8), np.sqrt(share, out=share).reshape(-1, 1 << SHAPE_BITS)
 
 
 def _plain_shapes() -> np.ndarray:

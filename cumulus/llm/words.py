@@ -30,8 +30,9 @@ def token_bytes() -> np.ndarray:
     return table
 
 
-def text_slices(column, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole rows of about ``limit`` bytes.
+def text_slices(column, limit: int = SLICE_BYTES, rows: int = 1 << 14) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole rows of about ``limit`` bytes and at most
+    ``rows`` rows.
 
     Yields (first row, end row, bytes, offsets of the rows in them). A row larger than the
     limit comes alone; null texts are empty.
@@ -48,7 +49,7 @@ def text_slices(column, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np
     first = 0
     while first < n:
         end = int(np.searchsorted(at, at[first] + limit, side="right")) - 1
-        end = min(n, max(end, first + 1))
+        end = min(n, first + rows, max(end, first + 1))
         yield first, end, data[at[first]:at[end]], at[first:end + 1] - at[first]
         first = end
 
