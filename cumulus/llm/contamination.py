@@ -86,7 +86,7 @@ class Patterns:
 def _pattern_sets(items, names: list, size: int) -> list[Patterns]:
     """The windows of some items, gathered by length."""
     by_length: dict[int, list] = {}
-    for _, _, data, offsets in text_slices(pa.array(items, pa.string()), 1 << 40):
+    for _, _, data, offsets in text_slices(pa.array(items, pa.string()), 1 << 40, 1 << 40):
         words, first = hashed_words(data, offsets, word_bytes())
         for k, (s, e) in enumerate(zip(first[:-1], first[1:])):
             if e > s:
