@@ -1,17 +1,7 @@
-"""Exact, linearly interpolated quantiles of one column without a single-task aggregate.
+"""Exact, linearly interpolated quantiles of one column, computed the same way at any size.
 
-Spark's exact ``percentile`` merges a map of every distinct value into one task for a
-global quantile. For large inputs this instead:
-
-1. finds, with a rank-bounded sketch (``percentile_approx``), a value bracket around each
-   needed order statistic;
-2. in one distributed pass, counts the values below each bracket and groups the values
-   inside the brackets (a small set: about 4N/accuracy rows per bracket);
-3. walks those sorted (value, count) lists on the driver to read the exact order
-   statistics, then interpolates as ``percentile`` does.
-
-If a bracket misses its order statistic (the sketch's bound failed), the exact aggregate
-is used instead, so the answer is always exact.
+Distinct values are counted and dealt to partitions by range. One count per partition tells in
+which partition each needed order statistic lies; only those values reach the driver.
 """
 
 from __future__ import annotations
@@ -19,55 +9,46 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL = 5_000_000
-ACCURACY = 1_000_000
-
-
-def _exact_small(values: DataFrame, col: str, probs: Sequence[float]) -> list[float]:
-    return list(values.agg(F.percentile(F.col(col), F.lit(list(probs)))).first()[0])
 
-
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], small: int = SMALL,
-                    accuracy: int = ACCURACY) -> list[float] | None:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float] | None:
     """Interpolated quantiles of ``col`` (NULLs ignored) at ``probs``; None when empty."""
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    if n <= small:
-        return _exact_small(values, "v", probs)
-    ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), min(n - 1, math.floor((n - 1) * p) + 1))})
-    margin = 2 * n / accuracy + 2
-    lo_f = [max(0.0, (r - margin) / n) for r in ranks]
-    hi_f = [min(1.0, (r + 1 + margin) / n) for r in ranks]
-    approx = values.agg(F.percentile_approx("v", lo_f + hi_f, accuracy)).first()[0]
-    brackets = list(zip(approx[:len(ranks)], approx[len(ranks):]))
-    below = values.agg(*[F.count(F.when(F.col("v") < lo, 1)).alias(f"b{i}")
-                         for i, (lo, _) in enumerate(brackets)]).first()
-    inside = F.lit(False)
-    for lo, hi in brackets:
-        inside = inside | F.col("v").between(lo, hi)
-    counts = sorted((r.v, r.c) for r in values.filter(inside).groupBy("v")
-                    .agg(F.count(F.lit(1)).alias("c")).collect())
-    order = {}
-    for i, (r, (lo, hi)) in enumerate(zip(ranks, brackets)):
-        seen = below[f"b{i}"]
-        for v, c in counts:
-            if v < lo or v > hi:
-                continue
-            if seen + c > r:
-                order[r] = v
-                break
-            seen += c
-        if r not in order or below[f"b{i}"] > r:
-            return _exact_small(values, "v", probs)
+    counted = (values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).repartitionByRange("v")
+               .withColumn("part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sizes = sorted((r["part"], r["n"]) for r in counted.groupBy("part").agg(F.sum("c").alias("n")).collect())
+        n = sum(size for _, size in sizes)
+        if n == 0:
+            return None
+        ranks = sorted({min(n - 1, math.floor((n - 1) * p) + k) for p in probs for k in (0, 1)})
+        wanted, before = F.lit(None).cast("array<bigint>"), 0
+        for part, size in sizes:
+            inside = [r - before for r in ranks if before <= r < before + size]
+            if inside:
+                wanted = F.when(F.col("part") == part, F.array(*map(F.lit, inside)).cast("array<bigint>")).otherwise(wanted)
+            before += size
+        begins = dict(zip((part for part, _ in sizes), [0, *_running(size for _, size in sizes)]))
+        upto = counted.withColumn("want", wanted).filter("want is not null").withColumn(
+            "upto", F.expr("sum(c) over (partition by part order by v)"))
+        found = (upto.select("part", "v", F.explode("want").alias("rank"), "upto", "c")
+                 .filter("rank < upto and rank >= upto - c").collect())
+        order = {begins[r["part"]] + r["rank"]: r["v"] for r in found}
+    finally:
+        counted.unpersist()
     out = []
     for p in probs:
         h = (n - 1) * p
-        f = math.floor(h)
-        lo_v, hi_v = order[f], order[min(n - 1, f + 1)]
-        out.append(lo_v + (h - f) * (hi_v - lo_v))
+        low, high = order[math.floor(h)], order[min(n - 1, math.floor(h) + 1)]
+        out.append(low + (h - math.floor(h)) * (high - low))
     return out
+
+
+def _running(sizes):
+    total = 0
+    for size in sizes:
+        total += size
+        yield total

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.operators.broadcast import bounded_broadcast
 from cumulus.sources.wide import day_columns
 
 
@@ -120,10 +119,9 @@ def fix_set(fixes: DataFrame, name: str) -> DataFrame:
 def recode_values(df: DataFrame, col: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
     """Replace values of ``col`` listed in ``mapping`` (match_value, new_value); keep others.
 
-    One broadcast join per mapping, whatever its length.
+    One join per mapping; the planner broadcasts it if its measured size allows.
     """
-    m = bounded_broadcast(mapping.select(F.col("match_value").alias("__m"),
-                                         F.col("new_value").alias("__n")))
+    m = mapping.select(F.col("match_value").alias("__m"), F.col("new_value").alias("__n"))
     joined = df.join(m, _q(col) == F.col("__m"), "left")
     return (joined.withColumn(out or col, F.coalesce(F.col("__n"), _q(col)))
             .drop("__m", "__n"))
@@ -131,8 +129,7 @@ def recode_values(df: DataFrame, col: str, mapping: DataFrame, out: str | None =
 
 def override_by_key(df: DataFrame, key: str, target: str, mapping: DataFrame) -> DataFrame:
     """Set ``target`` to the mapping's new_value where ``key`` matches; keep it elsewhere."""
-    m = bounded_broadcast(mapping.select(F.col("match_value").alias("__m"),
-                                         F.col("new_value").alias("__n")))
+    m = mapping.select(F.col("match_value").alias("__m"), F.col("new_value").alias("__n"))
     joined = df.join(m, _q(key) == F.col("__m"), "left")
     return (joined.withColumn(target, F.coalesce(F.col("__n"), _q(target)))
             .drop("__m", "__n"))

@@ -16,12 +16,17 @@ def _cell(value, size):
     return F.floor(value / F.lit(size)).cast("long")
 
 
+# Cells are a little larger than the radius: at exactly the radius, rounding in the division could
+# otherwise put two points two cells apart.
+CELL_MARGIN = 1 + 1e-9
+
+
 def near_pairs(events: DataFrame, points: DataFrame, x_unit: float, y_unit: float,
                radius: float) -> DataFrame:
     """Every (event, point) of the same plot within ``radius`` screen units, ranked.
 
-    Coordinates are scaled to screen units (x/x_unit, y/y_unit); cells have side
-    ``radius``, so a point within the radius of an event lies in the event's cell or one
+    Coordinates are scaled to screen units (x/x_unit, y/y_unit); cells are
+    just over ``radius`` wide, so a point within the radius of an event lies in the event's cell or one
     of its eight neighbours. Each point is registered in its nine neighbouring cells (the
     point table is the smaller, static side; events, the large and growing side, keep one
     row each) and events join on their own cell. ``events`` needs event_id, plot_id, x, y;
@@ -32,13 +37,13 @@ def near_pairs(events: DataFrame, points: DataFrame, x_unit: float, y_unit: floa
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     pts = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
            .select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"),
-                   _cell(F.col("x") / x_unit, radius).alias("__cx"),
-                   _cell(F.col("y") / y_unit, radius).alias("__cy"), F.inline(offsets)))
+                   _cell(F.col("x") / x_unit, radius * CELL_MARGIN).alias("__cx"),
+                   _cell(F.col("y") / y_unit, radius * CELL_MARGIN).alias("__cy"), F.inline(offsets)))
     pts = pts.select("point_id", "plot_id", "px", "py", (F.col("__cx") + F.col("dx")).alias("cx"),
                      (F.col("__cy") + F.col("dy")).alias("cy"))
     ev = events.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    ev = ev.withColumns({"cx": _cell(F.col("x") / x_unit, radius),
-                         "cy": _cell(F.col("y") / y_unit, radius)})
+    ev = ev.withColumns({"cx": _cell(F.col("x") / x_unit, radius * CELL_MARGIN),
+                         "cy": _cell(F.col("y") / y_unit, radius * CELL_MARGIN)})
     joined = ev.join(pts, ["plot_id", "cx", "cy"]).drop("cx", "cy")
     du = (F.col("px") - F.col("x")) / F.lit(x_unit)
     dv = (F.col("py") - F.col("y")) / F.lit(y_unit)
@@ -48,13 +53,13 @@ def near_pairs(events: DataFrame, points: DataFrame, x_unit: float, y_unit: floa
     return close.withColumn("rank", rank.cast("int")).drop("px", "py")
 
 
-def _plot_grid(points: DataFrame, target_per_cell: int = 32, max_side: int = 64) -> DataFrame:
+def _plot_grid(points: DataFrame, target_per_cell: int = 32) -> DataFrame:
     """Per plot: bounding box and a grid side adapted to its number of points."""
     pts = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     g = pts.groupBy("plot_id").agg(F.min("x").alias("bx0"), F.max("x").alias("bx1"),
                                    F.min("y").alias("by0"), F.max("y").alias("by1"),
                                    F.count(F.lit(1)).alias("n"))
-    side = F.least(F.lit(max_side), F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("n") / target_per_cell))))
+    side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("n") / target_per_cell)))
     return g.withColumn("side", side.cast("long"))
 
 

@@ -239,7 +239,7 @@ def feature_json(layer: DataFrame) -> DataFrame:
                      F.col("admin").alias("Country"), F.col("confirmed").alias("Confirmed"),
                      F.col("deaths").alias("Deaths"), F.col("recovered").alias("Recovered"))
     head = F.to_json(F.struct(F.lit("Feature").alias("type"), F.col("admin").alias("id"),
-                              props.alias("properties")))
+                              props.alias("properties")), {"ignoreNullFields": "false"})
     # The geometry text is spliced in verbatim (re-encoding would normalise numbers).
     feature = F.concat(F.expr("substring(__head, 1, length(__head) - 1)"),
                        F.lit(',"geometry":'), F.col("geometry"), F.lit("}"))

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.broadcast import bounded_broadcast
 from cumulus.operators.reshape import counters_to_panel, fix_set, surrogate_key
 from cumulus.session import store_path
 from cumulus.sources.sinks import derived_table, fingerprint, load_history, read_current, replace_table
@@ -223,8 +222,7 @@ def enrich(panel: DataFrame, dim: DataFrame) -> DataFrame:
 
     The dimension has one row per name, so no panel row is repeated or lost.
     """
-    side = bounded_broadcast(dim.select(F.col("name").alias("country_region"),
-                                        "continent", "population", "code"))
+    side = dim.select(F.col("name").alias("country_region"), "continent", "population", "code")
     return panel.join(side, "country_region", "left").select(
         *PANEL_COLUMNS, "continent", "population", "code")
 

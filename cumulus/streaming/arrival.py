@@ -49,11 +49,13 @@ def complete_drops(manifest: DataFrame, required: Mapping[str, str]) -> DataFram
 
 
 def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, str], state_dir: str,
-                    load: Callable[[dict[str, str]], None]) -> None:
+                    load: Callable[[dict[str, str]], None],
+                    refusal: type[Exception] | tuple[type[Exception], ...] = ()) -> None:
     """Run the arrival stream over ``landing`` until no new file is left.
 
     ``required`` maps a role to a file name; ``load`` receives {role: path} of the drop
-    to load and raises to reject it.
+    to load and raises ``refusal`` to reject it for good. Any other error ends the run with its
+    batch uncommitted, so the next run tries the same drop again, new files or not.
     """
     manifest_dir, log_dir = f"{state_dir}/manifest", f"{state_dir}/log"
 
@@ -73,8 +75,8 @@ def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, st
         try:
             load(paths)
             status, detail = "loaded", ""
-        except Exception as exc:  # the drop is refused; the stored table is unchanged
-            status, detail = "rejected", f"{type(exc).__name__}: {exc}"[:500]
+        except refusal as exc:  # the stored table is unchanged
+            status, detail = "rejected", f"{type(exc).__name__}: {exc}"
         entry = spark.createDataFrame([(newest["drop"], newest["began"], status, detail)], LOG_SCHEMA)
         write_batch(entry, log_dir, batch_id)
 

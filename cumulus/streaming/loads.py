@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans.panel import build_dimension, store_panel
+from cumulus.plans.panel import HorizonMismatch, build_dimension, store_panel
 from cumulus.session import store_path
 from cumulus.sources.sinks import read_current, replace_table
 from cumulus.sources.tables import read_table
@@ -19,7 +19,7 @@ DIMENSION_FILES = {"confirmed": "confirmed_wide.parquet", "population": "populat
 def panel_on_arrival_job(spark: SparkSession, landing: str, target: str, state_dir: str) -> None:
     """Keep the stored panel at ``target`` current with the drops arriving in ``landing``."""
     load_on_arrival(spark, landing, PANEL_FILES, state_dir,
-                    lambda paths: store_panel(spark, paths, target))
+                    lambda paths: store_panel(spark, paths, target), refusal=HorizonMismatch)
 
 
 def dimension_on_arrival_job(spark: SparkSession, landing: str, lookups_dir: str, target: str,

@@ -265,12 +265,32 @@ def test_later_page_is_a_slice_of_the_full_order(spark, sf001):
     assert [(r.id, r.Genre) for r in page] == [(r.id, r.Genre) for r in full[10:17]]
 
 
-@pytest.mark.parametrize("small", [10 ** 9, 10])
-def test_exact_quantiles_both_paths(spark, small):
+def test_exact_quantiles(spark):
     from cumulus.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(11)
     values = np.concatenate([rng.normal(0, 1, 3000).round(2), np.zeros(500), [7.5] * 3])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, "v", probs, small=small, accuracy=200)
+    got = exact_quantiles(df, "v", probs)
     assert got == pytest.approx(list(np.percentile(values, [p * 100 for p in probs])), rel=1e-12, abs=1e-12)
+
+
+def test_pairs_exactly_at_the_radius(spark):
+    """Coordinates rounded to 3 decimals, many of them exactly 5 pixels apart on an axis."""
+    from cumulus.operators.spatial import near_pairs
+    points = [(i, 1, round(0.175 + 0.035 * (i % 9), 3), round(1 + 0.3 * (i // 9), 3)) for i in range(81)]
+    events = [(i, 1, round(x + dx, 3), round(y + dy, 3)) for i, (_, _, x, y) in enumerate(points)
+              for dx, dy in [((0.035, 0), (0, 0.3), (-0.035, 0))[i % 3]]]
+    got = near_pairs(spark.createDataFrame(events, "event_id long, plot_id long, x double, y double"),
+                     spark.createDataFrame(points, "point_id long, plot_id long, x double, y double"), 0.007, 0.06, 5.0)
+    want = {(e, p) for e, _, x, y in events for p, _, px, py in points
+            if (((px - x) / 0.007) ** 2 + ((py - y) / 0.06) ** 2) ** 0.5 <= 5.0}
+    assert {(r.event_id, r.point_id) for r in got.collect()} == want
+
+
+def test_text_around_a_call_body_is_malformed(spark):
+    from cumulus.plans.calculator import parse_calls
+    body = '{"operacion":"suma","nums":[1]}'  # made up for this test, as are its broken forms
+    texts = [body, f" {body} ", body + " xyz", body + body, body + "," + body, body + "]", body + "}", f"[{body}]", ""]
+    rows = parse_calls(spark.createDataFrame(list(enumerate(texts)), "call_id int, payload string")).orderBy("call_id").collect()
+    assert [r.reason for r in rows] == [None, None] + ["malformed_json"] * 7
