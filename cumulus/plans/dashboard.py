@@ -269,6 +269,35 @@ def country_kpis(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> Data
                       rate("max_confirmed", "population", 100000).alias("incidence"))
 
 
+def cards_by_country(levels: DataFrame) -> DataFrame:
+    """The single-country metric cards of every country from its province rows on sampled dates.
+
+    Mode ``cumulative`` takes maxima of the levels; mode ``difference`` takes those of the increments
+    between sampled dates, without the country's first and last one.
+    """
+    steps = trim_ends(_changes(levels, REGION), ["country_region"], first=True, last=True)
+    columns = ["country_region", "population", "recovered"]
+    rows = levels.select(F.lit("cumulative").alias("mode"), *columns, "confirmed", "deaths").unionByName(
+        steps.select(F.lit("difference").alias("mode"), *columns, F.col("confirmed_diff").alias("confirmed"),
+                     F.col("deaths_diff").alias("deaths")))
+    top = rows.groupBy("country_region", "mode").agg(
+        *[F.max(c).cast("double").alias(c) for c in ("population", "recovered", "confirmed", "deaths")])
+    top = top.select("country_region", "mode", "population", "recovered",
+                     (F.try_divide("deaths", "confirmed") * 100).alias("fatality_pct"),
+                     (F.try_divide("confirmed", "population") * 100000).alias("incidence"))
+    return top.select(
+        "country_region", "mode", "fatality_pct", "incidence",
+        F.concat(format_decimal(F.col("population") / 1e6, 2), F.lit("M")).alias("population_text"),
+        F.concat(format_decimal(F.col("fatality_pct"), 1), F.lit("%")).alias("fatality_text"),
+        F.concat(format_decimal(F.col("incidence"), 0), F.lit(" cases")).alias("incidence_text"),
+        F.concat(format_decimal(F.col("recovered") / 1000, 1), F.lit("k people")).alias("recovered_text"))
+
+
+def country_cards(spark: SparkSession, data_dir: str, freq: str = WEEKLY) -> DataFrame:
+    """Metric cards of every country, in cumulative and in difference mode."""
+    return cards_by_country(country_levels(enriched_from_dir(spark, data_dir), freq))
+
+
 def country_totals_changes(enriched: DataFrame, freq: str = WEEKLY) -> DataFrame:
     """Corrected single-country view: provinces totalled per country and date first."""
     totals = enriched.groupBy("country_region", "date").agg(
@@ -362,6 +391,11 @@ def region_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_changes(stored_panel(spark, data_dir))
 
 
+def region_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New values and % changes of every region from one Monday to the next."""
+    return daily_changes(sample_dates(stored_panel(spark, data_dir)))
+
+
 def country_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries a user can pick: every distinct country_region of the panel with its
     dimension code and continent (NULL when the dimension lacks the name)."""
