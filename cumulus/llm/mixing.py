@@ -90,13 +90,14 @@ def selection(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     every document is taken) and ``rest`` (further words). Once more are taken the documents with a
     rank up to ``bound`` and those whose ranks are in ``extra``, which close the gap that the next
     document was too long for. Ranks are counted in buckets first; only the bucket in which
-    the share ends is ordered.
+    the share ends is ordered. The gap is filled from one document of each size that fits, the
+    longest first.
     """
     width = (1 << 62) // BUCKETS
-    rows = rows.join(F.broadcast(wanted), "sources").where("size > 0").withColumn("bucket", F.expr(f"rank div {width}L"))
-    sums = rows.groupBy("sources", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+    rows = rows.where("size > 0").withColumn("bucket", F.expr(f"rank div {width}L"))
+    sums = rows.groupBy("sources", "bucket").agg(F.sum("size").alias("words")).join(F.broadcast(wanted), "sources")
     upto = F.expr("sum(words) over (partition by sources order by bucket)")
-    ends = (sums.withColumn("upto", upto).where("upto > rest").groupBy("sources")
+    ends = (sums.withColumn("upto", upto).where("upto > rest").groupBy("sources", "rest")
             .agg(F.min(F.struct("bucket", (F.col("upto") - F.col("words")).alias("before"))).alias("end")))
     last = rows.join(F.broadcast(ends), "sources").where("bucket = end.bucket")
     last = last.groupBy("sources", "rank", "rest", "end").agg(F.sum("size").alias("size"))
@@ -108,15 +109,18 @@ def selection(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         F.when(F.col("end").isNull(), F.lit(1 << 62)).otherwise(F.coalesce("fit.rank", F.col("end.bucket") * width - 1)).alias("bound"),
         F.when(F.col("end").isNull(), F.lit(0)).otherwise(F.col("rest") - F.coalesce("fit.sum", "end.before")).cast("long").alias("gap"),
         F.array().cast("array<bigint>").alias("extra")))
+    found = cut(found)
+    spare = (rows.join(F.broadcast(found), "sources").where("rank > bound and size <= gap")
+             .groupBy("sources", "rank", "gap").agg(F.sum("size").alias("size")).where("size <= gap"))
+    spare = cut(spare.groupBy("sources", "size").agg(F.max("rank").alias("rank")))
     for _ in range(FILLS):
-        found = cut(found)
-        fits = (rows.select("sources", "rank", "size").join(F.broadcast(found), "sources")
-                .where("gap > 0 and rank > bound and size <= gap and not array_contains(extra, rank)")
+        fits = (spare.join(F.broadcast(found), "sources").where("size <= gap and not array_contains(extra, rank)")
                 .groupBy("sources").agg(F.max(F.struct("size", "rank")).alias("best")))
         found = found.join(fits, "sources", "left").select(
             "sources", "whole", "bound", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
             F.when(F.col("best").isNull(), F.col("extra")).otherwise(F.concat("extra", F.array("best.rank"))).alias("extra"))
-    return cut(found.drop("gap"))
+        found = cut(found)
+    return found.drop("gap")
 
 
 def mixed(docs: DataFrame, share: float = 1.5, weights=WEIGHTS, repeats: int = REPEATS, seed: int = 0) -> DataFrame:

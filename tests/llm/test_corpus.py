@@ -160,6 +160,15 @@ def test_mix_reaches_its_targets(spark, docs, corpus):
     assert mixing.with_copies(docs).columns == docs.columns
 
 
+def test_mix_counts_repeated_rows_together(spark):
+    rows = [(i, " ".join(["w"] * (20 + i % 7)), "a") for i in range(60)] + [(100 + k, "w w w", "a") for k in range(5) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("sources", F.array("source"))
+    for seed in range(3):
+        out = mixing.mixed(docs, seed=seed).collect()
+        assert out[0].quotas[0].target - 120 < sum(r.size * r.copies for r in out) <= out[0].quotas[0].target + 1
+        assert all(len({r.copies for r in out if r.doc_id == k}) == 1 for k in range(100, 105))
+
+
 def test_language(spark):
     rng = random.Random(3)
     letters = {"one": "abcde", "two": "vwxyz", "three": "äöüßn"}
