@@ -10,8 +10,8 @@ one of them. Items are cut into equi-depth buckets along one ``axis`` feature:
    [axis - d0, axis + d0]. Any item nearer than d0 differs by at most d0 on the axis, so it
    is in one of these buckets: the answer is exact.
 
-Identical probes are searched once (a popular default probe would otherwise be a hot key),
-and ties are broken by the caller's order columns, so the answer does not depend on
+Identical probes are searched once (a popular default probe would otherwise be a hot key);
+probes are told apart by all their features. Ties are broken by the caller's order columns, so the answer does not depend on
 partitioning.
 """
 
@@ -80,7 +80,7 @@ def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Seque
                           axis, "bucket", edges)
 
     distinct = probes.select(*feats).distinct()
-    probe_pts = _bucketize(distinct.withColumn("pid", F.xxhash64(*feats)), axis, "bucket", edges)
+    probe_pts = _bucketize(distinct.withColumn("pid", F.struct(*feats)), axis, "bucket", edges)
 
     # Phase 1: an upper bound from the probe's own bucket.
     own = (probe_pts.alias("p").join(bucketed.alias("i"), "bucket")
@@ -104,7 +104,7 @@ def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Seque
         "distance", *tie_break, *[c for c in payload if c not in tie_break])).alias("b"))
     best = best.select("pid", "b.*")
 
-    keyed = probes.select(probe_key, *feats).withColumn("pid", F.xxhash64(*feats))
+    keyed = probes.select(probe_key, *feats).withColumn("pid", F.struct(*feats))
     p, b = keyed.alias("p"), best.alias("b")
     joined = p.join(b, "pid")
     return joined.select(f"p.{probe_key}", "b.distance", *[f"b.{c}" for c in carried])

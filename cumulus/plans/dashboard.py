@@ -40,17 +40,21 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(stored_panel(spark, data_dir))
 
 
-def country_snapshot(spark: SparkSession, data_dir: str, day=None, how: str = "max") -> DataFrame:
-    """One row per country on ``day``: each measure's max (largest province) or sum."""
+def countries_at(panel: DataFrame, day=None, how: str = "max") -> DataFrame:
+    """One row per country of ``panel`` on ``day``: each measure's max (largest province) or sum."""
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
     agg = F.max if how == "max" else F.sum
-    at = rows_at(stored_panel(spark, data_dir), day)
-    return at.groupBy("country_region").agg(
+    return rows_at(panel, day).groupBy("country_region").agg(
         *[F.coalesce(agg(m), F.lit(0)).cast("bigint").alias(m)
           for m in ("confirmed", "deaths", "recovered")])
 
 
+def country_snapshot(spark: SparkSession, data_dir: str, day=None, how: str = "max") -> DataFrame:
+    """One row per country of the stored panel on ``day``, by default its latest."""
+    return countries_at(stored_panel(spark, data_dir), day, how)
+
+
 def panel_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control defaults: first/latest date, number of dates and countries, display text."""
     panel = stored_panel(spark, data_dir)

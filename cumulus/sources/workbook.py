@@ -44,7 +44,8 @@ def _text(node) -> str:
 
 
 def sheet_rows(content: bytes, sheet: str) -> list[list]:
-    """Cell values (text, number text or None) of sheet ``sheet``, row by row."""
+    """Cell values (text, number text or None) of sheet ``sheet``, row by row; a ``ValueError``
+    if the workbook has no such sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
         rel_id = None
@@ -52,7 +53,7 @@ def sheet_rows(content: bytes, sheet: str) -> list[list]:
             if s.get("name") == sheet:
                 rel_id = s.get(f"{{{_NS['r']}}}id")
         if rel_id is None:
-            return []
+            raise ValueError(f"no sheet named {sheet!r}")
         rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.iter(f"{{{_NS['p']}}}Relationship") if r.get("Id") == rel_id)
         path = target.lstrip("/") if target.startswith("/") else "xl/" + target
@@ -92,20 +93,30 @@ def _convert(value, dtype: T.DataType):
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.StructType) -> DataFrame:
-    """Rows of sheet ``sheet`` of every .xlsx workbook under ``folder``, typed by ``schema``."""
+    """Rows of sheet ``sheet`` of every .xlsx workbook under ``folder``, typed by ``schema``.
+
+    A workbook without the sheet, or whose header lacks a column of ``schema``, fails the read
+    with an error that names the file. A sheet without any row adds none.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder).select("content"))
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     fields = [(f.name, f.dataType) for f in schema.fields]
 
     def parse(batches):
         for batch in batches:
-            for content in batch["content"]:
-                rows = sheet_rows(bytes(content), sheet)
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = sheet_rows(bytes(content), sheet)
+                except ValueError as exc:
+                    raise ValueError(f"{path}: {exc}") from exc
                 if not rows:
                     continue
                 header = [str(h) if h is not None else "" for h in rows[0]]
-                where = {name: header.index(name) for name, _ in fields if name in header}
-                records = [{name: _convert(r[where[name]] if name in where and where[name] < len(r) else None, t)
+                missing = [name for name, _ in fields if name not in header]
+                if missing:
+                    raise ValueError(f"{path}: sheet {sheet!r} has no column {', '.join(missing)}")
+                where = {name: header.index(name) for name, _ in fields}
+                records = [{name: _convert(r[where[name]] if where[name] < len(r) else None, t)
                             for name, t in fields} for r in rows[1:]]
                 yield pd.DataFrame.from_records(records, columns=[n for n, _ in fields])
 

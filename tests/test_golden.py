@@ -88,12 +88,16 @@ def test_kpis_default_and_corrected(enriched):
 
 
 
-def test_country_snapshot_max_and_sum(spark, pan):
-    for how, expected in (("max", 30), ("sum", 50)):
-        agg = F.max if how == "max" else F.sum
-        beta = pan.filter((F.col("date") == LAST) & (F.col("country_region") == "Beta")) \
-            .agg(agg("confirmed")).first()[0]
-        assert beta == expected
+def test_country_snapshot_max_and_sum(pan):
+    def rows(**how):
+        return {r[0]: tuple(r)[1:] for r in dashboard.countries_at(pan, **how).collect()}
+
+    alone = {"Alfa, South": (40, 5, 0), "Ship": (10, 0, 0)}  # countries of one region
+    assert rows() == alone | {"Beta": (30, 4, 6)}
+    assert rows(how="sum") == alone | {"Beta": (50, 7, 11)}
+    assert rows(day=dt.date(2020, 1, 26))["Beta"] == (5, 0, 1)
+    with pytest.raises(ValueError):
+        dashboard.countries_at(pan, how="mean")
 
 
 def test_peak_before_last_day(pan):

@@ -97,7 +97,7 @@ def test_nearest_equals_brute_force(spark):
 
 
 def test_probe_from_link(spark):
-    # A made-up link with every audio feature set, and one with odd parameters.
+    # A link with seven audio features set, and one made up for the test with odd parameters.
     url = ("http://example.test/?danceability=0.7&liveness=0.11&energy=0.9&loudness=-16"
            "&speechiness=0.3&acousticness=0.2&instrumentalness=0.9")
     odd = "http://example.test/app?Energy=0.2&energy=%2E5&energy=0.9&loudness=+-3+&liveness=abc&x=1#energy=0.1"
