@@ -8,13 +8,16 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day arithmetic, adaptive execution (runtime
-# broadcast conversion, partition coalescing and skew-join splitting) and Arrow batches.
+# broadcast conversion, partition coalescing and skew-join splitting), Arrow batches, and
+# stream state on disk: deduplicating streams keep every id, more than fits in memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
