@@ -39,46 +39,35 @@ def unpivot_days(wide: DataFrame, ids: Sequence[str], value_name: str) -> DataFr
     return wide.select(*[_q(c) for c in ids], _stack_days(wide, days, value_name))
 
 
-def _spread(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread a wide frame over ``partitions`` tasks when its reader produced fewer.
-
-    A small wide file is read by one task, which would then expand every row to hundreds
-    alone; large inputs are already split by the reader and are left as they are.
-    """
-    if df.rdd.getNumPartitions() < partitions:
-        return df.repartition(partitions)
-    return df
+def packed_days(df: DataFrame, days) -> Column:
+    """The cells of ``days`` as one array; a day absent from ``df``'s own header gives NULL."""
+    by_date = {d: c for c, d in day_columns(df)}
+    cells = [f"CAST(`{by_date[d].replace('`', '``')}` AS BIGINT)" if d in by_date else "CAST(NULL AS BIGINT)"
+             for d in days]
+    return F.expr(f"array({', '.join(cells)})")
 
 
 def counters_to_panel(measures: Mapping[str, DataFrame], keys: Sequence[str],
-                      base: str = "confirmed", partitions: int | None = None) -> DataFrame:
-    """Merge wide counter files into one long panel in a single shuffle of long rows.
-
-    Every file is stacked to (keys, date, value) over the ``base`` file's days, the three
-    are unioned, and one hash aggregation groups by (keys, date). Grouping treats NULL keys
-    as equal, matches coordinates exactly and collapses verbatim repeated rows (map-side,
-    before the shuffle), which is the null-safe left join of the other measures onto
-    ``base``: rows found only in another file are dropped by the ``base`` flag. A single
-    shuffle of narrow long rows keeps the stack and the aggregation in compiled stages,
-    which measured faster than shuffling the wide rows by region first.
+                      base: str = "confirmed") -> DataFrame:
+    """Merge wide counter files into one long panel in a single shuffle of one row per
+    region and file.
+
+    Each file's days travel as one array. Grouping by region treats NULL keys as equal, matches
+    coordinates exactly and collapses verbatim repeated rows, which is the null-safe left join
+    of the other measures onto ``base``: regions found only in another file have no ``base``
+    array and are dropped. The arrays become one row per day of ``base`` after the shuffle.
     """
     days = [d for _, d in day_columns(measures[base])]
     names = list(measures)
-    n = partitions or int(measures[base].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = []
+    union = None
     for name, df in measures.items():
-        wide = _spread(df, n)
-        long = wide.select(*[_q(k) for k in keys], _stack_days(wide, days, "__v"))
-        parts.append(long.select(
-            *keys, "date",
-            *[(F.col("__v") if n_ == name else F.lit(None).cast("bigint")).alias(n_) for n_ in names],
-            F.lit(name == base).alias("__base")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    merged = (union.groupBy(*keys, "date")
-              .agg(*[F.max(n_).alias(n_) for n_ in names], F.max("__base").alias("__base")))
-    return merged.filter("__base").select(*keys, "date", *names)
+        packed = df.select(*[_q(k) for k in keys], F.lit(name).alias("measure"), packed_days(df, days).alias("cells"))
+        union = packed if union is None else union.unionByName(packed)
+    regions = union.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("measure") == name, F.col("cells"))).alias(name) for name in names])
+    dates = F.expr(f"array({', '.join(f"DATE'{d.isoformat()}'" for d in days)})")
+    by_day = regions.filter(_q(base).isNotNull()).select(*keys, F.posexplode(dates).alias("day", "date"), *names)
+    return by_day.select(*keys, "date", *[F.get(name, "day").alias(name) for name in names])
 
 
 def conform_schema(df: DataFrame, renames: Mapping[str, str],

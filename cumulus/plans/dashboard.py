@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 from cumulus.functions.text import format_decimal, format_grouped
 from cumulus.operators.series import (WEEKLY, difference, percent_change, rate, sample_dates,
                                       trim_ends, zsum)
-from cumulus.plans.panel import REGION, enriched_from_dir, stored_panel
+from cumulus.plans.panel import PANEL_COLUMNS, REGION, enriched_from_dir, stored_panel
 
 METRICS = ("confirmed", "deaths", "incidence")
 
 
 # ---------------------------------------------------------------- snapshots
 
-def latest_rows(panel: DataFrame) -> DataFrame:
-    """Rows at the maximum date of the whole table."""
-    return panel.filter(F.col("date") == panel.select(F.max("date")).scalar())
-
-
 def rows_at(panel: DataFrame, day=None) -> DataFrame:
-    """Rows of one day; the table-wide latest date when ``day`` is None."""
-    if day is None:
-        return latest_rows(panel)
-    return panel.filter(F.col("date") == F.lit(day).cast("date"))
+    """Rows of one day; the table-wide latest date when ``day`` is None.
+
+    A stored panel also filters on its ``month``, so only that month's files are opened.
+    """
+    at = panel.select(F.max("date")).scalar() if day is None else F.lit(day).cast("date")
+    if "month" in panel.columns:
+        panel = panel.filter(F.col("month") == F.trunc(at, "month"))
+    return panel.filter(F.col("date") == at)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows at the table-wide latest date."""
-    return latest_rows(stored_panel(spark, data_dir))
+    return rows_at(stored_panel(spark, data_dir)).select(*PANEL_COLUMNS)
 
 
 def countries_at(panel: DataFrame, day=None, how: str = "max") -> DataFrame:
@@ -83,7 +82,7 @@ def kpis(enriched: DataFrame, corrected: bool = False) -> DataFrame:
     row with most deaths. ``corrected`` totals provinces first and counts each country's
     population once.
     """
-    latest = latest_rows(enriched)
+    latest = rows_at(enriched)
     if not corrected:
         peaks = enriched.groupBy("country_region").agg(F.max("recovered").alias("peak"))
         base = latest
@@ -335,7 +334,7 @@ def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_latest(series: DataFrame, k: int = 10) -> DataFrame:
     """The k country rows with most cases at the latest date (sort + limit, then rank)."""
     order = [F.desc("confirmed"), F.asc("country_region"), F.asc_nulls_last("code")]
-    top = latest_rows(series).orderBy(*order).limit(k)
+    top = rows_at(series).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "country_region", "code", "confirmed")
 
@@ -348,7 +347,7 @@ def top_countries_latest(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def compare(enriched: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """Infection, fatality and recovery rates and weighted shares of up to ten countries."""
     series = series_by_country(enriched)
-    latest = latest_rows(series)
+    latest = rows_at(series)
     if countries is None:
         chosen = top_latest(series, 10).select("country_region").distinct()
         latest = latest.join(chosen, "country_region", "left_semi")

@@ -8,14 +8,16 @@ value reported strictly before that day.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.text import format_grouped, region_label
 from cumulus.operators.quantiles import exact_quantiles
 from cumulus.operators.reshape import fix_set, override_by_key, recode_values
-from cumulus.plans.dashboard import rows_at
-from cumulus.plans.panel import stored_panel
+from cumulus.operators.series import zsum
+from cumulus.plans.panel import REGION, stored_panel
 from cumulus.session import store_path
 from cumulus.sources.geojson import features_from_table, write_feature_collection
 from cumulus.sources.tables import read_table
@@ -25,18 +27,17 @@ MAP_MEASURES = ("confirmed", "deaths", "recovered")
 
 # ---------------------------------------------------------------- as-of repair
 
-def _as_of_day(day, panel: DataFrame) -> Column:
-    if day is None:
-        return panel.select(F.max("date")).scalar()
-    return F.lit(day).cast("date")
-
-
-def peak_before(panel: DataFrame, keys, measure: str, day=None) -> DataFrame:
-    """Per ``keys`` (NULL equal to NULL): the largest ``measure`` strictly before ``day``,
-    0 when there is none. A grouped aggregate over the rows before the day."""
-    cut = _as_of_day(day, panel)
-    return (panel.filter(F.col("date") < cut).groupBy(*keys)
-            .agg(F.coalesce(F.max(measure), F.lit(0)).cast("bigint").alias(f"{measure}_before")))
+def regions_at(panel: DataFrame, day=None) -> DataFrame:
+    """One row per region in one pass over ``panel``: whether it has a row on ``day`` (the latest
+    by default), that row's confirmed and deaths, and its largest recovered strictly before."""
+    cut = panel.select(F.max("date")).scalar() if day is None else F.lit(day).cast("date")
+    if "month" in panel.columns:
+        panel = panel.filter(F.col("month") <= F.trunc(cut, "month"))
+    at = F.col("date") == cut
+    return panel.filter(F.col("date") <= cut).groupBy(*REGION).agg(
+        F.bool_or(at).alias("reported"), F.max(F.when(at, F.col("confirmed"))).alias("confirmed"),
+        F.max(F.when(at, F.col("deaths"))).alias("deaths"),
+        F.max(F.when(~at, F.col("recovered"))).alias("recovered"))
 
 
 def recovered_as_of_rows(panel: DataFrame) -> DataFrame:
@@ -82,19 +83,15 @@ def promoted(panel: DataFrame, name_fixes: DataFrame) -> DataFrame:
                            fix_set(name_fixes, "promote_territory"))
 
 
-def bubble_rows(panel: DataFrame, name_fixes: DataFrame, day=None) -> DataFrame:
-    """Located regions at ``day`` with labels and repaired recovered (before sizing)."""
-    pan = promoted(panel, name_fixes)
-    at = rows_at(pan, day)
-    before = peak_before(pan, ["country_region", "province_state"], "recovered", day)
-    a, b = at.alias("a"), before.alias("b")
-    rows = a.join(b, (F.col("a.country_region") == F.col("b.country_region"))
-                  & F.col("a.province_state").eqNullSafe(F.col("b.province_state")), "left")
-    rows = rows.select(
-        region_label(F.col("a.country_region"), F.col("a.province_state")).alias("label"),
-        "a.country_region", "a.province_state", "a.lat", "a.lon", "a.confirmed", "a.deaths",
-        F.coalesce(F.col("b.recovered_before"), F.lit(0)).cast("bigint").alias("recovered"))
-    return rows.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def bubble_rows(regions: DataFrame, name_fixes: DataFrame) -> DataFrame:
+    """Located regions of :func:`regions_at` with labels and repaired recovered (before sizing):
+    the largest of their country and province, whatever its coordinates."""
+    province = Window.partitionBy("country_region", "province_state")
+    rows = promoted(regions, name_fixes).withColumn(
+        "recovered", F.coalesce(F.max("recovered").over(province), F.lit(0)).cast("bigint"))
+    return rows.filter(F.col("reported") & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        region_label(F.col("country_region"), F.col("province_state")).alias("label"),
+        "country_region", "province_state", "lat", "lon", "confirmed", "deaths", "recovered")
 
 
 EIGHTHS = [i / 8 for i in range(9)]
@@ -127,7 +124,7 @@ def size_by_quantile(rows: DataFrame, col: str = "confirmed", approx: bool = Fal
 
 def bubbles(panel: DataFrame, name_fixes: DataFrame, day=None, approx: bool = False) -> DataFrame:
     """The bubble layer of ``panel`` on ``day`` (exact or approximate quantile sizes)."""
-    rows = bubble_rows(panel, name_fixes, day)
+    rows = bubble_rows(regions_at(panel, day), name_fixes)
     return size_by_quantile(rows, "confirmed", approx).select(
         "label", "country_region", "province_state", "lat", "lon",
         "confirmed", "deaths", "recovered", "marker_size", "radius")
@@ -160,31 +157,41 @@ def bubble_popups(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 # ---------------------------------------------------------------- legend and bins
 
+def decade_edges(max_value: Column, factor: int = 1) -> Column:
+    """0, then ``factor`` times every power of ten below the maximum, the last edge replaced by
+    the maximum."""
+    powers = F.array(*[F.lit(factor * 10 ** k).cast("bigint") for k in range(1, 19)])
+    edges = F.concat(F.array(F.lit(0).cast("bigint")), F.filter(powers, lambda p: p < max_value))
+    return F.concat(F.slice(edges, 1, F.size(edges) - 1), F.array(max_value.cast("bigint")))
+
+
 def log_edges(max_value: Column) -> Column:
-    """0, then every power of ten below the maximum with the last replaced by the maximum;
-    [0, 10, 100, 1000] when that gives fewer than four edges."""
-    powers = F.filter(F.transform(F.sequence(F.lit(1), F.lit(18)),
-                                  lambda k: F.pow(F.lit(10), k).cast("bigint")),
-                      lambda p: p < max_value)
-    edges = F.concat(F.array(F.lit(0).cast("bigint")), powers)
-    replaced = F.concat(F.slice(edges, 1, F.size(edges) - 1), F.array(max_value.cast("bigint")))
+    """Edges at powers of ten; [0, 10, 100, 1000] when that gives fewer than four."""
+    replaced = decade_edges(max_value)
     fallback = F.array(*[F.lit(v).cast("bigint") for v in (0, 10, 100, 1000)])
     return F.when(F.size(replaced) < 4, fallback).otherwise(replaced)
 
 
-def legend(layer: DataFrame) -> DataFrame:
+def legend(layer: DataFrame, edges: Callable[[Column], Column] = log_edges) -> DataFrame:
     """One row per measure: the layer's maximum, bin edges and their ln(edge + 1)."""
     maxima = layer.agg(*[F.coalesce(F.max(m), F.lit(0)).cast("bigint").alias(m) for m in MAP_MEASURES])
     long = maxima.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("max_value")) for m in MAP_MEASURES])))
-    with_edges = long.withColumn("edges", log_edges(F.col("max_value")))
+    with_edges = long.withColumn("edges", edges(F.col("max_value")))
     return with_edges.withColumn(
         "log_edges", F.transform("edges", lambda e: F.log1p(e.cast("double"))))
 
 
 def choropleth_legend(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Logarithmic bin edges per map measure and their log-scaled form."""
-    return legend(bubble_layer(spark, data_dir, day))
+    regions = regions_at(stored_panel(spark, data_dir), day)
+    return legend(bubble_rows(regions, read_table(spark, data_dir, "name_fixes")))
+
+
+def edges_by_measure(legend_rows: DataFrame) -> Callable[[str], Column]:
+    """Look up a measure's edges in a legend, which joins the rows as a scalar subquery."""
+    edges = legend_rows.select(F.map_from_entries(F.collect_list(F.struct("measure", "edges")))).scalar()
+    return lambda measure: F.element_at(edges, F.lit(measure))
 
 
 MAX_EDGES = 19  # 0 and the powers of ten up to 10**18, the largest below 2**63
@@ -198,32 +205,30 @@ def bin_of(value: Column, edges: Column) -> Column:
     return sum(F.coalesce(c, F.lit(False)).cast("int") for c in inner).cast("int")
 
 
-def country_measures(panel: DataFrame, name_fixes: DataFrame, day=None) -> DataFrame:
-    """Per map country on ``day``: largest province confirmed and deaths, and recovered as
-    the largest value strictly before the day; feed names renamed to map names."""
-    pan = promoted(panel, name_fixes)
-    pan = recode_values(pan, "country_region", fix_set(name_fixes, "map_alias"))
-    at = rows_at(pan, day).groupBy("country_region").agg(
-        F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"))
-    before = peak_before(pan, ["country_region"], "recovered", day)
-    return at.join(before, "country_region", "full").select(
-        "country_region", "confirmed", "deaths", F.col("recovered_before").alias("recovered"))
+def under_map_names(countries: DataFrame, name_fixes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Country rows (one per country and ``keys``) under the names the map uses, as ``map_name``. Of
+    several countries with one map name, the first by its own name counts."""
+    named = recode_values(countries, "country_region", fix_set(name_fixes, "map_alias"), out="map_name")
+    first = F.min_by(F.struct(*MAP_MEASURES), "country_region").alias("first")
+    return named.groupBy("map_name", *keys).agg(first).select("map_name", *keys, "first.*")
 
 
 def choropleth(panel: DataFrame, name_fixes: DataFrame, borders: DataFrame, day=None) -> DataFrame:
-    """One row per border feature: the matching country's measures (0 when none) and bins."""
-    measures = country_measures(panel, name_fixes, day)
-    # The legend is three rows of at most 19 edges: a bounded summary, read once.
-    legend_rows = legend(bubbles(panel, name_fixes, day)).select("measure", "edges").collect()
-    edge_of = {r["measure"]: F.array(*[F.lit(int(e)).cast("bigint") for e in r["edges"]])
-               for r in legend_rows}
+    """One row per border feature: the matching country's measures (0 when none) and bins.
+
+    A country's confirmed and deaths are its largest province's on ``day``, its recovered the
+    largest value before."""
+    regions = regions_at(panel, day)
+    countries = promoted(regions, name_fixes).groupBy("country_region").agg(*[F.max(m).alias(m) for m in MAP_MEASURES])
+    measures = under_map_names(countries, name_fixes)
+    edge_of = edges_by_measure(legend(bubble_rows(regions, name_fixes)))
     feats = borders.select(F.col("properties.ADMIN").alias("admin"),
                            F.col("properties.ISO_A3").alias("iso_a3"), "geometry")
-    joined = feats.join(measures, feats["admin"] == measures["country_region"], "left")
+    joined = feats.join(measures, feats["admin"] == measures["map_name"], "left")
     vals = {m: F.coalesce(F.col(m), F.lit(0)).cast("bigint") for m in MAP_MEASURES}
     return joined.select(
         "admin", "iso_a3", *[vals[m].alias(m) for m in MAP_MEASURES],
-        *[bin_of(vals[m], edge_of[m]).alias(f"{m}_bin") for m in MAP_MEASURES], "geometry")
+        *[bin_of(vals[m], edge_of(m)).alias(f"{m}_bin") for m in MAP_MEASURES], "geometry")
 
 
 def choropleth_layer(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
@@ -232,6 +237,37 @@ def choropleth_layer(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
                       read_table(spark, data_dir, "borders"), day)
 
 
+# ---------------------------------------------------------------- every day at once
+
+def timeline(panel: DataFrame, name_fixes: DataFrame, borders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The map for every day, and the legend of its colour classes.
+
+    Provinces are totalled per country and day; recovered is the largest total of any earlier day. One
+    row per border name and panel date, 0 where no country matches. Each measure has one scale for all
+    dates (edges at five times the powers of ten), so classes compare across days.
+    """
+    totals = promoted(panel, name_fixes).groupBy("country_region", "date").agg(*[zsum(m).alias(m) for m in MAP_MEASURES])
+    earlier = Window.partitionBy("country_region").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("recovered", F.coalesce(F.max("recovered").over(earlier), F.lit(0).cast("bigint")))
+    measures = under_map_names(totals, name_fixes, ["date"]).withColumnRenamed("map_name", "admin")
+    dates = panel.select(F.collect_set("date")).scalar()  # as many as the counter files have day columns
+    names = borders.select(F.col("properties.ADMIN").alias("admin")).filter("admin IS NOT NULL").distinct()
+    rows = (names.select("admin", F.explode(dates).alias("date")).join(measures, ["admin", "date"], "left")
+            .fillna(0, subset=list(MAP_MEASURES)))
+    scale = legend(rows, lambda top: decade_edges(top, factor=5))
+    edge_of = edges_by_measure(scale)
+    return rows.select("*", *[bin_of(F.col(m), edge_of(m)).alias(f"{m}_class") for m in MAP_MEASURES]), scale
+
+
+def map_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country map for every day of the panel, with colour classes that compare across days."""
+    rows, _ = timeline(stored_panel(spark, data_dir), read_table(spark, data_dir, "name_fixes"),
+                       read_table(spark, data_dir, "borders"))
+    return rows
+
+
+# ---------------------------------------------------------------- GeoJSON
+
 def feature_json(layer: DataFrame) -> DataFrame:
     """Each choropleth row as a GeoJSON feature: id and Country equal to the admin name,
     the three integer measures added to the properties, geometry parsed and unchanged."""

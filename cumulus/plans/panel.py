@@ -17,7 +17,7 @@ from cumulus.operators.reshape import counters_to_panel, fix_set, surrogate_key
 from cumulus.session import store_path
 from cumulus.sources.sinks import derived_table, fingerprint, load_history, read_current, replace_table
 from cumulus.sources.tables import read_table, table_path
-from cumulus.sources.wide import day_columns, read_wide, year_column
+from cumulus.sources.wide import POPULATION_IDS, day_columns, read_wide, year_column
 
 REGION = ["province_state", "country_region", "lat", "lon"]
 MEASURES = ["confirmed", "deaths", "recovered"]
@@ -93,14 +93,13 @@ def panel_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(frames)
 
 
-def clustered_by_date(panel: DataFrame) -> DataFrame:
-    """Sort each output partition by date before writing, so Parquet row groups cover date
-    ranges and date filters of the readers skip them.
+# The stored panel has one folder per month, so a reader of one day opens that month's files only.
+PARTITIONS = ["month"]
 
-    A range repartition would cluster whole files by date, but it samples its input with
-    an extra job that recomputes the whole unpivot and merge, doubling the load's work.
-    """
-    return panel.sortWithinPartitions("date")
+
+def by_month(panel: DataFrame) -> DataFrame:
+    """Add the month folder of each row; sorted by date, so row groups cover few days."""
+    return panel.withColumn("month", F.trunc("date", "month")).sortWithinPartitions("month", "date")
 
 
 def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> int:
@@ -112,12 +111,13 @@ def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> i
     """
     frames = read_counters(spark, paths)
     require_same_horizon(frames)
-    return replace_table(clustered_by_date(build_panel(frames)), target,
+    return replace_table(by_month(build_panel(frames)), target, partition_by=PARTITIONS,
                          source=fingerprint(spark, list(paths.values())))
 
 
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of ``data_dir`` as a stored table, built once per version of its files.
+    """The panel of ``data_dir`` as a stored table with its ``month``, built once per version of
+    its files.
 
     Dashboard jobs read this instead of re-running the unpivot and merge.
     """
@@ -127,9 +127,9 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         frames = read_counters(spark, paths)
         require_same_horizon(frames)
-        return clustered_by_date(build_panel(frames))
+        return by_month(build_panel(frames))
 
-    return derived_table(spark, target, list(paths.values()), build)
+    return derived_table(spark, target, list(paths.values()), build, partition_by=PARTITIONS)
 
 
 def panel_target(spark: SparkSession, data_dir: str) -> str:
@@ -141,7 +141,7 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the panel of ``data_dir`` into the shared store and return the stored table."""
     target = panel_target(spark, data_dir)
     store_panel(spark, counter_paths(data_dir), target)
-    return read_current(spark, target)
+    return read_current(spark, target).select(*PANEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- dimension
@@ -181,7 +181,7 @@ def build_dimension(names: DataFrame, country_codes: DataFrame, name_fixes: Data
 
     pop_alias = (fix_set(name_fixes, "population_alias")
                  .withColumnRenamed("match_value", "country_name"))
-    pop = (population.select("country_name", F.col(year_column(year)).cast("bigint").alias("pop"))
+    pop = (population.select("country_name", F.col(f"`{year_column(population, year)}`").cast("bigint").alias("pop"))
            .join(pop_alias, "country_name", "left")
            .groupBy(F.coalesce("new_value", "country_name").alias("name"))
            .agg(F.max("pop").alias("pop")))
@@ -215,6 +215,31 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, target)
 
 
+# ---------------------------------------------------------------- drops of CSV files
+
+def load_feed_drop(spark: SparkSession, drop: str, lookups_dir: str, target: str) -> dict[str, int]:
+    """Load one drop of the feed's own CSV files: the three counter files and the population
+    file in folder ``drop`` replace the panel and the dimension stored under ``target``.
+
+    Country codes and name fixes are tables in ``lookups_dir``. Returns the number of rows written
+    to each table; counter files that end on different days raise before anything is written.
+    """
+    def path(table: str) -> str:
+        return f"{drop}/{table}.csv"
+
+    counters = {m: path(t) for m, t in COUNTER_TABLES.items()}
+    dimension = build_dimension(
+        read_wide(spark, counters["confirmed"]), read_table(spark, lookups_dir, "country_codes"),
+        read_table(spark, lookups_dir, "name_fixes"), read_wide(spark, path("population_wide"), POPULATION_IDS))
+    panel_rows = store_panel(spark, counters, f"{target}/panel")
+    return {"panel": panel_rows, "dimension": replace_table(dimension, f"{target}/dimension")}
+
+
+def loaded_drop(spark: SparkSession, target: str) -> DataFrame:
+    """The enriched panel of the tables that :func:`load_feed_drop` stored under ``target``."""
+    return enrich(read_current(spark, f"{target}/panel"), read_current(spark, f"{target}/dimension"))
+
+
 # ---------------------------------------------------------------- enriched panel
 
 def enrich(panel: DataFrame, dim: DataFrame) -> DataFrame:

@@ -20,15 +20,13 @@ WITH fx AS (SELECT DISTINCT fix_set, match_value, new_value FROM name_fixes),
                       CASE WHEN len(edd) < 4 THEN [CAST(0 AS BIGINT), 10, 100, 1000] ELSE edd[1:len(edd) - 1] || [md] END AS edd,
                       CASE WHEN len(er) < 4 THEN [CAST(0 AS BIGINT), 10, 100, 1000] ELSE er[1:len(er) - 1] || [mr] END AS er
                FROM ed),
-     ren AS (SELECT coalesce(f.new_value, p.country_region) AS country_region, p.province_state, p.date,
-                    p.confirmed, p.deaths, p.recovered
-             FROM pan p LEFT JOIN fx f ON f.fix_set = 'map_alias' AND f.match_value = p.country_region),
-     cm AS (SELECT country_region, max(confirmed) AS confirmed, max(deaths) AS deaths FROM ren
-            WHERE date = (SELECT d FROM day) GROUP BY 1),
-     cr AS (SELECT country_region, max(recovered) AS recovered FROM ren WHERE date < (SELECT d FROM day) GROUP BY 1),
-     meas AS (SELECT coalesce(cm.country_region, cr.country_region) AS country_region, cm.confirmed, cm.deaths,
-                     coalesce(cr.recovered, 0) AS recovered
-              FROM cm FULL JOIN cr ON cr.country_region = cm.country_region),
+     country AS (SELECT country_region, max(confirmed) FILTER (date = (SELECT d FROM day)) AS confirmed,
+                        max(deaths) FILTER (date = (SELECT d FROM day)) AS deaths,
+                        max(recovered) FILTER (date < (SELECT d FROM day)) AS recovered FROM pan GROUP BY 1),
+     meas AS (SELECT coalesce(f.new_value, c.country_region) AS country_region, c.confirmed, c.deaths, c.recovered
+              FROM country c LEFT JOIN fx f ON f.fix_set = 'map_alias' AND f.match_value = c.country_region
+              QUALIFY row_number() OVER (PARTITION BY coalesce(f.new_value, c.country_region)
+                                         ORDER BY c.country_region) = 1),
      v AS (SELECT b.properties.ADMIN AS admin, b.properties.ISO_A3 AS iso_a3, b.geometry,
                   CAST(coalesce(m.confirmed, 0) AS BIGINT) AS confirmed, CAST(coalesce(m.deaths, 0) AS BIGINT) AS deaths,
                   CAST(coalesce(m.recovered, 0) AS BIGINT) AS recovered

@@ -57,7 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of stored tables and stream progress. Raising it when a layout
 # changes (a log's columns, a state schema) keeps jobs from reading state written by an
 # older layout: they start fresh beside it instead.
-STORE_LAYOUT = "layout2"
+STORE_LAYOUT = "layout3"
 
 
 def store_path(spark: SparkSession, kind: str, name: str, source: str | None = None) -> str:

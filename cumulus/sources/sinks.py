@@ -97,7 +97,8 @@ def fingerprint(spark: SparkSession, paths) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()
 
 
-def derived_table(spark: SparkSession, target: str, inputs, build) -> DataFrame:
+def derived_table(spark: SparkSession, target: str, inputs, build,
+                  partition_by: list[str] | None = None) -> DataFrame:
     """Read ``target`` if its newest version was built from the current ``inputs``; else
     run ``build()`` (a DataFrame), publish it with :func:`replace_table` and read it back.
 
@@ -111,5 +112,5 @@ def derived_table(spark: SparkSession, target: str, inputs, build) -> DataFrame:
             return spark.read.parquet(f"{target}/data/{commit['version']}")
     except NoCommittedVersion:
         pass
-    replace_table(build(), target, source=digest)
+    replace_table(build(), target, partition_by=partition_by, source=digest)
     return read_current(spark, target)

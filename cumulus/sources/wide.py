@@ -10,13 +10,16 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 # Ids of the counter files, in file order, with their storage types.
 COUNTER_IDS = (("province_state", T.StringType()), ("country_region", T.StringType()),
                ("lat", T.DoubleType()), ("lon", T.DoubleType()))
 
+# Ids of the yearly population file.
+POPULATION_IDS = (("country_name", T.StringType()), ("country_code", T.StringType()))
+
 # Header spellings of a day column: dYYYYMMDD, or the feed's month/day/two-digit year.
 _DAY_COMPACT = re.compile(r"^d(\d{4})(\d{2})(\d{2})$")
 _DAY_US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$")
@@ -39,9 +42,17 @@ def day_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
     return sorted([(c, d) for c, d in days if d is not None], key=lambda cd: cd[1])
 
 
-def year_column(year: int | str) -> str:
-    """Column name of one year in the yearly population table."""
-    return f"y{year}"
+def year_column(df: DataFrame, year: int | str) -> str:
+    """Name of one year's column in the yearly population table: ``y2020`` or plain ``2020``."""
+    found = [c for c in df.columns if c in (f"y{year}", str(year))]
+    if not found:
+        raise ValueError(f"no column for the year {year}")
+    return found[0]
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """CSV as the feeds write it: a header, quotes doubled inside quoted text, which may hold line breaks."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True)
 
 
 def read_wide(spark: SparkSession, path: str, id_schema=COUNTER_IDS,
@@ -53,7 +64,7 @@ def read_wide(spark: SparkSession, path: str, id_schema=COUNTER_IDS,
     ``value_type``) so no values are inferred. Quoted names with commas are kept whole.
     """
     if path.endswith(".csv") or path.endswith(".csv.gz"):
-        header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+        header = csv_reader(spark).csv(path).columns
         id_types = dict(id_schema)
         id_names = [n for n, _ in id_schema]
         fields = []
@@ -61,6 +72,5 @@ def read_wide(spark: SparkSession, path: str, id_schema=COUNTER_IDS,
             target = id_names[i] if i < len(id_names) else name
             fields.append(T.StructField(target, id_types.get(target, value_type), True))
         schema = T.StructType(fields)
-        return (spark.read.schema(schema).option("header", True).option("escape", '"')
-                .option("mode", "FAILFAST").csv(path))
+        return csv_reader(spark).schema(schema).option("mode", "FAILFAST").csv(path)
     return spark.read.parquet(path)

@@ -1,87 +1,88 @@
 """Load-on-arrival: keep a stored table current as drops of input files arrive.
 
-Files arrive in drops, one folder per drop, in any order and over any number of triggers.
-A required input may be a single file or a folder of part files named like it (as Spark
-writes tables). A ``binaryFile`` stream (path and times only; contents are never read
-here) records each arriving file in a manifest. After each micro-batch, the drops holding
-all required inputs are complete. Drops are ordered by when their first file arrived,
-then by folder name: the newest complete drop that is newer than the last one handled is
-loaded by the given load function, and older unloaded drops are skipped, even if they
-complete later. Every handled drop is logged, so a replayed batch or a restart never
-loads a drop twice, and a drop that fails its checks leaves the stored table as it was.
+Files arrive in drops, one folder per drop, in any order and over any number of runs. An
+input is a CSV or Parquet file named after its table, or a folder of part files named like
+it (as Spark writes tables), which counts once its writer has left the ``_SUCCESS`` marker.
+A ``binaryFile`` stream (path and times only; contents are never read here) records each
+arriving file in a manifest. Then the newest complete drop that is newer than the last one
+handled is loaded; older unloaded drops are skipped, even if they complete later. Drops are
+ordered by when their first file arrived, then by folder name. Every handled drop is logged,
+so a restart never loads a drop twice; a drop whose load failed is not logged, so the next run
+tries it again, whether or not new files came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.streaming.common import BINARY_FILE_SCHEMA, read_batches, run_to_end, write_batch
 
-MANIFEST_SCHEMA = "drop string, file string, path string, modificationTime timestamp"
+MANIFEST_SCHEMA = "drop string, input string, file string, in_folder boolean, modificationTime timestamp"
 LOG_SCHEMA = "drop string, began timestamp, status string, detail string"
 
 
-def arrivals(spark: SparkSession, landing: str, required: Mapping[str, str]) -> DataFrame:
-    """Stream of (drop folder, input name, path, time) for files of the ``required`` inputs:
-    a file named like an input, or a part file inside a folder named like it."""
-    wanted = list(required.values())
+def arrivals(spark: SparkSession, landing: str, inputs: Sequence[str]) -> DataFrame:
+    """Stream of the arriving files of ``inputs``: a file named like an input, or a part file
+    inside a folder named like it."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("recursiveFileLookup", "true").load(landing).select("path", "modificationTime"))
-    parent = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
-    base = F.regexp_extract("path", r"([^/]+)$", 1)
-    parent_name = F.regexp_extract(parent, r"([^/]+)$", 1)
-    in_folder = parent_name.isin(wanted)
-    located = files.select(
-        F.when(in_folder, F.regexp_extract(parent, r"^(.*)/[^/]+$", 1)).otherwise(parent).alias("drop"),
-        F.when(in_folder, parent_name).otherwise(base).alias("file"), "path", "modificationTime")
-    return located.filter(F.col("file").isin(wanted))
-
-
-def complete_drops(manifest: DataFrame, required: Mapping[str, str]) -> DataFrame:
-    """Drops holding every required input, with the time their first file arrived."""
-    wanted = list(required.values())
-    return (manifest.filter(F.col("file").isin(wanted)).groupBy("drop")
-            .agg(F.count_distinct("file").alias("n"), F.min("modificationTime").alias("began"))
-            .filter(F.col("n") == len(wanted)).drop("n"))
-
-
-def load_on_arrival(spark: SparkSession, landing: str, required: Mapping[str, str], state_dir: str,
+    name = rf"^(.*)/(({'|'.join(inputs)})\.(?:parquet|csv|csv\.gz))(/[^/]+)?$"
+    part = lambda k: F.regexp_extract("path", name, k)
+    return files.filter(F.col("path").rlike(name)).select(
+        part(1).alias("drop"), part(3).alias("input"), part(2).alias("file"),
+        (part(4) != "").alias("in_folder"), "modificationTime")
+
+
+def _finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the writer of ``folder`` has left its marker (readers hide it, so ask the file system)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFrame, inputs: Sequence[str]):
+    """(drop, began, {input: path}) of the newest drop that holds every input and is newer than
+    all handled ones, or None."""
+    drops = manifest.groupBy("drop", "input").agg(
+        F.min("modificationTime").alias("began"), F.min(F.struct("file", "in_folder")).alias("found")
+    ).groupBy("drop").agg(F.min("began").alias("began"), F.collect_list(F.struct("input", "found.*")).alias("found"))
+    ready = drops.filter(F.size("found") == len(inputs))
+    done = log.agg(F.max(F.struct("began", "drop"))).first()[0]
+    if done is not None:
+        ready = ready.filter(F.struct("began", "drop") > F.struct(
+            F.lit(done["began"]).alias("began"), F.lit(done["drop"]).alias("drop")))
+    for row in ready.orderBy(F.desc("began"), F.desc("drop")).toLocalIterator():
+        paths = {f["input"]: f"{row['drop']}/{f['file']}" for f in row["found"]}
+        if all(_finished(spark, paths[f["input"]]) for f in row["found"] if f["in_folder"]):
+            return row["drop"], row["began"], paths
+    return None
+
+
+def load_on_arrival(spark: SparkSession, landing: str, inputs: Sequence[str], state_dir: str,
                     load: Callable[[dict[str, str]], None],
                     refusal: type[Exception] | tuple[type[Exception], ...] = ()) -> None:
-    """Run the arrival stream over ``landing`` until no new file is left.
+    """Record what has arrived in ``landing``, then load the newest complete drop.
 
-    ``required`` maps a role to a file name; ``load`` receives {role: path} of the drop
-    to load and raises ``refusal`` to reject it for good. Any other error ends the run with its
-    batch uncommitted, so the next run tries the same drop again, new files or not.
+    ``inputs`` are table names; ``load`` receives {table name: path} and raises ``refusal`` to
+    reject the drop for good. Any other error leaves the drop to the next run.
     """
     manifest_dir, log_dir = f"{state_dir}/manifest", f"{state_dir}/log"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, manifest_dir, batch_id)
-        manifest = read_batches(spark, manifest_dir, MANIFEST_SCHEMA)
-        log = read_batches(spark, log_dir, LOG_SCHEMA)
-        done = log.agg(F.max(F.struct("began", "drop"))).first()[0]
-        ready = complete_drops(manifest, required).join(log.select("drop"), "drop", "left_anti")
-        if done is not None:
-            ready = ready.filter(F.struct("began", "drop") > F.struct(
-                F.lit(done["began"]).alias("began"), F.lit(done["drop"]).alias("drop")))
-        newest = ready.orderBy(F.desc("began"), F.desc("drop")).first()
-        if newest is None:
-            return
-        paths = {role: f"{newest['drop']}/{name}" for role, name in required.items()}
-        try:
-            load(paths)
-            status, detail = "loaded", ""
-        except refusal as exc:  # the stored table is unchanged
-            status, detail = "rejected", f"{type(exc).__name__}: {exc}"
-        entry = spark.createDataFrame([(newest["drop"], newest["began"], status, detail)], LOG_SCHEMA)
-        write_batch(entry, log_dir, batch_id)
-
-    run_to_end(arrivals(spark, landing, required).writeStream.foreachBatch(handle)
+    run_to_end(arrivals(spark, landing, inputs).writeStream
+               .foreachBatch(lambda batch, batch_id: write_batch(batch, manifest_dir, batch_id))
                .option("checkpointLocation", f"{state_dir}/checkpoint"))
+    newest = newest_complete_drop(spark, read_batches(spark, manifest_dir, MANIFEST_SCHEMA),
+                                  read_batches(spark, log_dir, LOG_SCHEMA), inputs)
+    if newest is None:
+        return
+    drop, began, paths = newest
+    try:
+        load(paths)
+        status, detail = "loaded", ""
+    except refusal as exc:  # the stored table is unchanged
+        status, detail = "rejected", f"{type(exc).__name__}: {exc}"
+    spark.createDataFrame([(drop, began, status, detail)], LOG_SCHEMA).write.mode("append").parquet(log_dir)
 
 
 def arrival_log(spark: SparkSession, state_dir: str) -> DataFrame:

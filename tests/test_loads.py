@@ -12,8 +12,8 @@ import pytest
 from cumulus.plans import panel
 from cumulus.sources.sinks import NoCommittedVersion, load_history, read_current, replace_table
 from cumulus.sources.tables import read_table
-from cumulus.streaming.arrival import arrival_log
-from cumulus.streaming.loads import PANEL_FILES, panel_on_arrival_job
+from cumulus.streaming.arrival import arrival_log, load_on_arrival
+from cumulus.streaming.loads import PANEL_INPUTS, panel_on_arrival_job
 
 
 def test_replace_is_versioned_and_audited(spark):
@@ -53,7 +53,7 @@ def test_arrival_holds_incomplete_drops_and_loads_newest(spark, sf0001, sf001):
     landing = tempfile.mkdtemp(prefix="cumulus-landing-")
     state = tempfile.mkdtemp(prefix="cumulus-state-")
     target = os.path.join(state, "panel")
-    files = sorted(PANEL_FILES.values())
+    files = [f"{t}.parquet" for t in sorted(PANEL_INPUTS)]
     _drop(landing, "drop1", sf0001, files)
     _drop(landing, "drop2", sf001, files[:2])
     panel_on_arrival_job(spark, landing, target, state + "/s")
@@ -73,7 +73,7 @@ def test_arrival_rejects_misaligned_drop(spark, sf0001):
     landing = tempfile.mkdtemp(prefix="cumulus-landing-")
     state = tempfile.mkdtemp(prefix="cumulus-state-")
     target = os.path.join(state, "panel")
-    files = sorted(PANEL_FILES.values())
+    files = [f"{t}.parquet" for t in sorted(PANEL_INPUTS)]
     _drop(landing, "good", sf0001, files)
     panel_on_arrival_job(spark, landing, target, state + "/s")
     before = read_current(spark, target).count()
@@ -88,3 +88,56 @@ def test_arrival_rejects_misaligned_drop(spark, sf0001):
     statuses = {r.drop.rsplit("/", 1)[-1]: r.status for r in arrival_log(spark, state + "/s").collect()}
     assert statuses["bad"] == "rejected"
     assert read_current(spark, target).count() == before
+
+
+def test_a_failed_load_is_tried_again_without_new_files(spark, tmp_path):
+    landing, state, seen = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    spark.range(3).coalesce(1).write.parquet(f"{landing}/one/numbers.parquet")
+
+    def load(paths):
+        seen.append(paths)
+        if len(seen) == 1:
+            raise OSError("storage was away")  # made up for the test
+
+    with pytest.raises(OSError):
+        load_on_arrival(spark, landing, ["numbers"], state, load)
+    load_on_arrival(spark, landing, ["numbers"], state, load)
+    load_on_arrival(spark, landing, ["numbers"], state, load)
+    assert len(seen) == 2 and seen[1]["numbers"].endswith("/one/numbers.parquet")
+    assert [r.status for r in arrival_log(spark, state).collect()] == ["loaded"]
+
+
+def test_a_folder_counts_once_its_writer_has_finished(spark, tmp_path):
+    landing, state, seen = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    folder = tmp_path / "landing" / "one" / "numbers.parquet"
+    spark.range(3).repartition(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder))
+    load_on_arrival(spark, landing, ["numbers"], state, seen.append)
+    assert seen == []
+    (folder / "_SUCCESS").touch()
+    load_on_arrival(spark, landing, ["numbers"], state, seen.append)
+    assert len(seen) == 1
+
+
+def test_csv_drops_store_the_same_tables(spark, tmp_path):
+    # A made-up feed: text with a quote, a comma, a line break and outer spaces, an empty cell, a repeated row.
+    days = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20\n"
+    rows = ['" ""North"", upper\nhalf ",Beta,1.1,-2.5,{},\n', ',Alfa,,,1,2\n', ',Alfa,,,1,2\n']
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for n, table in enumerate(panel.COUNTER_TABLES.values()):
+        (drop / f"{table}.csv").write_text(days + "".join(rows).format(n))
+    (drop / "population_wide.csv").write_text("Country Name,Country Code,2019,2020\nAlfa,ALF,5,6\nBeta,BET,7,\n")
+    spark.createDataFrame([("Alfa", "AL", "EU")], "name string, alpha2 string, continent_code string").write.parquet(
+        str(tmp_path / "country_codes.parquet"))
+    spark.createDataFrame([], "fix_set string, match_value string, new_value string").write.parquet(
+        str(tmp_path / "name_fixes.parquet"))
+    target = str(tmp_path / "tables")
+    assert panel.load_feed_drop(spark, str(drop), str(tmp_path), target) == {"panel": 4, "dimension": 2}
+    got = {(r.province_state, r.country_region, r.lat, r.lon, r.date.day, r.confirmed, r.deaths, r.recovered,
+            r.population, r.code) for r in panel.loaded_drop(spark, target).collect()}
+    place = (' "North", upper\nhalf ', "Beta", 1.1, -2.5)
+    assert got == {(*place, 22, 0, 1, 2, 0, "UNKNOWN"), (*place, 23, None, None, None, 0, "UNKNOWN"),
+                   (None, "Alfa", None, None, 22, 1, 1, 1, 6, "AL"), (None, "Alfa", None, None, 23, 2, 2, 2, 6, "AL")}
+    # The same drop arriving in a landing folder.
+    panel_on_arrival_job(spark, str(tmp_path), str(tmp_path / "arrived"), str(tmp_path / "state"))
+    assert read_current(spark, str(tmp_path / "arrived")).count() == 4
