@@ -30,7 +30,8 @@ MAP_MEASURES = ("confirmed", "deaths", "recovered")
 def regions_at(panel: DataFrame, day=None) -> DataFrame:
     """One row per region in one pass over ``panel``: whether it has a row on ``day`` (the latest
     by default), that row's confirmed and deaths, and its largest recovered strictly before."""
-    cut = panel.select(F.max("date")).scalar() if day is None else F.lit(day).cast("date")
+    # One date, read once: as a literal it is planned once and picks the month folders.
+    cut = F.lit(panel.agg(F.max("date")).first()[0] if day is None else day).cast("date")
     if "month" in panel.columns:
         panel = panel.filter(F.col("month") <= F.trunc(cut, "month"))
     at = F.col("date") == cut
@@ -189,9 +190,9 @@ def choropleth_legend(spark: SparkSession, data_dir: str, day=None) -> DataFrame
 
 
 def edges_by_measure(legend_rows: DataFrame) -> Callable[[str], Column]:
-    """Look up a measure's edges in a legend, which joins the rows as a scalar subquery."""
-    edges = legend_rows.select(F.map_from_entries(F.collect_list(F.struct("measure", "edges")))).scalar()
-    return lambda measure: F.element_at(edges, F.lit(measure))
+    """Look up a measure's edges in a legend: three rows of at most 19 edges, read once."""
+    edges = {r["measure"]: r["edges"] for r in legend_rows.select("measure", "edges").collect()}
+    return lambda measure: F.array(*[F.lit(e).cast("bigint") for e in edges[measure]])
 
 
 MAX_EDGES = 19  # 0 and the powers of ten up to 10**18, the largest below 2**63
