@@ -20,6 +20,23 @@ from cumulus.sources.tables import read_table
 PIVOTS = 256
 NEAREST = 6
 SHARED = 3
+CANDIDATES = 4096
+# Pivots inside one dense group would be near its members in almost any order, so that linked
+# members share few of them.
+APART = 0.7
+# Vectors this close to one pivot meet in a list of its own, whatever their further pivots are.
+AROUND = 0.9
+
+
+def _spread(points: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` of ``points`` (unit vectors) whose cosine to every one taken before is below
+    ``APART``."""
+    taken, closest = [], np.full(len(points), -np.inf)
+    while len(taken) < n and (free := closest < APART).any():
+        taken.append(int(free.argmax()))
+        closest = np.maximum(closest, points @ points[taken[-1]])
+        closest[taken[-1]] = np.inf
+    return points[taken]
 
 
 def _described(pivots: np.ndarray, nearest: int, shared: int):
@@ -30,9 +47,13 @@ def _described(pivots: np.ndarray, nearest: int, shared: int):
             x = np.stack(batch["vector"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, pivots.shape[1]))
             x /= np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            near = np.sort(np.argsort(-(x @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
+            cosine = x @ pivots.T
+            near = np.argsort(-cosine, axis=1, kind="stable")[:, :nearest]
+            own = np.where(cosine.max(axis=1) >= AROUND, -1 - near[:, 0], 0)
+            near = np.sort(near, axis=1)
             lists = near[:, picks].astype(np.int64) @ (len(pivots) ** np.arange(shared)[::-1])
-            yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "lists": list(lists),
+            lists = [np.append(a, b) if b else a for a, b in zip(lists, own)]
+            yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "lists": lists, "own": own,
                                 "near": [r.tobytes() for r in near.astype(np.int32)],
                                 "unit": [r.tobytes() for r in x]})
     return run
@@ -46,6 +67,10 @@ def _verified(threshold: float, pivots: int, shared: int):
         if rows["lo"].iloc[0] != rows["hi"].iloc[0]:
             part = rows["part"].to_numpy()
             alike &= part[:, None] != part[None, :]
+        own = rows["own"].to_numpy()
+        if rows["grp"].iloc[0] < 0:
+            return linked_members(rows["id"].to_numpy(), rows["copies"].to_numpy(), alike)
+        alike &= (own[:, None] != own[None, :]) | (own == 0)
         if not alike.any():
             return None
         # A pair sharing more pivots meets in several lists; it counts in that of its first ones.
@@ -63,8 +88,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVO
     found with a cosine of at least ``threshold``), ``component_id`` (smallest vec_id reachable
     over links) and ``kept`` (whether that is the vector itself).
 
-    The ``pivots`` reference points are the vectors with the smallest hashes of their values.
-    Pairs are found if ``shared`` of their ``nearest`` pivots agree. Vectors that are null, zero, hold null or
+    The reference points, at most ``pivots``, are vectors that lie apart, taken in the order of a hash
+    of their values. Pairs are found if ``shared`` of their ``nearest`` pivots agree, or if both lie close
+    around one pivot. Vectors that are null, zero, hold null or
     non-finite components or have another length than most link with nothing, and so do rows
     without vec_id. Rows that repeat a vec_id are separate vectors of one name. Other columns
     are ignored.
@@ -77,17 +103,18 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVO
     length = common["d"] if common else 0
     good = good.where(F.size("vector") == length)
     classes = good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    sample = [r[0] for r in classes.orderBy(F.xxhash64("vector")).select("vector").limit(pivots).collect()]
+    sample = [r[0] for r in classes.orderBy(F.xxhash64("vector")).select("vector").limit(max(pivots, CANDIDATES)).collect()]
     points = np.array(sample, np.float64).reshape(len(sample), length)
     points /= np.abs(points).max(axis=1, keepdims=True) if len(points) else 1
     points /= np.linalg.norm(points, axis=1, keepdims=True) if len(points) else 1
+    points = _spread(points, pivots)
     nearest, shared = min(nearest, len(points)), min(shared, len(points))
     if not shared:
         alone = F.col("vec_id")
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
 
     described = cut(classes.select("id", "copies", "vector").mapInPandas(
-        _described(points, nearest, shared), "id long, copies long, lists array<long>, near binary, unit binary"))
+        _described(points, nearest, shared), "id long, copies long, lists array<long>, own long, near binary, unit binary"))
     posted = described.select(F.explode("lists").alias("grp"), "id")
     links = cut(paired_blocks(posted, described.drop("lists"))
                 .mapInPandas(each_block(_verified(threshold, len(points), shared)), "a long, b long, n long"))

@@ -117,6 +117,20 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(90, 95))
 
 
+def test_near_vectors_in_a_dense_group(spark):
+    """A third of the vectors lie close together; their links are found like those of lone pairs."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 64))
+    x[:500] = x[0] + rng.normal(size=(500, 64)) * 0.2
+    x[500:600] = x[600:700] + rng.normal(size=(100, 64)) * 0.2
+    rows = [(i, [float(a) for a in v]) for i, v in enumerate(x)]
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    n = (u @ u.T >= 0.95).sum(axis=1) - 1
+    for part in (range(500), range(500, 1500)):
+        assert 0.95 * n[part].sum() <= sum(got[i] for i in part) <= n[part].sum()
+
+
 def test_shards_are_even_and_reproducible(docs, corpus):
     for n in (1, 2, 3, 97, 1000):
         assert sorted(sharding.permuted(np.arange(n), n, 4)) == list(range(n))
