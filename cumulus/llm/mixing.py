@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import deque
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from cumulus.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 REPEATS = 2
 BUCKETS = 4096
-FILLS = 6
+SLICES = 64
 
 
 def quotas(sizes: dict, share: float = 1.5, weights=WEIGHTS, most: float = REPEATS) -> dict:
@@ -83,15 +84,29 @@ def min_cost_flow(amounts: dict, targets: dict, repeats: int = REPEATS) -> dict:
     return {(group, source): graph[("source", source)][("set", group)][0] for group in amounts for source in group}
 
 
-def selection(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Which documents fill each set's share: (``sources``, ``whole``, ``bound``, ``extra``).
+def _filled(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that fit one after the other, by rank, into what is left of their gap."""
+    rows = rows.sort_values("rank", ignore_index=True)
+    gap, taken = (int(rows["gap"].iloc[0]) if len(rows) else 0), []
+    for at, size in enumerate(rows["size"].tolist()):
+        if size <= gap:
+            gap -= size
+            taken.append(at)
+    return rows.loc[taken, ["sources", "rank"]]
 
+
+def selection(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which documents fill each set's share: (``sources``, ``whole``, ``bound``) and (``sources``, ``rank``).
+
+    ``rows`` has ``sources``, ``size`` and ``rank`` (a seeded hash); ``wanted`` has ``sources``, ``whole`` (how often
     ``rows`` has ``sources``, ``size`` and ``rank`` (a seeded hash); ``wanted`` has ``sources``, ``whole`` (how often
     every document is taken) and ``rest`` (further words). Once more are taken the documents with a
-    rank up to ``bound`` and those whose ranks are in ``extra``, which close the gap that the next
+    rank up to ``bound`` and those of the second table, which close the gap that the next
     document was too long for. Ranks are counted in buckets first; only the bucket in which
-    the share ends is ordered. The gap is filled from one document of each size that fits, the
-    longest first.
+    the share ends is ordered. The gap is filled in the order of ranks with every document that
+    still fits, until none does. Since the gap only shrinks, those taken of one size are the first
+    of that size, and no more than fit into the gap; only these are looked at, whose number depends
+    on the gap and not on the corpus.
     """
     width = (1 << 62) // BUCKETS
     rows = rows.where("size > 0").withColumn("bucket", F.expr(f"rank div {width}L"))
@@ -107,20 +122,16 @@ def selection(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     found = (wanted.join(inside, "sources", "left").select(
         "sources", "whole",
         F.when(F.col("end").isNull(), F.lit(1 << 62)).otherwise(F.coalesce("fit.rank", F.col("end.bucket") * width - 1)).alias("bound"),
-        F.when(F.col("end").isNull(), F.lit(0)).otherwise(F.col("rest") - F.coalesce("fit.sum", "end.before")).cast("long").alias("gap"),
-        F.array().cast("array<bigint>").alias("extra")))
+        F.when(F.col("end").isNull(), F.lit(0)).otherwise(F.col("rest") - F.coalesce("fit.sum", "end.before")).cast("long").alias("gap")))
     found = cut(found)
     spare = (rows.join(F.broadcast(found), "sources").where("rank > bound and size <= gap")
              .groupBy("sources", "rank", "gap").agg(F.sum("size").alias("size")).where("size <= gap"))
-    spare = cut(spare.groupBy("sources", "size").agg(F.max("rank").alias("rank")))
-    for _ in range(FILLS):
-        fits = (spare.join(F.broadcast(found), "sources").where("size <= gap and not array_contains(extra, rank)")
-                .groupBy("sources").agg(F.max(F.struct("size", "rank")).alias("best")))
-        found = found.join(fits, "sources", "left").select(
-            "sources", "whole", "bound", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("extra")).otherwise(F.concat("extra", F.array("best.rank"))).alias("extra"))
-        found = cut(found)
-    return found.drop("gap")
+    # First within slices of each size, as one size can be that of most documents.
+    for part in (f"size, rank % {SLICES}", "size"):
+        place = F.expr(f"row_number() over (partition by sources, {part} order by rank)")
+        spare = spare.withColumn("place", place).where("place * size <= gap").drop("place")
+    extra = spare.groupBy("sources").applyInPandas(_filled, "sources string, rank long")
+    return found.drop("gap"), cut(extra)
 
 
 def mixed(docs: DataFrame, share: float = 1.5, weights=WEIGHTS, repeats: int = REPEATS, seed: int = 0) -> DataFrame:
@@ -152,11 +163,14 @@ def mixed(docs: DataFrame, share: float = 1.5, weights=WEIGHTS, repeats: int = R
         plan.append((key, whole, taken - whole * words, [(s, sizes[s], float(target[s])) for s in names]))
     plan = docs.sparkSession.createDataFrame(
         plan, "sources string, whole int, rest long, quotas array<struct<source: string, words: bigint, target: double>>")
-    chosen = selection(rows.drop("_sources"), plan.drop("quotas")).join(plan.select("sources", "quotas"), "sources")
-    chosen = chosen.withColumnsRenamed({c: "_" + c for c in ("whole", "bound", "extra")}).withColumnRenamed("sources", "_key")
-    again = ((F.col("_rank") <= F.col("_bound")) | F.array_contains("_extra", F.col("_rank"))) & (F.col("_whole") < repeats)
+    chosen, extra = selection(rows.drop("_sources"), plan.drop("quotas"))
+    chosen = chosen.join(plan.select("sources", "quotas"), "sources")
+    chosen = chosen.withColumnsRenamed({"whole": "_whole", "bound": "_bound", "sources": "_key"})
+    extra = extra.select(F.col("sources").alias("_key"), F.col("rank").alias("_rank"), F.lit(True).alias("_extra"))
+    again = ((F.col("_rank") <= F.col("_bound")) | F.col("_extra").isNotNull()) & (F.col("_whole") < repeats)
     copies = F.when(F.col("size") > 0, F.col("_whole") + again.cast("int")).otherwise(0)
     return (out.withColumn("_key", F.to_json("_sources")).join(F.broadcast(chosen), "_key")
+            .join(F.broadcast(extra), ["_key", "_rank"], "left")
             .withColumn("copies", copies).drop("_key", "_sources", "_rank", "_whole", "_bound", "_extra"))
 
 

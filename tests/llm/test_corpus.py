@@ -174,6 +174,14 @@ def test_mix_reaches_its_targets(spark, docs, corpus):
     assert mixing.with_copies(docs).columns == docs.columns
 
 
+def test_mix_fills_the_gap_before_a_very_long_document(spark):
+    rows = [(i, "w " * (20 + i % 7), ["a"]) for i in range(600)] + [(900, "w " * 9000, ["a"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sources array<string>")
+    for seed in range(4):
+        out = mixing.mixed(docs, share=0.4, seed=seed).collect()
+        assert out[0].quotas[0].target - 27 < sum(r.size * r.copies for r in out) <= out[0].quotas[0].target + 1
+
+
 def test_mix_counts_repeated_rows_together(spark):
     rows = [(i, " ".join(["w"] * (20 + i % 7)), "a") for i in range(60)] + [(100 + k, "w w w", "a") for k in range(5) for _ in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("sources", F.array("source"))
