@@ -24,11 +24,39 @@ SPELLINGS = (
     ("https", "http"), ("copyright holder", "copyright owner"), ("copyright holders", "copyright owners"),
 )
 
+# One-line notices: each beginning with each name of a licence.
+BEGINNINGS = tuple(f"{work}{verb} under {terms}" for work in ("", "This work is ", "This project is ", "This software is ", "This code is ")
+                   for verb in ("licensed", "released", "distributed", "available") for terms in ("", "the terms of "))
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2", "GPL-2.0"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3", "GPL-3.0"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3", "LGPL-3.0"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "ISC": ("ISC License",),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+
+# Words that follow "copyright" inside licences; a line that goes on with another states who holds it.
+INSIDE = (r"(?:holders?|notices?|owners?|ownership|lines?|laws?|disclaimers?|interests?|permissions?|licen[cs]es?|treaty|treaties"
+          r"|statements?|patents?|doctrines|the|those|on|like|if|are|is|also|and|or|in|to|as)\b")
+TITLE = r"(?:mit|expat|x11|isc|zlib|libpng|0?bsd|zero|two|three|[0-3]|clause|new|modified|revised|simplified|apache|gnu|lesser|library|general|mozilla|public)"
+DROPPED = (rf"\A(?:[^\p{{L}}\n]*+(?:(?:copyright\b|©)[^\n]*+)?\n){{0,20}}+[^\p{{L}}\p{{N}}]*+(?:the )?(?:{TITLE}[ \"/-]+){{1,8}}licen[cs]e(?:[ \"/(-]+{TITLE}){{0,8}}"
+           r"[^\p{L}\p{N}\n]*\n(?=\s*\S)"
+           r"|(?m:^[^\p{L}\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*"
+           rf"|(?:copyright\b|©)[^\p{{L}}\n]*+(?!{INSIDE})\p{{L}}[^\n]*|all rights reserved[^\p{{L}}\n]*)$)")
+
 
 def canonical(text: Column) -> Column:
-    """Canonical form of a licence text: lines that only state a copyright go, case folds,
-    punctuation becomes one space, and equivalent spellings agree."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    """Canonical form of a licence text: its title and lines that only state a copyright or reserve
+    all rights go, case folds, punctuation becomes one space, and equivalent spellings agree."""
+    out = F.regexp_replace(F.lower(text), DROPPED, " ")
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, form in SPELLINGS:
         out = F.replace(out, F.lit(f" {variant} "), F.lit(f" {form} "))
@@ -37,8 +65,11 @@ def canonical(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The packaged licence texts and notices (``licence``, ``text``): one file each, named by
-    SPDX identifier, a notice's name ending in ``.notice``."""
+    SPDX identifier, a notice's name ending in ``.notice``; and notices in other common wordings."""
     rows = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
+    for licence, names in NAMES.items():
+        wordings = [f"{begin}{the}{name}" for begin in BEGINNINGS for the in ("", "the ", "a ") for name in names]
+        rows += [(f"{licence}.notice", w) for w in (*wordings, f"SPDX-License-Identifier: {licence}")]
     return spark.createDataFrame(rows, "licence string, text string")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -231,6 +232,24 @@ def test_licences(spark):
     assert [(r.doc_id, r.notices) for r in licences.notices(df, known).collect()] == [(3, ["MIT.notice"])]
 
 
+def test_licences_in_their_common_forms(spark):
+    known = licences.known_licences(spark)
+    text = {p.stem: p.read_text(encoding="utf-8") for p in licences.TEXTS.glob("*.txt") if ".notice" not in p.name}
+    body = text["MIT"].split("\n", 1)[1]
+    forms = [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) Some Name\n" + body),
+             ("MIT", "MIT License\n\nCopyright Some Name\nAll rights reserved.\n" + body), (None, "Some words\n" + body),
+             ("MIT", "\n" * 50000 + text["MIT"]), (None, "1 " * 50000)]
+    forms += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some Name\nAll rights reserved.\n\n" + text["BSD-3-Clause"])]
+    forms += list(text.items())
+    forms += [(name, re.sub(r"\s+", "\n", text[name])) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib")]
+    forms += [(name, textwrap.fill(text[name], width)) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib") for width in range(40, 90, 7)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(forms)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in licences.licensed(docs, known).collect()} == {i: name for i, (name, _) in enumerate(forms)}
+    lines = "This project is licensed under the terms of the MIT license.\nSPDX-License-Identifier: MPL-2.0\nunder the MIT sun"
+    docs = spark.createDataFrame([(1, lines)], "doc_id long, text string")
+    assert [r.notices for r in licences.notices(docs, known).collect()] == [["MIT.notice", "MPL-2.0.notice"]]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeats.without_repeats(none).count() == near_text.near_duplicates(none).count() == sharding.sharded(none).count() == 0
