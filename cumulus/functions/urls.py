@@ -17,10 +17,12 @@ def query_pairs(url: Column) -> Column:
 
 def param_number(url: Column, name: str) -> Column:
     """The first ``name`` parameter (exact, case-sensitive) percent-decoded and read as a
-    decimal number with surrounding spaces allowed; NULL when absent or unreadable."""
-    pairs = query_pairs(url)
-    named = F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == F.lit(name))
-    first = F.get(named, 0)
-    raw = F.when(F.instr(first, "=") > 0, first.substr(F.instr(first, "=") + 1, F.lit(1 << 30)))
-    decoded = F.trim(F.try_url_decode(raw))
-    return F.when(decoded.rlike(DECIMAL_NUMBER), decoded.cast("double"))
+    decimal number with surrounding spaces allowed; NULL when absent or unreadable.
+
+    Each step is a transform, so that a step's result is named once and not computed anew wherever it is used.
+    """
+    named = F.filter(query_pairs(url), lambda p: F.substring_index(p, "=", 1) == F.lit(name))
+    at = F.transform(F.slice(named, 1, 1), lambda p: F.struct(p.alias("pair"), F.instr(p, "=").alias("equals")))
+    decoded = F.transform(at, lambda v: F.when(v["equals"] > 0, F.trim(F.try_url_decode(
+        v["pair"].substr(v["equals"] + 1, F.lit(1 << 30))))))
+    return F.get(F.transform(decoded, lambda d: F.when(d.rlike(DECIMAL_NUMBER), d.cast("double"))), 0)

@@ -1,110 +1,121 @@
-"""Exact nearest neighbour of many probes in a large item table, without all pairs.
+"""Exact nearest neighbours of many probes in a large item table, over several features at once.
 
-Euclidean distance over a few numeric features is bounded below by the difference on any
-one of them. Items are cut into equi-depth buckets along one ``axis`` feature:
-
-1. Each probe is compared with the items of the bucket holding its own axis value (never
-   empty, since bucket edges are item values). The best distance found, d0, bounds the
-   true nearest distance from above.
-2. The probe is then compared with every item of every bucket overlapping
-   [axis - d0, axis + d0]. Any item nearer than d0 differs by at most d0 on the axis, so it
-   is in one of these buckets: the answer is exact.
-
-Identical probes are searched once (a popular default probe would otherwise be a hot key);
-probes are told apart by all their features. Ties are broken by the caller's order columns, so the answer does not depend on
-partitioning.
+Items lie in cells of about a thousand. A probe is first compared with the items of its own cell. The k-th best
+distance found there is a bound: the neighbours lie in cells that come at least as near, mostly a few, and only
+those are searched. Nothing is approximate, and no feature matters more to the search than another.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-ROWS_PER_BUCKET = 1024
-MAX_BUCKETS = 4096
+from cumulus.operators.cells import Tree, into_cells, place, points_of
+from cumulus.session import stored_once
 
+ROWS_PER_CELL = 1024
+PROBES_PER_TASK = 1 << 16
+PAIRS_AT_ONCE = 1 << 20
+SLACK = 1e-9  # more than any rounding of a distance
 
-def euclidean(features: Sequence[str], left: str, right: str) -> Column:
-    """Plain (unscaled) Euclidean distance between two aliased rows."""
-    total = None
-    for f in features:
-        d = F.col(f"{left}.{f}") - F.col(f"{right}.{f}")
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
 
+class Index(NamedTuple):
+    """Items in their cells, ready to be searched."""
 
-def axis_edges(items: DataFrame, axis: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-               max_buckets: int = MAX_BUCKETS) -> list[float]:
-    """Sorted distinct bucket edges: the exact minimum plus approximate quantiles.
+    items: DataFrame
+    features: tuple[str, ...]
+    order: tuple[str, ...]
+    tree: Tree
 
-    A small summary (at most ``max_buckets`` + 1 numbers) read on the driver. Every edge is
-    an item value, so every bucket [edge_k, edge_k+1) holds at least one item.
-    """
-    n, lo = items.agg(F.count(F.lit(1)), F.min(axis)).first()
-    if not n:
-        return []
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    fractions = [k / buckets for k in range(buckets + 1)]
-    approx = items.agg(F.percentile_approx(axis, fractions, 10000)).first()[0]
-    return sorted(set([float(lo)] + [float(e) for e in approx]))
-
-
-def _bucketize(df: DataFrame, value: str, out: str, edges: list[float]) -> DataFrame:
-    """Add ``out``: index of the last edge at most ``value`` (a binary search per row);
-    values below the first edge go to bucket 0, above the last to the last bucket."""
-    splits = [-math.inf, *edges[1:], math.inf]
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0))
-    b = Bucketizer(splits=splits, inputCol=value, outputCol=out)
-    return b.transform(df).withColumn(out, F.col(out).cast("int"))
-
-
-def nearest(items: DataFrame, probes: DataFrame, probe_key: str, features: Sequence[str],
-            payload: Sequence[str], tie_break: Sequence[str], axis: str) -> DataFrame:
-    """For each probe row, the item at the smallest distance over ``features``.
-
-    ``items`` must have no NULL feature; ``probes`` holds ``probe_key`` plus the features.
-    Returns probe_key, ``distance`` and the winning item's ``tie_break`` and ``payload``
-    columns; ties go to the smallest ``tie_break`` values in order.
+
+def build_index(items: DataFrame, features: Sequence[str], order: Sequence[str], rows_per_cell: int = ROWS_PER_CELL) -> Index:
+    """Place ``items`` in cells by ``features``. Items equally far from a probe rank by the ``order`` columns, which also
+    name them in the result. Items with a NULL or NaN feature are left out."""
+    items = items.select(*(F.col(f).cast("double").alias(f) for f in features), *order).dropna(subset=list(features))
+    placed, tree = into_cells(items, features, rows_per_cell)
+    return Index(placed, tuple(features), tuple(order), tree)
+
+
+def _cell_by_cell(items: DataFrame, probes: DataFrame, features: Sequence[str], search, schema) -> DataFrame:
+    """``search(items, probes)`` for every cell; the probes of a busy cell are dealt to several tasks."""
+    busy = probes.groupBy("cell").agg(F.ceil(F.count("*") / PROBES_PER_TASK).cast("int").alias("tasks"))
+    deal = F.pmod(F.xxhash64(*features), F.col("tasks")).cast("int")
+    left = items.join(busy, "cell").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks")
+    right = probes.join(busy, "cell").withColumn("task", deal).drop("tasks")
+    return left.groupBy("cell", "task").cogroup(right.groupBy("cell", "task")).applyInArrow(search, schema)
+
+
+def _distances(items: np.ndarray, probes: np.ndarray, digits: int | None):
+    """(first probe, distances of some probes to all items), block by block."""
+    step = max(1, PAIRS_AT_ONCE // max(1, len(items)))
+    for low in range(0, len(probes), step):
+        total = np.zeros((len(probes[low:low + step]), len(items)))
+        for item, probe in zip(items.T, probes.T):
+            total += (probe[low:low + step, None] - item) ** 2
+        total = np.sqrt(total)
+        yield low, total if digits is None else np.round(total, digits)
+
+
+def nearest(index: Index, probes: DataFrame, probe_key: str, k: int = 1, digits: int | None = None) -> DataFrame:
+    """(``probe_key``, ``rank``, ``distance``, order columns): the ``k`` items nearest to each probe, or all if there
+    are fewer, by plain Euclidean distance (rounded to ``digits`` before ranking, if given).
+
+    ``probes`` holds ``probe_key`` and the features; those with a NULL or NaN feature get no rows. Equal probes are
+    searched once, and of items with equal features only the first ``k`` by the order columns take part.
     """
-    edges = axis_edges(items, axis)
-    if not edges:
-        return items.sparkSession.createDataFrame([], f"{probe_key} long, distance double")
-    feats = list(features)
-    carried = list(dict.fromkeys([*tie_break, *payload]))
-    bucketed = _bucketize(items.select(*feats, *[c for c in carried if c not in feats]),
-                          axis, "bucket", edges)
-
-    distinct = probes.select(*feats).distinct()
-    probe_pts = _bucketize(distinct.withColumn("pid", F.struct(*feats)), axis, "bucket", edges)
-
-    # Phase 1: an upper bound from the probe's own bucket.
-    own = (probe_pts.alias("p").join(bucketed.alias("i"), "bucket")
-           .select("p.pid", euclidean(feats, "p", "i").alias("d")))
-    bound = own.groupBy("pid").agg(F.min("d").alias("d0"))
-
-    # Phase 2: every bucket that can hold an item within d0 on the axis. A relative margin
-    # keeps rounding in axis -/+ d0 from skipping an edge bucket; the exact distance filter
-    # below decides.
-    margin = F.col("d0") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    reach = probe_pts.drop("bucket").join(bound, "pid").withColumns(
-        {"__lo": F.col(axis) - margin, "__hi": F.col(axis) + margin})
-    reach = _bucketize(_bucketize(reach, "__lo", "__b0", edges), "__hi", "__b1", edges)
-    reach = reach.select("pid", *feats, "d0",
-                         F.explode(F.sequence("__b0", "__b1")).alias("bucket"))
-    cand = (reach.alias("p").join(bucketed.alias("i"), "bucket")
-            .select("p.pid", "p.d0", euclidean(feats, "p", "i").alias("distance"),
-                    *[F.col(f"i.{c}").alias(c) for c in carried]))
-    cand = cand.filter(F.col("distance") <= F.col("d0"))
-    best = cand.groupBy("pid").agg(F.min(F.struct(
-        "distance", *tie_break, *[c for c in payload if c not in tie_break])).alias("b"))
-    best = best.select("pid", "b.*")
-
-    keyed = probes.select(probe_key, *feats).withColumn("pid", F.struct(*feats))
-    p, b = keyed.alias("p"), best.alias("b")
-    joined = p.join(b, "pid")
-    return joined.select(f"p.{probe_key}", "b.distance", *[f"b.{c}" for c in carried])
+    features, order, tree = index.features, index.order, index.tree
+    first = Window.partitionBy(*features).orderBy(*order)
+    items = index.items.withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k).drop("copy")
+    probes = probes.select(probe_key, *(F.col(f).cast("double").alias(f) for f in features)).dropna(subset=list(features))
+    distinct = place(probes.select(*features).distinct(), features, tree)
+
+    def points(table: pa.Table) -> np.ndarray:
+        return points_of(table, features)
+
+    def bound(cell: pa.Table, asking: pa.Table) -> pa.Table:
+        """Every cell that may hold a neighbour, and within which distance."""
+        at, radius = points(asking), tree.enough(points(asking), k)
+        if cell.num_rows >= k:
+            for low, found in _distances(points(cell), at, None):
+                radius[low:low + len(found)] = np.partition(found, k - 1, axis=1)[:, k - 1]
+        radius = radius * (1 + SLACK) + SLACK
+
+        def near(who, low, high):
+            gap = np.maximum(0, np.maximum(low - at[who], at[who] - high))
+            return np.sqrt((gap ** 2).sum(1)) <= radius[who]
+
+        who, cells = tree.touching(len(at), near)
+        return pa.table([*map(pa.array, at[who].T), pa.array(radius[who]), pa.array(cells)], [*features, "radius", "cell"])
+
+    def search(cell: pa.Table, asking: pa.Table) -> pa.Table:
+        """The first ``k`` items of one cell for each probe, if they lie within its radius."""
+        cell = cell.sort_by([(c, "ascending") for c in order])
+        at, radius, parts = points(asking), asking.column("radius").to_numpy(), []
+        for low, found in _distances(points(cell), at, digits):
+            limit = radius[low:low + len(found)] + SLACK
+            if cell.num_rows > k:
+                limit = np.minimum(limit, np.partition(found, k - 1, axis=1)[:, k - 1])
+            who, item = np.nonzero(found <= limit[:, None])
+            by = np.lexsort((item, found[who, item], who))
+            who, item = who[by], item[by]
+            kept = np.arange(len(who)) - np.searchsorted(who, who) < k
+            who, item = who[kept], item[kept]
+            parts.append((low + who, item, found[who, item]))
+        who, item, distance = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
+        named = cell.select(order).take(pa.array(item))
+        return pa.table([*map(pa.array, at[who].T), pa.array(distance.astype(float)), *named.columns], [*features, "distance", *order])
+
+    numbers = ", ".join(f"`{f}` double" for f in features)
+    reach = stored_once(_cell_by_cell(items, distinct, features, bound, f"{numbers}, radius double, cell long"))
+    named = [field for field in index.items.schema.fields if field.name in order]
+    schema = T.StructType([*(T.StructField(f, T.DoubleType()) for f in (*features, "distance")), *sorted(named, key=lambda f: order.index(f.name))])
+    best = _cell_by_cell(items, reach, features, search, schema)
+    rank = F.row_number().over(Window.partitionBy(*features).orderBy("distance", *order))
+    best = best.withColumn("rank", rank).where(F.col("rank") <= k)
+    return probes.join(best, list(features)).select(probe_key, "rank", "distance", *order)

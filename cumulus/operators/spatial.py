@@ -1,15 +1,21 @@
-"""Distance and rectangle joins between events and points, as equi-joins on grid cells.
+"""Distance and rectangle joins between events and points, as equi-joins on cells.
 
 Spark plans a join on ``distance <= r`` or ``between`` as a nested loop. Here both sides
-get grid-cell keys, the join is an ordinary equi-join on (plot, cell), and the exact test
-runs only on rows sharing a cell, so the work follows the output rather than
-events x points.
+get cell keys (a fixed grid for distances, cells of about equal size for rectangles), the join is
+an ordinary equi-join on (plot, cell), and the exact test runs only on rows sharing a cell, so
+the work follows the output rather than events x points.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cumulus.operators.cells import Tree, into_cells, points_of
 
 
 def _cell(value, size):
@@ -53,47 +59,39 @@ def near_pairs(events: DataFrame, points: DataFrame, x_unit: float, y_unit: floa
     return close.withColumn("rank", rank.cast("int")).drop("px", "py")
 
 
-def _plot_grid(points: DataFrame, target_per_cell: int = 32) -> DataFrame:
-    """Per plot: bounding box and a grid side adapted to its number of points."""
-    pts = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = pts.groupBy("plot_id").agg(F.min("x").alias("bx0"), F.max("x").alias("bx1"),
-                                   F.min("y").alias("by0"), F.max("y").alias("by1"),
-                                   F.count(F.lit(1)).alias("n"))
-    side = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("n") / target_per_cell)))
-    return g.withColumn("side", side.cast("long"))
+class PlotIndex(NamedTuple):
+    """Points with coordinates in cells, dense stretches in more of them, and the tree that finds cells."""
+
+    points: DataFrame
+    tree: Tree
+
+
+def index_points(points: DataFrame, rows_per_cell: int = 64) -> PlotIndex:
+    """Prepare ``points`` (point_id, plot_id, x, y) for :func:`box_pairs`."""
+    located = points.where("plot_id is not null and not isnan(x) and not isnan(y) and x is not null and y is not null").select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"))
+    return PlotIndex(*into_cells(located, ["plot_id", "px", "py"], rows_per_cell, alike=False))
 
 
-def _grid_index(value, lo, hi, side):
-    width = (hi - lo) / side
-    idx = F.when(width > 0, F.floor((value - lo) / width)).otherwise(F.lit(0))
-    return F.least(side - 1, F.greatest(F.lit(0), idx)).cast("long")
+def box_cells(boxes: DataFrame, tree: Tree) -> DataFrame:
+    """Each box once for every cell that holds points of its plot or of plots around it and that it touches."""
 
+    def touched(batches):
+        for batch in batches:
+            low, high = points_of(batch, ["plot_id", "x0", "y0"]), points_of(batch, ["plot_id", "x1", "y1"])
+            who, cell = tree.touching(len(low), lambda who, least, most: ((least <= high[who]) & (most >= low[who])).all(1))
+            found = batch.take(pa.array(who))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(cell)], [*batch.schema.names, "cell"])
 
-def box_pairs(boxes: DataFrame, points: DataFrame) -> DataFrame:
+    return boxes.mapInArrow(touched, T.StructType([*boxes.schema.fields, T.StructField("cell", T.LongType())]))
+
+
+def box_pairs(boxes: DataFrame, points: DataFrame | PlotIndex) -> DataFrame:
     """Every (box, point) of the same plot with the point inside the box, edges included.
 
-    ``boxes`` needs event_id, plot_id, x0 <= x1, y0 <= y1. Each plot gets a grid over its
-    points' bounding box (finer for plots with more points); a box, clipped to that
-    bounding box, is expanded to the cells it overlaps, and candidates sharing a cell are
-    tested exactly.
+    ``boxes`` needs event_id, plot_id, x0 <= x1, y0 <= y1. A box joins the cells that it touches, so its share
+    of the work follows the points in and right around it, wherever the plot's other points lie. Points may come
+    indexed, to use them again.
     """
-    grid = _plot_grid(points)
-    pts = (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-           .join(grid, "plot_id")
-           .select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"),
-                   _grid_index(F.col("x"), F.col("bx0"), F.col("bx1"), F.col("side")).alias("cx"),
-                   _grid_index(F.col("y"), F.col("by0"), F.col("by1"), F.col("side")).alias("cy")))
-    bx = boxes.join(grid, "plot_id")
-    bx = bx.filter((F.col("x1") >= F.col("bx0")) & (F.col("x0") <= F.col("bx1"))
-                   & (F.col("y1") >= F.col("by0")) & (F.col("y0") <= F.col("by1")))
-    cx0 = _grid_index(F.greatest("x0", "bx0"), F.col("bx0"), F.col("bx1"), F.col("side"))
-    cx1 = _grid_index(F.least("x1", "bx1"), F.col("bx0"), F.col("bx1"), F.col("side"))
-    cy0 = _grid_index(F.greatest("y0", "by0"), F.col("by0"), F.col("by1"), F.col("side"))
-    cy1 = _grid_index(F.least("y1", "by1"), F.col("by0"), F.col("by1"), F.col("side"))
-    bx = bx.withColumn("cx", F.explode(F.sequence(cx0, cx1)))
-    bx = bx.withColumn("cy", F.explode(F.sequence(cy0, cy1)))
-    bx = bx.drop("bx0", "bx1", "by0", "by1", "n", "side")
-    joined = bx.join(pts, ["plot_id", "cx", "cy"]).drop("cx", "cy")
-    inside = ((F.col("px") >= F.col("x0")) & (F.col("px") <= F.col("x1"))
-              & (F.col("py") >= F.col("y0")) & (F.col("py") <= F.col("y1")))
-    return joined.filter(inside).drop("px", "py")
+    index = points if isinstance(points, PlotIndex) else index_points(points)
+    found = box_cells(boxes.where("plot_id is not null"), index.tree).join(index.points, ["plot_id", "cell"]).drop("cell")
+    return found.where("px between x0 and x1 and py between y0 and y1").drop("px", "py")

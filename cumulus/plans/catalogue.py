@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cumulus.functions.dates import complete_partial_date, full_date
 from cumulus.functions.text import title_words
 from cumulus.operators.density import kernel_density, kernel_density_binned
+from cumulus.operators.quantiles import group_quantiles
 from cumulus.session import store_path
 from cumulus.sources.sinks import read_current, replace_table
 from cumulus.sources.tables import table_path
@@ -221,13 +222,16 @@ def top_artists_by_popularity(spark: SparkSession, data_dir: str, k: int = 10) -
 def _median_board(songs: DataFrame, approx: bool, k: int, skip_nulls: bool = False) -> DataFrame:
     """Artists by median danceability; one NULL makes an artist's median NULL unless
     ``skip_nulls``, which takes the median of the present values."""
-    col = F.col("danceability")
-    median = F.percentile_approx(col, 0.5, 10000) if approx else F.median(col)
-    complete = F.lit(True) if skip_nulls else F.count(col) == F.count(F.lit(1))
-    groups = songs.groupBy(F.col("Artist").alias("artist")).agg(
-        F.when(complete, median).cast("double").alias("median_danceability"),
-        F.count(F.lit(1)).alias("n_rows"))
-    return _top(groups, "median_danceability", k)
+    col, rows = F.col("danceability"), F.count(F.lit(1)).alias("n_rows")
+    groups = songs.groupBy(F.col("Artist").alias("artist"))
+    if approx:
+        groups = groups.agg(F.percentile_approx(col, 0.5, 10000).alias("median"), F.count(col).alias("present"), rows)
+    else:
+        medians = group_quantiles(songs, "Artist", "danceability").select(F.col("Artist").alias("artist"), F.col("quantile").alias("median"))
+        groups = groups.agg(F.count(col).alias("present"), rows).join(medians, "artist", "left")
+    complete = F.lit(True) if skip_nulls else F.col("present") == F.col("n_rows")
+    return _top(groups.select("artist", F.when(complete, F.col("median")).cast("double").alias("median_danceability"), "n_rows"),
+                "median_danceability", k)
 
 
 def top_artists_by_median_danceability(spark: SparkSession, data_dir: str, k: int = 10,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.spatial import box_pairs, near_pairs
+from cumulus.operators.spatial import PlotIndex, box_pairs, near_pairs
 from cumulus.sources.tables import read_table
 
 X_UNIT = 0.007
@@ -51,7 +51,7 @@ def near_points(spark: SparkSession, data_dir: str, x_unit: float = X_UNIT,
     return pairs.select("event_id", "session_id", "action", "point_id", "distance", "rank")
 
 
-def brushed(events: DataFrame, points: DataFrame) -> DataFrame:
+def brushed(events: DataFrame, points: DataFrame | PlotIndex) -> DataFrame:
     """Points inside each complete brush rectangle (corner order does not matter)."""
     br = events.filter((F.col("action") == "brush") & F.col("x").isNotNull() & F.col("y").isNotNull()
                        & F.col("x2").isNotNull() & F.col("y2").isNotNull())
@@ -87,12 +87,15 @@ def coincident_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- state
 
-def selection_effects(events: DataFrame, points: DataFrame) -> DataFrame:
-    """One row per (event, point) an event selects (click, brush) or deselects (dblclick)."""
+def selection_effects(events: DataFrame, points: DataFrame, indexed: PlotIndex | None = None) -> DataFrame:
+    """One row per (event, point) an event selects (click, brush) or deselects (dblclick).
+
+    ``indexed`` are the same points prepared for rectangles, if that is already done.
+    """
     picks = coincident(events, points).select(
         "session_id", "plot_id", "point_id", "ts", "event_id",
         (F.col("action") == "click").alias("selects"))
-    boxes = brushed(events, points).select(
+    boxes = brushed(events, indexed or points).select(
         "session_id", "plot_id", "point_id", "ts", "event_id", F.lit(True).alias("selects"))
     return picks.unionByName(boxes)
 

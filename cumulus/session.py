@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day arithmetic, adaptive execution (runtime
 # broadcast conversion, partition coalescing and skew-join splitting), Arrow batches, and
@@ -57,7 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of stored tables and stream progress. Raising it when a layout
 # changes (a log's columns, a state schema) keeps jobs from reading state written by an
 # older layout: they start fresh beside it instead.
-STORE_LAYOUT = "layout3"
+STORE_LAYOUT = "layout4"
 
 
 def store_path(spark: SparkSession, kind: str, name: str, source: str | None = None) -> str:
@@ -69,3 +69,12 @@ def store_path(spark: SparkSession, kind: str, name: str, source: str | None = N
     if source is not None:
         path += "/" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return path
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder: what reads it again, also after losing
+    an executor, doesn't repeat the work before it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cumulus.sources.sinks import NoCommittedVersion, current_version, read_current, replace_table
 from cumulus.sources.tables import table_path
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -55,3 +57,35 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+class KeptState:
+    """State that a stream adds to, merged as it grows.
+
+    Each micro-batch writes what it found (:meth:`add`). After a run, :meth:`merged` folds that into the stored state
+    and publishes the result as its next version. What later batches find lies beside the version they follow, so a
+    run reads the newest state and its own batches, never older ones. ``merge`` must not depend on order or on
+    rows that come twice: then a batch that is replayed, or a run that stops before it has merged, changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.table, self.schema, self.merge = spark, f"{folder}/state", schema, merge
+        try:
+            self.version = current_version(spark, self.table)
+        except NoCommittedVersion:
+            self.version = None
+        self.batches = f"{folder}/found/{self.version or 'first'}"
+
+    def add(self, found: DataFrame, batch_id: int) -> None:
+        """Store what batch ``batch_id`` found; a replay overwrites it."""
+        write_batch(self.merge(found), self.batches, batch_id)
+
+    def merged(self) -> DataFrame:
+        """The state with everything added since its last version."""
+        found = read_batches(self.spark, self.batches, self.schema)
+        if self.version is not None:
+            if found.isEmpty():
+                return read_current(self.spark, self.table)
+            found = found.unionByName(read_current(self.spark, self.table))
+        replace_table(self.merge(found), self.table)
+        return read_current(self.spark, self.table)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from cumulus.functions.dates import complete_partial_date, full_date
 from cumulus.functions.folds import fold_divide, fold_product, fold_subtract, fold_sum
 from cumulus.operators.density import bandwidth, density_stats, kernel_density, kernel_density_binned
-from cumulus.operators.nearest import nearest
-from cumulus.operators.spatial import box_pairs, near_pairs
+from cumulus.operators.nearest import build_index, nearest
+from cumulus.operators.quantiles import group_quantiles
+from cumulus.operators.spatial import box_cells, box_pairs, index_points, near_pairs
 from cumulus.plans import catalogue, maps, plots
-from cumulus.plans.recommend import probes_from_links
+from cumulus.plans.recommend import probes_from_links, similar
 
 
 def test_explicit_share_and_rate(spark):
@@ -79,7 +80,7 @@ def test_partial_dates(spark):
 def test_nearest_ties_and_nulls(spark):
     items = spark.createDataFrame([("1", 3.0, 4.0), ("2", 4.0, 3.0), ("3", None, 0.0)], "id string, a double, b double")
     probes = spark.createDataFrame([(7, 0.0, 0.0)], "request_id long, a double, b double")
-    best = nearest(items.dropna(), probes, "request_id", ["a", "b"], payload=[], tie_break=["id"], axis="a").first()
+    best = nearest(build_index(items, ["a", "b"], ["id"]), probes, "request_id").first()
     assert (best.id, best.distance) == ("1", 5.0)
 
 
@@ -90,12 +91,66 @@ def test_nearest_equals_brute_force(spark):
     idf = spark.createDataFrame(items, "id string, a double, l double, c double")
     pdf = spark.createDataFrame(probes, "request_id long, a double, l double, c double")
     got = {r.request_id: (r.id, r.distance) for r in
-           nearest(idf, pdf, "request_id", ["a", "l", "c"], [], ["id"], axis="l").collect()}
+           nearest(build_index(idf, ["a", "l", "c"], ["id"], rows_per_cell=16), pdf, "request_id").collect()}
     for rid, a, l, c in probes:
         want = min(((math.sqrt((a - x) ** 2 + (l - y) ** 2 + (c - z) ** 2), i) for i, x, y, z in items))
         assert got[rid][0] == want[1] and got[rid][1] == pytest.approx(want[0])
 
 
+@pytest.mark.parametrize("k,rows_per_cell", [(1, 20), (7, 20), (7, 3), (7, 10_000), (900, 50)])
+def test_k_nearest_equal_brute_force(spark, k, rows_per_cell):
+    # A third of the items share one place, others lie on a line, in a dense corner or far off.
+    rng = random.Random(k)
+    places = [(0.5, 0.5)] * 150 + [(0.25, rng.choice([0, 1, 2])) for _ in range(80)] + [(rng.random() / 50, rng.random() / 50) for _ in range(150)]
+    places += [(rng.uniform(-9, 9), rng.random()) for _ in range(60)] + [(1e6, 0.0)]
+    items = [(f"i{n:03d}", float(a), float(b)) for n, (a, b) in enumerate(places)] + [("null", None, 0.0), ("nan", math.nan, 0.0)]
+    probes = [(n, *place) for n, place in enumerate(rng.sample(places, 20) + [(7.0, 7.0), (0.5, 0.5), (-1e7, 3.0)])]
+    index = build_index(spark.createDataFrame(items, "id string, a double, b double"), ["a", "b"], ["id"], rows_per_cell)
+    asked = spark.createDataFrame([*((n, float(a), float(b)) for n, a, b in probes), (99, None, 1.0)], "q long, a double, b double")
+    got = sorted((r.q, r["rank"], r.id, r.distance) for r in nearest(index, asked, "q", k, digits=9).collect())
+    want = []
+    for q, a, b in probes:
+        far = sorted((round(math.sqrt((a - x) ** 2 + (b - y) ** 2), 9), i) for i, x, y in items[:-2])
+        want += [(q, n + 1, i, d) for n, (d, i) in enumerate(far[:k])]
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in want], abs=2e-9)
+
+
+def test_nearest_of_no_items_or_probes(spark):
+    some = spark.createDataFrame([(1, 2.0)], "id long, a double")
+    none = some.where("false")
+    assert nearest(build_index(none, ["a"], ["id"]), some.withColumnRenamed("id", "q"), "q").count() == 0
+    assert nearest(build_index(some, ["a"], ["id"]), none.withColumnRenamed("id", "q"), "q").count() == 0
+
+
+def test_similar_songs_skip_the_song_itself(spark):
+    # Twelve songs sound alike, one of them is listed twice; one more lies apart and one is incomplete.
+    names = ", ".join(f"{f} double" for f in catalogue.AUDIO_FEATURES)
+    rows = [(f"s{n:02d}", "pop", *[0.5] * 7) for n in range(12)] + [("s03", "rock", *[0.9] * 7), ("t", "pop", *[0.6] * 7), ("u", "pop", None, *[0.5] * 6)]
+    got = similar(spark.createDataFrame(rows, f"id string, Genre string, {names}")).collect()
+    lists = {}
+    for r in sorted(got, key=lambda r: (r.id, r["rank"])):
+        lists.setdefault(r.id, []).append((r.similar_id, r.distance))
+    alike = [f"s{n:02d}" for n in range(12)]
+    assert set(lists) == {*alike, "t"}
+    assert all(lists[i] == [(j, 0.0) for j in alike if j != i][:10] for i in alike)
+    assert lists["t"] == [(j, round(math.sqrt(7 * 0.1 ** 2), 9)) for j in alike[:10]]
+
+
+def test_group_quantiles_with_one_large_group(spark):
+    rng = random.Random(4)
+    rows = [("large", rng.choice([rng.random(), 0.5, -3.0])) for _ in range(3000)] + [("pair", 1.0), ("pair", 2.0), ("one", 5.0), ("one", None),
+            ("none", None), (None, 4.0), (None, 6.0), ("same", 7.0), ("same", 7.0), ("same", 9.0)]
+    df = spark.createDataFrame(rows, "artist string, v double")
+    values = {}
+    for g, v in rows:
+        if v is not None:
+            values.setdefault(g, []).append(v)
+    for prob in (0.0, 0.5, 0.9, 1.0):
+        got = {r.artist: r["quantile"] for r in group_quantiles(df, "artist", "v", prob).collect()}
+        assert got == pytest.approx({g: np.quantile(v, prob) for g, v in values.items()})
+
+
 def test_probe_from_link(spark):
     # A link with seven audio features set, and one made up for the test with odd parameters.
     url = ("http://example.test/?danceability=0.7&liveness=0.11&energy=0.9&loudness=-16"
@@ -158,6 +213,19 @@ def test_grid_joins_equal_brute_force(spark):
     assert got == want
 
 
+def test_boxes_meet_few_cells_despite_an_outlier(spark):
+    # A dense plot with one point far off: boxes over the gap meet next to nothing, whatever the plot spans.
+    rng = random.Random(8)
+    points = [(n, 1, rng.random(), rng.random()) for n in range(4000)] + [(5000, 1, 1e9, 1e9)] + [(6000 + n, 2 + n, 0.5, 0.5) for n in range(50)]
+    boxes = [(1, 1, 0.5, 0.6, 0.5, 0.6), (2, 1, 2.0, 9e8, -1.0, 9e8), (3, 1, -9.0, 2e9, -9.0, 2e9), (4, 30, 0.0, 1.0, 0.0, 1.0), (5, 99, 0.0, 1.0, 0.0, 1.0)]
+    index = index_points(spark.createDataFrame(points, "point_id long, plot_id long, x double, y double"))
+    asked = spark.createDataFrame(boxes, "event_id long, plot_id long, x0 double, x1 double, y0 double, y1 double")
+    cells = {r.event_id: r["count"] for r in box_cells(asked, index.tree).groupBy("event_id").count().collect()}
+    assert cells[1] <= 12 and cells.get(2, 0) <= 1 and cells[3] <= 130 and cells[4] == 1 and 5 not in cells
+    found = {r.event_id: r["count"] for r in box_pairs(asked, index).groupBy("event_id").count().collect()}
+    assert found == {1: sum(0.5 <= x <= 0.6 and 0.5 <= y <= 0.6 for _, p, x, y in points if p == 1), 3: 4001, 4: 1}
+
+
 @pytest.mark.parametrize("nums,expected", [
     ([100, 5, 2], (107, 93, 1000.0, 10.0)), ([1, 0], (1, 1, 0.0, None)), ([], (0, None, 1.0, None)),
     ([9223372036854775807, 1], (None, 9223372036854775806, 9.223372036854776e18, 9.223372036854776e18))])

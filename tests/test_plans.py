@@ -31,7 +31,7 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf001, job):
 
 
 @pytest.mark.parametrize("job", [dashboard.global_kpis, dashboard.country_trend_changes, maps.bubble_layer,
-                                 catalogue.feature_density, recommend.recommend_songs, plots.hover_state,
+                                 catalogue.feature_density, recommend.request_probes, plots.hover_state,
                                  calculator.calculator_calls])
 def test_no_python_in_the_jobs(spark, sf001, job):
     plan = executed_plan(job(spark, sf001))

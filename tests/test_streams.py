@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.plans import calculator, panel, plots, recommend
 from cumulus.sources.tables import read_table
 from cumulus.streaming import calls, loads
 from cumulus.streaming import plots as plot_streams
 from cumulus.streaming import recommend as recommend_stream
+from cumulus.streaming.common import KeptState, read_batches
 from tests.compare import assert_same_rows, spark_rows
 
 STATIC = ("plot_points", "songs", "country_codes", "name_fixes")
@@ -76,6 +78,32 @@ def test_plot_state_streams_equal_batch_with_restart(spark, sf001, job, batch):
     _same(out, batch(spark, sf001), job.__name__)
 
 
+def test_state_is_merged_and_replays_change_nothing(spark, tmp_path):
+    largest = lambda df: df.groupBy("key").agg(F.max("value").alias("value"))
+    rows = lambda *pairs: spark.createDataFrame(pairs, "key string, value long")
+    kept = lambda: KeptState(spark, str(tmp_path), "key string, value long", largest)
+    read = lambda df: {r.key: r.value for r in df.collect()}
+    state = kept()
+    assert read(state.merged()) == {}
+    state = kept()
+    state.add(rows(("a", 1), ("a", 3), ("b", 2)), 0)
+    state.add(rows(("a", 2), ("c", 1)), 1)
+    assert read(state.merged()) == {"a": 3, "b": 2, "c": 1}
+    stopped = kept()
+    stopped.add(rows(("b", 5)), 2)  # the run ends before it merges
+    state = kept()
+    state.add(rows(("b", 5)), 2)
+    state.add(rows(("a", 3)), 1)  # a batch of the first run again
+    merged = state.merged()
+    assert read(merged) == {"a": 3, "b": 5, "c": 1}
+    state = kept()
+    assert read(state.merged()) == {"a": 3, "b": 5, "c": 1}
+    assert state.merged().inputFiles() == merged.inputFiles()  # nothing new, nothing written
+    state.add(rows(("d", 1)), 3)
+    found = read_batches(spark, state.batches, "key string, value long")
+    assert read(found) == {"d": 1}  # what the next merge reads beside the state
+
+
 def test_panel_and_dimension_on_arrival_equal_loads(spark, sf001):
     _same(loads.panel_on_arrival(spark, sf001), panel.panel_from_dir(spark, sf001), "panel")
     _same(loads.dimension_on_arrival(spark, sf001), panel.dimension_from_dir(spark, sf001), "dimension")
