@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -303,3 +305,36 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("duration_ms", "mod
     """Numeric columns of a schema, minus ``exclude`` (the scatter view's choices)."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.NumericType) and f.name not in set(exclude)]
+
+
+# ---------------------------------------------------------------- versions
+
+def _plain(text: Column) -> Column:
+    """Lower case, without accents, trimmed, every run of white space as one space."""
+    bare = F.arrow_udf(_without_marks, "string")(text)
+    return F.trim(F.regexp_replace(F.lower(bare), r"(?U)\s+", " "))
+
+
+def _without_marks(text: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_normalize(text, form="NFD"), r"\p{M}", "")
+
+
+def versions(songs: DataFrame) -> DataFrame:
+    """(``id``, ``song_id``, ``versions``): which catalogue entries are one song by one artist.
+
+    Titles count up to the first ``" - "``, ``(`` or ``[``, unless nothing is before it, and artists up to ``" feat. "``; case,
+    accents and spacing make no difference. ``song_id`` is the most popular version, the smallest id among equals.
+    """
+    entries = songs.groupBy("id").agg(F.min_by(F.struct("Title", "Artist", "popularity"), "Genre").alias("s")).select(
+        "id", "s.popularity", _plain(F.col("s.Title")).alias("title"), _plain(F.col("s.Artist")).alias("artist"))
+    short = F.trim(F.regexp_extract("title", r"(?s)^(.*?)( - |\(|\[|$)", 1))
+    entries = entries.select("id", "popularity", F.when(short != "", short).otherwise(F.col("title")).alias("title"),
+                             F.substring_index("artist", " feat. ", 1).alias("artist"))
+    songs_of = entries.groupBy("title", "artist").agg(
+        F.min(F.struct((-F.col("popularity")).alias("p"), "id")).getField("id").alias("song_id"), F.count("*").alias("versions"))
+    return entries.join(songs_of, ["title", "artist"]).select("id", "song_id", "versions")
+
+
+def song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song that every catalogue entry is a version of."""
+    return versions(read_songs(spark, data_dir))

@@ -98,8 +98,12 @@ PARTITIONS = ["month"]
 
 
 def by_month(panel: DataFrame) -> DataFrame:
-    """Add the month folder of each row; sorted by date, so row groups cover few days."""
-    return panel.withColumn("month", F.trunc("date", "month")).sortWithinPartitions("month", "date")
+    """Add the month folder of each row; sorted by date, so row groups cover few days.
+
+    Rows of a month come together before they are written, in several partitions if they are many: a month has
+    as many files as its size asks for, and not one from every task.
+    """
+    return panel.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month").sortWithinPartitions("month", "date")
 
 
 def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> int:

@@ -19,7 +19,7 @@ from cumulus.operators.density import bandwidth, density_stats, kernel_density,
 from cumulus.operators.nearest import build_index, nearest
 from cumulus.operators.quantiles import group_quantiles
 from cumulus.operators.spatial import box_cells, box_pairs, index_points, near_pairs
-from cumulus.plans import catalogue, maps, plots
+from cumulus.plans import catalogue, maps, plots, repairs
 from cumulus.plans.recommend import probes_from_links, similar
 
 
@@ -362,3 +362,24 @@ def test_text_around_a_call_body_is_malformed(spark):
     texts = [body, f" {body} ", body + " xyz", body + body, body + "," + body, body + "]", body + "}", f"[{body}]", ""]
     rows = parse_calls(spark.createDataFrame(list(enumerate(texts)), "call_id int, payload string")).orderBy("call_id").collect()
     assert [r.reason for r in rows] == [None, None] + ["malformed_json"] * 7
+
+
+def test_versions_of_one_song(spark):
+    rows = [("a", "pop", "Neon", "Tavi", 10), ("b", "pop", " NEON (feat. Tavi)", "tavi feat. Ilo", 30), ("c", "pop", "Ne\u0301on -  Remastered", "TAVI", 30),
+            ("c", "rock", "Other", "Other", 99), ("d", "pop", "Neon", "Someone", 5), ("e", "pop", "(Intro)", "Tavi", 1), ("f", "pop", "[Intro]", "Tavi", 1)]
+    songs = spark.createDataFrame(rows, "id string, Genre string, Title string, Artist string, popularity long")
+    got = {r.id: (r.song_id, r.versions) for r in catalogue.versions(songs).collect()}
+    assert got == {"a": ("b", 3), "b": ("b", 3), "c": ("b", 3), "d": ("d", 1), "e": ("e", 1), "f": ("f", 1)}
+
+
+def test_repaired_counters(spark):
+    days = [dt.date(2021, 8, d) for d in range(1, 6)]
+    confirmed, recovered = [3, None, 9, 7, 8], [2, 5, 0, 0, None]
+    rows = [(None, "X", 1.0, None, d, c, None, r) for d, c, r in zip(days, confirmed, recovered)]
+    rows += [("P", "X", 1.0, None, days[0], None, 0, 0), ("P", "X", 1.0, None, days[1], 4, 1, 0)]
+    panel = spark.createDataFrame(rows, "province_state string, country_region string, lat double, lon double, date date, "
+                                        "confirmed long, deaths long, recovered long")
+    out = repairs.repaired(panel).orderBy(F.col("province_state").asc_nulls_first(), "date").collect()
+    assert [r.confirmed for r in out] == [3, 3, 7, 7, 8, 0, 4] and [r.new_confirmed for r in out] == [0, 0, 4, 0, 1, 0, 4]
+    assert [r.recovered for r in out] == [2, 5, 5, 5, 5, 0, 0] and [r.new_recovered for r in out] == [0, 3, 0, 0, 0, 0, 0]
+    assert [r.deaths for r in out] == [None] * 5 + [0, 1] and [r.new_deaths for r in out] == [None] * 5 + [0, 1]
