@@ -173,10 +173,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, size: int = S
 
 
 def drop_near_duplicates(docs: DataFrame, **how) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates; rows without doc_id
-    stay."""
-    gone = near_duplicates(docs, **how).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with one document left of each group of near duplicates.
+
+    A document is what has one doc_id (null is one too) and one text: different texts under one id are judged
+    apart, and of rows that repeat both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), **how)
+    kept = keyed.join(found.where("not kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    single = kept.join(repeated, "_key", "left_anti")
+    return single.unionByName(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
