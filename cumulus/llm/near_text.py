@@ -176,11 +176,13 @@ def drop_near_duplicates(docs: DataFrame, **how) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates.
 
     A document is what has one doc_id (null is one too) and one text: different texts under one id are judged
-    apart, and of rows that repeat both, one stays.
+    apart, and of rows that repeat both, one stays. The smallest doc_id of a group stays.
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), **how)
-    kept = keyed.join(found.where("not kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    grouped = found.select(F.col("doc_id").alias("_key"), "group_id").join(keyed.select("_key", "doc_id"), "_key")
+    first = grouped.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key")).getField("_key").alias("_first"))
+    kept = keyed.join(grouped.join(first, "group_id").where("_key <> _first").select("_key"), "_key", "left_anti")
     repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
     single = kept.join(repeated, "_key", "left_anti")
     return single.unionByName(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
