@@ -19,8 +19,10 @@ from cumulus.sources.tables import read_table
 
 PIVOTS = 256
 NEAREST = 6
+MOST_NEAREST = 12
 SHARED = 3
 CANDIDATES = 4096
+RECALL = 0.97
 # Pivots inside one dense group would be near its members in almost any order, so that linked
 # members share few of them.
 APART = 0.7
@@ -28,6 +30,17 @@ APART = 0.7
 AROUND = 0.9
 
 
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x / np.maximum(np.abs(x).max(axis=1, keepdims=True, initial=0), 1e-300)
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+
+
+def _centred(x: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Directions of unit vectors as seen from their mean: what all have in common says nothing about which
+    are near each other. Rounding keeps equal vectors equal where hardly anything is left."""
+    return _unit(np.round(x - mean, 12))
+
+
 def _spread(points: np.ndarray, n: int) -> np.ndarray:
     """The first ``n`` of ``points`` (unit vectors) whose cosine to every one taken before is below
     ``APART``."""
@@ -39,20 +52,48 @@ def _spread(points: np.ndarray, n: int) -> np.ndarray:
     return points[taken]
 
 
-def _described(pivots: np.ndarray, nearest: int, shared: int):
+def _places(centred: np.ndarray, pivots: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector its ``nearest`` pivots, sorted, and the list around one pivot that it is in (negative, or 0)."""
+    cosine = centred @ pivots.T
+    near = np.argsort(-cosine, axis=1, kind="stable")[:, :nearest]
+    return np.sort(near, axis=1), np.where(cosine.max(axis=1) >= AROUND, -1 - near[:, 0], 0)
+
+
+def needed_nearest(points: np.ndarray, mean: np.ndarray, pivots: np.ndarray, threshold: float, shared: int,
+                   nearest: int = NEAREST, recall: float = RECALL) -> int:
+    """How many nearest pivots must describe a vector so that a pair at ``threshold`` meets with
+    probability ``recall``: measured on ``points`` (unit vectors) and a made-up partner of each. 0 if it takes
+    more than ``MOST_NEAREST``."""
+    noise = np.random.default_rng(9).normal(size=points.shape)
+    noise = _unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
+    partners = threshold * points + np.sqrt(max(0.0, 1 - threshold**2)) * noise
+    for n in range(min(nearest, len(pivots)), min(MOST_NEAREST, len(pivots)) + 1):
+        has = np.zeros((2, len(points), len(pivots)), bool)
+        own = []
+        for k, x in enumerate((points, partners)):
+            near, around = _places(_centred(x, mean), pivots, n)
+            np.put_along_axis(has[k], near, True, axis=1)
+            own.append(around)
+        met = ((has[0] & has[1]).sum(axis=1) >= shared) | ((own[0] == own[1]) & (own[0] != 0))
+        if met.mean() >= recall:
+            return n
+    return 0
+
+
+def _described(mean: np.ndarray, pivots: np.ndarray, nearest: int, shared: int):
+    """Unit vectors with the lists they are in; with ``nearest`` 0, all are in one list."""
     picks = np.array(list(combinations(range(nearest), shared)))
 
     def run(batches):
         for batch in batches:
-            x = np.stack(batch["vector"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, pivots.shape[1]))
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            cosine = x @ pivots.T
-            near = np.argsort(-cosine, axis=1, kind="stable")[:, :nearest]
-            own = np.where(cosine.max(axis=1) >= AROUND, -1 - near[:, 0], 0)
-            near = np.sort(near, axis=1)
-            lists = near[:, picks].astype(np.int64) @ (len(pivots) ** np.arange(shared)[::-1])
-            lists = [np.append(a, b) if b else a for a, b in zip(lists, own)]
+            x = _unit(np.stack(batch["vector"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, pivots.shape[1])))
+            if nearest:
+                near, own = _places(_centred(x, mean), pivots, nearest)
+                lists = near[:, picks].astype(np.int64) @ (len(pivots) ** np.arange(shared)[::-1])
+                lists = [np.append(a, b) if b else a for a, b in zip(lists, own)]
+            else:
+                near, own = np.zeros((len(x), 0)), np.full(len(x), -1)
+                lists = [own[:1]] * len(x)
             yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "lists": lists, "own": own,
                                 "near": [r.tobytes() for r in near.astype(np.int32)],
                                 "unit": [r.tobytes() for r in x]})
@@ -88,9 +129,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVO
     found with a cosine of at least ``threshold``), ``component_id`` (smallest vec_id reachable
     over links) and ``kept`` (whether that is the vector itself).
 
-    The reference points, at most ``pivots``, are vectors that lie apart, taken in the order of a hash
-    of their values. Pairs are found if ``shared`` of their ``nearest`` pivots agree, or if both lie close
-    around one pivot. Vectors that are null, zero, hold null or
+    The reference points, at most ``pivots``, are vectors that lie apart as seen from the mean, taken in
+    the order of a hash of their values. Pairs are found if ``shared`` of their nearest pivots agree, or if
+    both lie close around one pivot. At least ``nearest`` pivots describe a vector, and more where pairs
+    at the threshold would be missed; where too many would be needed, all vectors are compared. Vectors that are null, zero, hold null or
     non-finite components or have another length than most link with nothing, and so do rows
     without vec_id. Rows that repeat a vec_id are separate vectors of one name. Other columns
     are ignored.
@@ -104,20 +146,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = PIVO
     good = good.where(F.size("vector") == length)
     classes = good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     sample = [r[0] for r in classes.orderBy(F.xxhash64("vector")).select("vector").limit(max(pivots, CANDIDATES)).collect()]
-    points = np.array(sample, np.float64).reshape(len(sample), length)
-    points /= np.abs(points).max(axis=1, keepdims=True) if len(points) else 1
-    points /= np.linalg.norm(points, axis=1, keepdims=True) if len(points) else 1
-    points = _spread(points, pivots)
-    nearest, shared = min(nearest, len(points)), min(shared, len(points))
-    if not shared:
+    points = _unit(np.array(sample, np.float64).reshape(len(sample), length))
+    if not len(points):
         alone = F.col("vec_id")
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone.alias("component_id"), F.lit(True).alias("kept"))
 
+    mean = points.mean(axis=0)
+    marks = _spread(_centred(points, mean), pivots)
+    shared = min(shared, len(marks))
+    nearest = needed_nearest(points, mean, marks, threshold, shared, nearest)
     described = cut(classes.select("id", "copies", "vector").mapInPandas(
-        _described(points, nearest, shared), "id long, copies long, lists array<long>, own long, near binary, unit binary"))
+        _described(mean, marks, nearest, shared), "id long, copies long, lists array<long>, own long, near binary, unit binary"))
     posted = described.select(F.explode("lists").alias("grp"), "id")
     links = cut(paired_blocks(posted, described.drop("lists"))
-                .mapInPandas(each_block(_verified(threshold, len(points), shared)), "a long, b long, n long"))
+                .mapInPandas(each_block(_verified(threshold, len(marks), shared)), "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     reach = components(links.select("a", "b")).select(F.col("node").alias("id"), "component")
     found = (classes.join(counts, "id", "left").join(reach, "id", "left")
