@@ -47,7 +47,7 @@ NAMES = {
 INSIDE = (r"(?:holders?|notices?|owners?|ownership|lines?|laws?|disclaimers?|interests?|permissions?|licen[cs]es?|treaty|treaties"
           r"|statements?|patents?|doctrines|the|those|on|like|if|are|is|also|and|or|in|to|as)\b")
 TITLE = r"(?:mit|expat|x11|isc|zlib|libpng|0?bsd|zero|two|three|[0-3]|clause|new|modified|revised|simplified|apache|gnu|lesser|library|general|mozilla|public)"
-DROPPED = (rf"\A(?:[^\p{{L}}\n]*+(?:(?:copyright\b|©)[^\n]*+)?\n){{0,20}}+[^\p{{L}}\p{{N}}]*+(?:the )?(?:{TITLE}[ \"/-]+){{1,8}}licen[cs]e(?:[ \"/(-]+{TITLE}){{0,8}}"
+DROPPED = (rf"\A(?:[^\p{{L}}\n]*+(?:(?:copyright\b|©)[^\n]*+)?\n)*+[^\p{{L}}\p{{N}}]*+(?:the )?(?:{TITLE}[ \"/-]+){{1,8}}licen[cs]e(?:[ \"/(-]+{TITLE}){{0,8}}"
            r"[^\p{L}\p{N}\n]*\n(?=\s*\S)"
            r"|(?m:^[^\p{L}\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*"
            rf"|(?:copyright\b|©)[^\p{{L}}\n]*+(?!{INSIDE})\p{{L}}[^\n]*|all rights reserved[^\p{{L}}\n]*)$)")
@@ -95,11 +95,23 @@ def licensed(docs: DataFrame, known: DataFrame) -> DataFrame:
     return out.join(_digests(known), "_digest", "left").withColumnsRenamed({"_digest": "digest", "_licence": "licence"})
 
 
+def _first_word(text: Column) -> Column:
+    return F.regexp_extract(F.lower(text), r"[\p{L}\p{N}]+", 0)
+
+
+def _beginnings(known: DataFrame) -> DataFrame:
+    """First words (``_begin``) that a line equal to a known text can have, in any spelling."""
+    first = known.select(_first_word(canonical(F.col("text"))).alias("_begin"))
+    spelled = F.array(F.col("_begin"), *[F.when(F.col("_begin") == form.split()[0], F.lit(variant.split()[0])) for variant, form in SPELLINGS])
+    return first.select(F.explode(spelled).alias("_begin")).where("_begin <> ''").distinct()
+
+
 def notices(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(``doc_id``, ``notices``): for documents in which an entire line is a known text, the sorted
     names of those texts. Rows that repeat a doc_id are taken together; rows without one are
-    left out."""
+    left out. Only lines that begin like a known text are brought to canonical form."""
     lines = docs.where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.withColumn("_begin", _first_word(F.col("line"))).join(_beginnings(known), "_begin", "left_semi")
     return (lines.select("doc_id", _digest(F.col("line")).alias("_digest")).join(_digests(known), "_digest")
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("_licence")).alias("notices")))
 
