@@ -200,29 +200,44 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame,
     return texts, runs.select("id", "start", "n")
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """``docs`` (``doc_id``, ``text``) with the key ``id`` of every row, and whether rows can share one.
+
+    The key is doc_id. If some doc_id is null or repeated, it is a hash of doc_id and text, which only
+    rows equal in both share.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    named = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    return docs.withColumn("id", F.col("doc_id") if named else F.xxhash64("doc_id", "text")), not named
+
+
+def _without(keyed: DataFrame, shared: bool, length: int) -> DataFrame:
+    """(``id``, ``n_removed``, ``n_spans``, ``kept_sha256``, ``kept``), once for every key from which something goes."""
+    texts, windows = repeated_windows(keyed.select("id", "text"), length)
+    ranges = windows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    out = (texts.join(ranges, "id").mapInArrow(_cleaned(length), "id long, removed long, spans long, sha256 string, kept binary")
+           .withColumnsRenamed({"removed": "n_removed", "spans": "n_spans", "sha256": "kept_sha256"}))
+    return out.dropDuplicates(["id"]) if shared else out
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(``doc_id``, ``n_removed``, ``n_spans``, ``kept_sha256``, ``kept``): texts, as UTF-8 bytes, without
     every byte that lies in a string of ``length`` bytes that also starts anywhere else.
 
-    Returns documents from which something goes; all others stay as they are. Strings never reach
-    from one document into another. Rows that repeat a doc_id are not told apart and must not
-    occur; rows without doc_id are left out.
+    Returns the rows from which something goes; all others stay as they are. Strings never reach
+    from one row into another. Every row is a text of its own, also if its doc_id is null or
+    repeated; null texts are empty. Other columns are ignored.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts, windows = repeated_windows(docs, length)
-    ranges = windows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-    return (texts.join(ranges, "id").mapInArrow(_cleaned(length), "id long, removed long, spans long, sha256 string, kept binary")
-            .select(F.col("id").alias("doc_id"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
-                    F.col("sha256").alias("kept_sha256"), "kept"))
+    keyed, shared = _keyed(docs)
+    return keyed.select("id", "doc_id").join(_without(keyed, shared, length), "id").drop("id")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing all repeated 400-byte strings takes from every document, and the digest of
     what stays."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("sha256"))
+    keyed, shared = _keyed(read_table(spark, folder, "documents"))
+    whole = keyed.select("id", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha256"))
     zero = F.lit(0).cast("long")
-    return whole.join(without_repeats(docs).drop("kept"), "doc_id", "left").select(
+    return whole.join(_without(keyed, shared, LENGTH).drop("kept"), "id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))

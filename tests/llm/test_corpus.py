@@ -60,6 +60,16 @@ def test_repeated_strings(docs, corpus, length):
     assert got == want
 
 
+def test_repeated_strings_under_unusual_ids(spark):
+    """Rows without doc_id, or with one that other rows have too, are texts of their own."""
+    rng = random.Random(7)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (None, c + b[:90]), (None, c), (None, None), (2, prose(rng, 40))]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 60).collect()
+    want = [(1, b""), (1, b""), (1, b[90:].encode()), (None, b""), (None, b"")]
+    assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got) == sorted((i or 0, kept) for i, kept in want)
+
+
 def test_a_text_in_pieces_is_cut_alike(spark, monkeypatch):
     rng = random.Random(1)
     shared = prose(rng, 60)
@@ -132,6 +142,19 @@ def test_near_vectors_in_a_dense_group(spark):
         assert 0.95 * n[part].sum() <= sum(got[i] for i in part) <= n[part].sum()
 
 
+@pytest.mark.parametrize("common", [0.26, 0.67, 0.8, 0.97])
+def test_near_vectors_with_a_common_direction(spark, common):
+    """Links are found whatever part of their direction all vectors share."""
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    x = unit(common**0.5 * unit(rng.normal(size=64)) + (1 - common)**0.5 * unit(rng.normal(size=(1000, 64))))
+    x[500:] = unit(x[:500] + 0.3 * unit(rng.normal(size=(500, 64))))
+    rows = [(i, [float(a) for a in v]) for i, v in enumerate(x)]
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    n = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert n.sum() >= 900 and 0.95 * n.sum() <= sum(got.values()) <= n.sum()
+
+
 def test_shards_are_even_and_reproducible(docs, corpus):
     for n in (1, 2, 3, 97, 1000):
         assert sorted(sharding.permuted(np.arange(n), n, 4)) == list(range(n))
@@ -238,6 +261,7 @@ def test_licences_in_their_common_forms(spark):
     body = text["MIT"].split("\n", 1)[1]
     forms = [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) Some Name\n" + body),
              ("MIT", "MIT License\n\nCopyright Some Name\nAll rights reserved.\n" + body), (None, "Some words\n" + body),
+             ("MIT", "MIT License\n\n" + "Copyright (c) 2020 Some Name\n" * 25 + body), ("MIT", "Copyright (c) 2020 Some Name\n" * 25 + text["MIT"]),
              ("MIT", "\n" * 50000 + text["MIT"]), (None, "1 " * 50000)]
     forms += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some Name\nAll rights reserved.\n\n" + text["BSD-3-Clause"])]
     forms += list(text.items())
