@@ -235,6 +235,47 @@ def test_toxicity_on_unseen_texts(spark):
     assert all(out[i].predicted == t for i, _, t in rows if i % 5 == 0) and 0 <= out[900].score <= 1 and len(out) == 802
 
 
+def test_toxicity_follows_plain_kneser_ney_models(spark):
+    """Ratios equal those of models computed word by word, whether evidence is looked up or joined."""
+    rng = random.Random(14)
+    toxic = lambda: " ".join(rng.choice(["vile nasty", "nasty", *WORDS[:6]]) for _ in range(30))
+    rows = [(i, toxic() if i % 5 == 0 else prose(rng, 60), int(i % 5 == 0)) for i in range(60)]
+    count, uses, after = Counter(), Counter(), Counter()
+    for _, text, k in rows:
+        for pair in zip([None, *text.split()], text.split()):
+            count[k, pair] += 1
+    distinct = {pair for _, pair in count}
+    for (k, (v, w)), n in count.items():
+        uses[k, w] += n
+        after[k, v] += n
+    before = Counter(w for _, w in distinct)
+    total = [sum(n for (j, _), n in uses.items() if j == k) for k in (0, 1)]
+    freed = [sum(min(n, 0.75) for (j, _), n in uses.items() if j == k) / total[k] for k in (0, 1)]
+    norm = sum(before.values()) + 0.5 * len(before) + 0.5
+
+    def likelihood(k, v, w):
+        word = max(uses[k, w] - 0.75, 0) / total[k] + freed[k] * (before[w] + 0.5) / norm
+        spent = [sum(min(n, 4) for (j, (a, _)), n in count.items() if (j, a) == (c, v)) for c in (0, 1)]
+        left = max(spent[c] / after[c, v] if after[c, v] else 1 for c in (0, 1))
+        return word if left == 1 else left * word + (1 - left) * max(count[k, (v, w)] - 4, 0) / (after[k, v] - spent[k])
+
+    asked = [(100, toxic()), (101, prose(rng, 30) + " nasty vile unheard"), (101, "vile nasty"), (None, "nasty"), (102, None), (103, "unheard of")]
+    want = []
+    for i, text in asked:
+        words = (text or "").split()
+        logs = [np.log(likelihood(1, v, w) / likelihood(0, v, w)) for v, w in zip([None, *words], words)]
+        want.append((i or 0, sum(max(x - toxicity.NEUTRAL, 0) for x in logs) / max(1, len(words))))
+    pairs = toxicity.pair_counts(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert pairs.count() == len(distinct)
+    known, unknown = toxicity.evidence(pairs)
+    docs = spark.createDataFrame(asked, "doc_id long, text string")
+    assert sum(x for _, x in want) > 1
+    for looked_up in (0, 3, 1 << 16):
+        got = sorted((r.doc_id or 0, r.ratio) for r in toxicity.likelihood_ratios(docs, known, unknown, looked_up).collect())
+        assert [i for i, _ in got] == [i for i, _ in sorted(want)]
+        assert [x for _, x in got] == pytest.approx([x for _, x in sorted(want)], abs=1e-9)
+
+
 def test_quality_without_labels(spark):
     rng = random.Random(6)
     good = [" ".join(prose(rng, 8).capitalize() + "." for _ in range(5)) for _ in range(200)]
@@ -277,4 +318,6 @@ def test_licences_in_their_common_forms(spark):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeats.without_repeats(none).count() == near_text.near_duplicates(none).count() == sharding.sharded(none).count() == 0
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    assert toxicity.scored(none, labels).count() == 0 and toxicity.scored(docs, labels.limit(0)).count() == docs.count()
     assert mixing.mixed(none.withColumn("sources", F.array("source"))).count() == 0
