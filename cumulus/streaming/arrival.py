@@ -2,7 +2,8 @@
 
 Files arrive in drops, one folder per drop, in any order and over any number of runs. An
 input is a CSV or Parquet file named after its table, or a folder of part files named like
-it (as Spark writes tables), which counts once its writer has left the ``_SUCCESS`` marker.
+it (as Spark writes tables), which counts once its writer has finished: it has left the ``_SUCCESS``
+marker or, as not every writer leaves one, nothing has come for ``SETTLED`` seconds and no unfinished write is left.
 A ``binaryFile`` stream (path and times only; contents are never read here) records each
 arriving file in a manifest. Then the newest complete drop that is newer than the last one
 handled is loaded; older unloaded drops are skipped, even if they complete later. Drops are
@@ -13,6 +14,7 @@ tries it again, whether or not new files came.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from cumulus.streaming.common import BINARY_FILE_SCHEMA, read_batches, run_to_end, write_batch
 
 MANIFEST_SCHEMA = "drop string, input string, file string, in_folder boolean, modificationTime timestamp"
+SETTLED = 60
 LOG_SCHEMA = "drop string, began timestamp, status string, detail string"
 
 
@@ -36,18 +39,23 @@ def arrivals(spark: SparkSession, landing: str, inputs: Sequence[str]) -> DataFr
         (part(4) != "").alias("in_folder"), "modificationTime")
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    """Whether the writer of ``folder`` has left its marker (readers hide it, so ask the file system)."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+def _finished(spark: SparkSession, folder: str, latest: float) -> bool:
+    """Whether the writer of ``folder``, whose newest file is from ``latest`` (seconds since 1970), has finished.
+    Readers hide markers and unfinished writes, so ask the file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(f"{folder}/_SUCCESS")):
+        return True
+    return time.time() - latest >= SETTLED and not files.exists(path(f"{folder}/_temporary"))
 
 
 def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFrame, inputs: Sequence[str]):
     """(drop, began, {input: path}) of the newest drop that holds every input and is newer than
     all handled ones, or None."""
     drops = manifest.groupBy("drop", "input").agg(
-        F.min("modificationTime").alias("began"), F.min(F.struct("file", "in_folder")).alias("found")
-    ).groupBy("drop").agg(F.min("began").alias("began"), F.collect_list(F.struct("input", "found.*")).alias("found"))
+        F.min("modificationTime").alias("began"), F.min(F.struct("file", "in_folder")).alias("found"),
+        F.max("modificationTime").cast("double").alias("latest")
+    ).groupBy("drop").agg(F.min("began").alias("began"), F.collect_list(F.struct("input", "latest", "found.*")).alias("found"))
     ready = drops.filter(F.size("found") == len(inputs))
     done = log.agg(F.max(F.struct("began", "drop"))).first()[0]
     if done is not None:
@@ -55,7 +63,7 @@ def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFram
             F.lit(done["began"]).alias("began"), F.lit(done["drop"]).alias("drop")))
     for row in ready.orderBy(F.desc("began"), F.desc("drop")).toLocalIterator():
         paths = {f["input"]: f"{row['drop']}/{f['file']}" for f in row["found"]}
-        if all(_finished(spark, paths[f["input"]]) for f in row["found"] if f["in_folder"]):
+        if all(_finished(spark, paths[f["input"]], f["latest"]) for f in row["found"] if f["in_folder"]):
             return row["drop"], row["began"], paths
     return None
 

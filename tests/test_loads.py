@@ -118,6 +118,20 @@ def test_a_folder_counts_once_its_writer_has_finished(spark, tmp_path):
     assert len(seen) == 1
 
 
+def test_a_folder_without_marker_counts_once_it_has_settled(spark, tmp_path):
+    landing, state, seen = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    folder = tmp_path / "landing" / "one" / "numbers.parquet"
+    spark.range(3).repartition(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder))
+    for file in folder.iterdir():
+        os.utime(file, (time.time() - 300,) * 2)
+    (folder / "_temporary").mkdir()  # as another write leaves it while it goes on
+    load_on_arrival(spark, landing, ["numbers"], state, seen.append)
+    assert seen == []
+    (folder / "_temporary").rmdir()
+    load_on_arrival(spark, landing, ["numbers"], state, seen.append)
+    assert len(seen) == 1
+
+
 def test_csv_drops_store_the_same_tables(spark, tmp_path):
     # A made-up feed: text with a quote, a comma, a line break and outer spaces, an empty cell, a repeated row.
     days = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20\n"
