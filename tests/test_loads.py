@@ -132,6 +132,17 @@ def test_a_folder_without_marker_counts_once_it_has_settled(spark, tmp_path):
     assert len(seen) == 1
 
 
+def test_panel_loads_from_settled_folders_without_markers(spark, tmp_path):
+    for table in PANEL_INPUTS:
+        folder = tmp_path / "landing" / f"{table}.parquet"
+        (spark.createDataFrame([(None, "Alfa", 1.0, 2.0, 3)], "province_state string, country_region string, lat double, lon double, d20210501 long")
+         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder)))
+        for file in folder.iterdir():
+            os.utime(file, (time.time() - 300,) * 2)
+    panel_on_arrival_job(spark, str(tmp_path / "landing"), str(tmp_path / "panel"), str(tmp_path / "state"))
+    assert [(r.country_region, r.confirmed, r.recovered) for r in read_current(spark, str(tmp_path / "panel")).collect()] == [("Alfa", 3, 3)]
+
+
 def test_csv_drops_store_the_same_tables(spark, tmp_path):
     # A made-up feed: text with a quote, a comma, a line break and outer spaces, an empty cell, a repeated row.
     days = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20\n"
