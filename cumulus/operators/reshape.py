@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +48,15 @@ def packed_days(df: DataFrame, days) -> Column:
     return F.expr(f"array({', '.join(cells)})")
 
 
-def counters_to_panel(measures: Mapping[str, DataFrame], keys: Sequence[str],
+def counters_by_month(measures: Mapping[str, DataFrame], keys: Sequence[str],
                       base: str = "confirmed") -> DataFrame:
-    """Merge wide counter files into one long panel in a single shuffle of one row per
-    region and file.
+    """Merge wide counter files in a single shuffle of one row per region and file, into one row
+    per region and month: its ``dates`` and each measure's values on them as arrays.
 
     Each file's days travel as one array. Grouping by region treats NULL keys as equal, matches
     coordinates exactly and collapses verbatim repeated rows, which is the null-safe left join
     of the other measures onto ``base``: regions found only in another file have no ``base``
-    array and are dropped. The arrays become one row per day of ``base`` after the shuffle.
+    array and are dropped.
     """
     days = [d for _, d in day_columns(measures[base])]
     names = list(measures)
@@ -65,9 +66,25 @@ def counters_to_panel(measures: Mapping[str, DataFrame], keys: Sequence[str],
         union = packed if union is None else union.unionByName(packed)
     regions = union.groupBy(*keys).agg(
         *[F.max(F.when(F.col("measure") == name, F.col("cells"))).alias(name) for name in names])
-    dates = F.expr(f"array({', '.join(f"DATE'{d.isoformat()}'" for d in days)})")
-    by_day = regions.filter(_q(base).isNotNull()).select(*keys, F.posexplode(dates).alias("day", "date"), *names)
-    return by_day.select(*keys, "date", *[F.get(name, "day").alias(name) for name in names])
+    months, first = [], 1
+    for month, found in groupby(days, lambda d: d.replace(day=1)):
+        dates = [f"DATE'{d.isoformat()}'" for d in found]
+        months.append(f"struct(DATE'{month.isoformat()}' AS month, {first} AS first, array({', '.join(dates)}) AS dates)")
+        first += len(dates)
+    by_month = regions.filter(_q(base).isNotNull()).select(*keys, F.explode(F.expr(f"array({', '.join(months)})")).alias("m"), *names)
+    return by_month.select(*keys, "m.month", "m.dates", *[F.slice(name, F.col("m.first"), F.size("m.dates")).alias(name) for name in names])
+
+
+def days_of_months(months: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per region and day of :func:`counters_by_month`, with its ``month``."""
+    by_day = months.select(*keys, "month", F.posexplode("dates").alias("day", "date"), *names)
+    return by_day.select(*keys, "date", *[F.get(name, "day").alias(name) for name in names], "month")
+
+
+def counters_to_panel(measures: Mapping[str, DataFrame], keys: Sequence[str],
+                      base: str = "confirmed") -> DataFrame:
+    """Merge wide counter files into one long panel: one row per region and day of ``base``."""
+    return days_of_months(counters_by_month(measures, keys, base), keys, list(measures)).drop("month")
 
 
 def conform_schema(df: DataFrame, renames: Mapping[str, str],

@@ -8,12 +8,13 @@ province means the whole country.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators.reshape import counters_to_panel, fix_set, surrogate_key
+from cumulus.operators.reshape import counters_by_month, counters_to_panel, days_of_months, fix_set, surrogate_key
 from cumulus.session import store_path
 from cumulus.sources.sinks import derived_table, fingerprint, load_history, read_current, replace_table
 from cumulus.sources.tables import read_table, table_path
@@ -97,13 +98,22 @@ def panel_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITIONS = ["month"]
 
 
-def by_month(panel: DataFrame) -> DataFrame:
-    """Add the month folder of each row; sorted by date, so row groups cover few days.
+# At most about 500,000 rows of a month are sorted and written together.
+REGIONS_TOGETHER = 1 << 14
 
-    Rows of a month come together before they are written, in several partitions if they are many: a month has
-    as many files as its size asks for, and not one from every task.
+
+def panel_by_month(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The panel of :func:`build_panel` with the month folder of each row, ready to be written.
+
+    Regions come together by month before their days become rows, so names and coordinates travel once a month.
+    A month is dealt out in slices of regions: what a task sorts fits in its memory, however well it
+    compresses, and a month has as many files as its size asks for. A region's days stay side by side in them.
     """
-    return panel.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month").sortWithinPartitions("month", "date")
+    months = counters_by_month({m: frames[m] for m in MEASURES}, REGION, base="confirmed")
+    slices = max(1, math.ceil(frames["confirmed"].count() / REGIONS_TOGETHER))
+    folders = len({day.replace(day=1) for _, day in day_columns(frames["confirmed"])})
+    dealt = months.repartition(slices * folders, "month", F.pmod(F.xxhash64(*REGION), F.lit(slices)))
+    return surrogate_key(days_of_months(dealt, REGION, MEASURES)).select(*PANEL_COLUMNS, "month")
 
 
 def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> int:
@@ -115,7 +125,7 @@ def store_panel(spark: SparkSession, paths: Mapping[str, str], target: str) -> i
     """
     frames = read_counters(spark, paths)
     require_same_horizon(frames)
-    return replace_table(by_month(build_panel(frames)), target, partition_by=PARTITIONS,
+    return replace_table(panel_by_month(frames), target, partition_by=PARTITIONS,
                          source=fingerprint(spark, list(paths.values())))
 
 
@@ -131,7 +141,7 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         frames = read_counters(spark, paths)
         require_same_horizon(frames)
-        return by_month(build_panel(frames))
+        return panel_by_month(frames)
 
     return derived_table(spark, target, list(paths.values()), build, partition_by=PARTITIONS)
 
