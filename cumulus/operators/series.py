@@ -8,6 +8,7 @@ applied to data already reduced to one row per date.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,16 @@ def sample_dates(df: DataFrame, freq: str = WEEKLY, date_col: str = "date") -> D
     return df.filter(F.weekday(F.col(date_col)) == 0)
 
 
+ROWS_TOGETHER = 1 << 20
+
+
+def together(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of each group in one task, about ``ROWS_TOGETHER`` rows in each: windows over
+    ``keys`` then sort in memory, however well the rows compress. ``df`` is counted first."""
+    spread = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_TOGETHER))
+    return df.repartition(spread, *keys)
+
+
 def _window(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from cumulus.operators import series
 from cumulus.plans import panel
 
 
@@ -16,3 +19,23 @@ def test_a_month_is_written_in_slices_of_regions(spark, monkeypatch):
     key = lambda r: [r[c] for c in panel.PANEL_COLUMNS[1:]]
     assert sorted(map(key, got), key=str) == sorted(map(key, panel.build_panel(frames).collect()), key=str)
     assert len({r.id for r in got}) == 21 and all(r.month == r.date.replace(day=1) for r in got)
+
+
+def _panel(spark):
+    return spark.createDataFrame(
+        [(p, "Alfa", 1.0, 2.0, dt.date(2021, 5, d), d, d, r) for p in (None, "North") for d, r in enumerate((2, 5, 0, 0), 1)],
+        "province_state string, country_region string, lat double, lon double, date date, confirmed long, deaths long, recovered long")
+
+
+def _dealt(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "province_state" in line]
+
+
+def test_earlier_recoveries_deal_rows_out_once(spark, monkeypatch):
+    from cumulus.plans.maps import recovered_as_of_rows
+
+    monkeypatch.setattr(series, "ROWS_TOGETHER", 1)
+    out = recovered_as_of_rows(_panel(spark))
+    assert len(_dealt(out)) == 1 and ", 8)" in _dealt(out)[0]
+    assert [tuple(r)[-2:] for r in out.where("province_state is null").orderBy("date").collect()] == [(0, 0), (2, 2), (5, 5), (5, 5)]
