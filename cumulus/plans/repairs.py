@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cumulus.operators.series import together
 from cumulus.plans.panel import MEASURES, REGION, stored_panel
 
 
@@ -19,7 +20,7 @@ def repaired(panel: DataFrame) -> DataFrame:
     past = region.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     future = region.orderBy("date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     stopped = (F.col("recovered") == 0) & (F.max("recovered").over(past) > 0)
-    out = panel.select(*REGION, "date", *MEASURES).withColumn("recovered", F.when(~stopped, F.col("recovered")))
+    out = together(panel.select(*REGION, "date", *MEASURES), "country_region", "province_state").withColumn("recovered", F.when(~stopped, F.col("recovered")))
     filled = {m: F.when(F.count(m).over(region) > 0, F.coalesce(F.last(m, ignorenulls=True).over(past), F.lit(0))) for m in MEASURES}
     out = out.withColumns(filled).withColumns({m: F.min(m).over(future) for m in MEASURES})
     before = region.orderBy("date")

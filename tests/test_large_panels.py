@@ -32,6 +32,15 @@ def _dealt(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "province_state" in line]
 
 
+def test_repairs_deal_rows_out_once(spark, monkeypatch):
+    from cumulus.plans.repairs import repaired
+
+    monkeypatch.setattr(series, "ROWS_TOGETHER", 1)
+    out = repaired(_panel(spark))
+    assert len(_dealt(out)) == 1 and ", 8)" in _dealt(out)[0]
+    assert [r.recovered for r in out.where("province_state is null").orderBy("date").collect()] == [2, 5, 5, 5]
+
+
 def test_earlier_recoveries_deal_rows_out_once(spark, monkeypatch):
     from cumulus.plans.maps import recovered_as_of_rows
 
