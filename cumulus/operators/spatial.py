@@ -66,8 +66,12 @@ class PlotIndex(NamedTuple):
     tree: Tree
 
 
-def index_points(points: DataFrame, rows_per_cell: int = 64) -> PlotIndex:
-    """Prepare ``points`` (point_id, plot_id, x, y) for :func:`box_pairs`."""
+def index_points(points: DataFrame, rows_per_cell: int = 4096) -> PlotIndex:
+    """Prepare ``points`` (point_id, plot_id, x, y) for :func:`box_pairs`.
+
+    A box travels once for every cell that it touches, so cells are large: most plots lie in one or two, and boxes
+    over a crowded plot are not repeated for every few of its points.
+    """
     located = points.where("plot_id is not null and not isnan(x) and not isnan(y) and x is not null and y is not null").select("point_id", "plot_id", F.col("x").alias("px"), F.col("y").alias("py"))
     return PlotIndex(*into_cells(located, ["plot_id", "px", "py"], rows_per_cell, alike=False))
 

@@ -226,6 +226,13 @@ def test_boxes_meet_few_cells_despite_an_outlier(spark):
     assert found == {1: sum(0.5 <= x <= 0.6 and 0.5 <= y <= 0.6 for _, p, x, y in points if p == 1), 3: 4001, 4: 1}
 
 
+def test_a_box_over_a_crowded_plot_travels_to_few_cells(spark):
+    points = spark.range(20000).selectExpr("id as point_id", "1L as plot_id", "id % 200 / 1d as x", "id div 200 / 1d as y")
+    box = spark.createDataFrame([(1, 1, -1.0, 300.0, -1.0, 300.0)], "event_id long, plot_id long, x0 double, x1 double, y0 double, y1 double")
+    index = index_points(points)
+    assert box_cells(box, index.tree).count() <= 16 and box_pairs(box, index).count() == 20000
+
+
 @pytest.mark.parametrize("nums,expected", [
     ([100, 5, 2], (107, 93, 1000.0, 10.0)), ([1, 0], (1, 1, 0.0, None)), ([], (0, None, 1.0, None)),
     ([9223372036854775807, 1], (None, 9223372036854775806, 9.223372036854776e18, 9.223372036854776e18))])
