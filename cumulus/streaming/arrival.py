@@ -49,9 +49,9 @@ def _finished(spark: SparkSession, folder: str, latest: float) -> bool:
     return time.time() - latest >= SETTLED and not files.exists(path(f"{folder}/_temporary"))
 
 
-def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFrame, inputs: Sequence[str]):
+def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFrame, inputs: Sequence[str], whole: bool = False):
     """(drop, began, {input: path}) of the newest drop that holds every input and is newer than
-    all handled ones, or None."""
+    all handled ones, or None. Folders still being written don't count, unless all are known to be ``whole``."""
     drops = manifest.groupBy("drop", "input").agg(
         F.min("modificationTime").alias("began"), F.min(F.struct("file", "in_folder")).alias("found"),
         F.max("modificationTime").cast("double").alias("latest")
@@ -63,25 +63,26 @@ def newest_complete_drop(spark: SparkSession, manifest: DataFrame, log: DataFram
             F.lit(done["began"]).alias("began"), F.lit(done["drop"]).alias("drop")))
     for row in ready.orderBy(F.desc("began"), F.desc("drop")).toLocalIterator():
         paths = {f["input"]: f"{row['drop']}/{f['file']}" for f in row["found"]}
-        if all(_finished(spark, paths[f["input"]], f["latest"]) for f in row["found"] if f["in_folder"]):
+        if whole or all(_finished(spark, paths[f["input"]], f["latest"]) for f in row["found"] if f["in_folder"]):
             return row["drop"], row["began"], paths
     return None
 
 
 def load_on_arrival(spark: SparkSession, landing: str, inputs: Sequence[str], state_dir: str,
                     load: Callable[[dict[str, str]], None],
-                    refusal: type[Exception] | tuple[type[Exception], ...] = ()) -> None:
+                    refusal: type[Exception] | tuple[type[Exception], ...] = (), whole: bool = False) -> None:
     """Record what has arrived in ``landing``, then load the newest complete drop.
 
     ``inputs`` are table names; ``load`` receives {table name: path} and raises ``refusal`` to
-    reject the drop for good. Any other error leaves the drop to the next run.
+    reject the drop for good. Any other error leaves the drop to the next run. With ``whole``, no writer is at work in
+    ``landing``: folders count at once, however new they are and without a marker.
     """
     manifest_dir, log_dir = f"{state_dir}/manifest", f"{state_dir}/log"
     run_to_end(arrivals(spark, landing, inputs).writeStream
                .foreachBatch(lambda batch, batch_id: write_batch(batch, manifest_dir, batch_id))
                .option("checkpointLocation", f"{state_dir}/checkpoint"))
     newest = newest_complete_drop(spark, read_batches(spark, manifest_dir, MANIFEST_SCHEMA),
-                                  read_batches(spark, log_dir, LOG_SCHEMA), inputs)
+                                  read_batches(spark, log_dir, LOG_SCHEMA), inputs, whole)
     if newest is None:
         return
     drop, began, paths = newest

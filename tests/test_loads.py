@@ -13,7 +13,7 @@ from cumulus.plans import panel
 from cumulus.sources.sinks import NoCommittedVersion, load_history, read_current, replace_table
 from cumulus.sources.tables import read_table
 from cumulus.streaming.arrival import arrival_log, load_on_arrival
-from cumulus.streaming.loads import PANEL_INPUTS, panel_on_arrival_job
+from cumulus.streaming.loads import PANEL_INPUTS, panel_on_arrival, panel_on_arrival_job
 
 
 def test_replace_is_versioned_and_audited(spark):
@@ -143,6 +143,13 @@ def test_panel_loads_from_settled_folders_without_markers(spark, tmp_path):
     assert [(r.country_region, r.confirmed, r.recovered) for r in read_current(spark, str(tmp_path / "panel")).collect()] == [("Alfa", 3, 3)]
 
 
+def test_panel_of_whole_tables_loads_at_once_without_markers(spark, tmp_path):
+    for table in PANEL_INPUTS:
+        (spark.createDataFrame([(None, "Alfa", 1.0, 2.0, 3)], "province_state string, country_region string, lat double, lon double, d20210501 long")
+         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / f"{table}.parquet")))
+    assert [(r.country_region, r.confirmed, r.recovered) for r in panel_on_arrival(spark, str(tmp_path)).collect()] == [("Alfa", 3, 3)]
+
+
 def test_csv_drops_store_the_same_tables(spark, tmp_path):
     # A made-up feed: text with a quote, a comma, a line break and outer spaces, an empty cell, a repeated row.
     days = "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20\n"
