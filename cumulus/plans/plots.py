@@ -178,25 +178,28 @@ def selection_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_rows(plot_events(spark, data_dir), plot_points(spark, data_dir))
 
 
-def point_states(events: DataFrame, points: DataFrame, spread: int = 16) -> DataFrame:
+def point_states(events: DataFrame, points: DataFrame, spread: int = 64) -> DataFrame:
     """Every session x every point of its plot, with selected, hovered and colour.
 
-    The output is sessions x points per plot by definition. To keep one large plot from
-    landing in one task, points are split into ``spread`` salt groups and each session
-    row is repeated once per group, so the pairs of a plot are produced by ``spread``
-    tasks.
+    The output is sessions x points per plot by definition, but only sessions x blocks of points
+    travel: a plot's points are spread over blocks of about ``spread``, each session's selected points are gathered by
+    block, and single points are unfolded last. So neither a large plot nor its sessions land in one task.
     """
-    sessions = events.select("session_id", "plot_id").distinct()
+    sizes = points.groupBy("plot_id").agg(F.ceil(F.count("*") / spread).alias("blocks"))
+    in_block = F.pmod(F.xxhash64("point_id"), F.col("blocks")).alias("block")
+    dealt = (points.join(sizes, "plot_id").groupBy("plot_id", in_block)
+             .agg(F.collect_list(F.struct("point_id", "x", "y")).alias("points")))
+    chosen = (selection(events, points).join(sizes, "plot_id").groupBy("session_id", "plot_id", in_block)
+              .agg(F.collect_list("point_id").alias("chosen")))
     hov = hover(events, points).join(
         points.select("point_id", F.col("x").alias("hx"), F.col("y").alias("hy")), "point_id")
-    sessions = sessions.join(hov.select("session_id", "hx", "hy"), "session_id", "left")
-    salted_sessions = sessions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    salted_points = points.withColumn("salt", F.pmod(F.xxhash64("point_id"), F.lit(spread)).cast("int"))
-    pairs = salted_sessions.join(salted_points, ["plot_id", "salt"]).drop("salt")
-    chosen = selection(events, points).select("session_id", "point_id", F.lit(True).alias("sel"))
-    pairs = pairs.join(chosen, ["session_id", "point_id"], "left")
+    sessions = (events.select("session_id", "plot_id").distinct()
+                .join(hov.select("session_id", "hx", "hy"), "session_id", "left").join(sizes, "plot_id")
+                .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("blocks"))
+    pairs = (sessions.join(chosen, ["session_id", "plot_id", "block"], "left").join(dealt, ["plot_id", "block"])
+             .select("session_id", "plot_id", "hx", "hy", "chosen", F.inline("points")))
     hovered = F.coalesce((F.col("x") == F.col("hx")) & (F.col("y") == F.col("hy")), F.lit(False))
-    selected = F.coalesce(F.col("sel"), F.lit(False))
+    selected = F.coalesce(F.array_contains("chosen", F.col("point_id")), F.lit(False))
     return pairs.select(
         "session_id", "plot_id", "point_id", selected.alias("selected"), hovered.alias("hovered"),
         F.when(hovered, "hover").when(selected, "selected").otherwise("default").alias("colour"))

@@ -323,6 +323,13 @@ def test_reshape_helpers(spark):
     assert sorted(r.Country for r in over) == ["A", "Xland"]
 
 
+def test_point_states_travel_by_block(spark, sf0001):
+    states = plots.point_states(plots.plot_events(spark, sf0001), plots.plot_points(spark, sf0001))
+    plan = states._jdf.queryExecution().sparkPlan().toString()
+    unfolded = plan.split("inline(points", 1)[0]
+    assert unfolded != plan and "Join" not in unfolded  # nothing is joined, so nothing shuffled, once points are single rows
+
+
 def test_salting_does_not_change_point_states(spark, sf001):
     events = plots.plot_events(spark, sf001, unique=False)
     points = plots.plot_points(spark, sf001)
