@@ -4,7 +4,8 @@ Each micro-batch resolves its own events against the static points with the batc
 operators (near points, coincident picks, brushed rectangles) and keeps, per key, only
 its latest effect by (ts, event_id). The state is the maximum of those rows: order-free and
 idempotent, so arrival order, batching, redelivered events and a replayed batch all give the
-same state as the batch job. Every run merges its batches into the stored state.
+same state as the batch job. That also drops the copies of an event, in one batch or several: no shuffle of all
+events by their id is needed. Every run merges its batches into the stored state.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.spatial import index_points
-from cumulus.plans.plots import final_selection, hover, plot_points, selection_effects
+from cumulus.plans.plots import hover, latest_hovers, plot_points, selection_effects
 from cumulus.session import store_path
 from cumulus.streaming.common import KeptState, run_to_end, table_stream
 
@@ -45,10 +46,10 @@ def selection_state_stream(spark: SparkSession, data_dir: str,
     events = table_stream(spark, data_dir, "plot_events", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.add(selection_effects(batch.dropDuplicates(["event_id"]), points, indexed), batch_id)
+        state.add(selection_effects(batch, points, indexed), batch_id)
 
     run_to_end(events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
-    return final_selection(state.merged())
+    return state.merged().where("selects").select("session_id", "plot_id", "point_id", F.col("ts").alias("selected_at"))
 
 
 def hover_state_stream(spark: SparkSession, data_dir: str,
@@ -60,9 +61,8 @@ def hover_state_stream(spark: SparkSession, data_dir: str,
     events = table_stream(spark, data_dir, "plot_events", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = hover(batch.dropDuplicates(["event_id"]), points)
-        ts = batch.select(F.col("event_id").alias("hover_event_id"), "ts").dropDuplicates(["hover_event_id"])
-        state.add(latest.join(ts, "hover_event_id"), batch_id)
+        ts = latest_hovers(batch).select(F.col("event_id").alias("hover_event_id"), "ts")
+        state.add(hover(batch, points).join(ts, "hover_event_id"), batch_id)
 
     run_to_end(events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
     return state.merged().drop("ts")

@@ -107,3 +107,16 @@ def test_state_is_merged_and_replays_change_nothing(spark, tmp_path):
 def test_panel_and_dimension_on_arrival_equal_loads(spark, sf001):
     _same(loads.panel_on_arrival(spark, sf001), panel.panel_from_dir(spark, sf001), "panel")
     _same(loads.dimension_on_arrival(spark, sf001), panel.dimension_from_dir(spark, sf001), "dimension")
+
+
+def test_plot_events_reach_the_selection_unshuffled(spark, sf0001, monkeypatch):
+    plans, effects = [], plot_streams.selection_effects
+
+    def seen(events, *points):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        return effects(events, *points)
+
+    monkeypatch.setattr(plot_streams, "selection_effects", seen)
+    src, _ = _split_copy(spark, sf0001, "plot_events", 1)
+    _same(plot_streams.selection_state_stream(spark, src), plots.selection_state(spark, sf0001), "selection")
+    assert plans and not any("Aggregate" in plan for plan in plans)
