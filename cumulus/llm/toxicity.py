@@ -1,9 +1,9 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-A text's score compares its log-likelihoods under both models per word. Word pairs back off to
-the words of their class, and these to one distribution shared by both classes: after how many different
-words a word occurs. After one word, both classes back off with one weight, so that pairs too rare to
-count say as much as their second word alone.
+A text's score compares its log-likelihoods per word: as an ordinary text, and as one that takes a small share of its
+words from the toxic model. Word pairs back off to the words of their class, and these to one distribution shared by both
+classes: after how many different words a word occurs. After one word, both classes back off with one weight, so that
+pairs never seen say as much as their second word alone.
 
 All words and pairs of the labelled texts are counted, in tables that grow with them. What tells toxic from
 ordinary texts (evidence) is joined with the texts that hold it. Two tables of fixed size only save work: the most frequent
@@ -25,15 +25,14 @@ from cumulus.llm.words import ODD, hashed_words, text_slices, word_bytes
 from cumulus.session import shared_dir
 from cumulus.sources.tables import read_table
 
-WORD_DISCOUNT = 0.75
-# A pair must occur more often than this in a class to say more than its second word does.
-PAIR_DISCOUNT = 4
-# Words less than e**2 times as likely in toxic texts tell more of topics and languages than of
-# toxicity, and toxic texts consist of ordinary words for the most part. Only what exceeds
-# this log-likelihood ratio counts.
-NEUTRAL = 2.0
-LOOKED_UP = 1 << 16
-SIEVE_BITS = 25
+DISCOUNT = 0.75
+# So many more occurrences of a word are added, spread as its class's words are. Pairs after rare words
+# then say little more than their second word; every pair that was seen says something.
+STRENGTH = 1e5
+# Toxic texts consist of ordinary words for the most part: this share of theirs comes from the toxic model.
+SHARE = 0.01
+LOOKED_UP = 1 << 18
+SIEVE_BITS = 26
 PAIR_KEY = "shiftleft(prior, 21) ^ shiftrightunsigned(prior, 43) ^ word"
 
 
@@ -57,9 +56,9 @@ def sieve(keys: DataFrame) -> np.ndarray:
     """Bit map of the low bits of ``key``. Its size is fixed: with very many keys it lets more others pass."""
     cells = (keys.select(F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1).alias("at"))
              .groupBy(F.expr("shiftright(at, 6)").alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow())
     out = np.zeros(1 << SIEVE_BITS - 6, np.int64)
-    out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return out.view(np.uint64)
 
 
@@ -89,7 +88,8 @@ def _counted(batches):
             kind = np.repeat(toxic[begin:end], np.diff(first))
             _, at, which = np.unique(_pair_keys(prior, words), return_index=True, return_inverse=True)
             n = [np.bincount(which[kind == k], minlength=len(at)) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (prior[at].view(np.int64), words[at].view(np.int64), *n)],
+            order = np.argsort(prior[at], kind="stable")  # compresses better in the shuffle
+            yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (prior[at].view(np.int64), words[at].view(np.int64), *n)],
                                              ["prior", "word", "n0", "n1"])
 
 
@@ -104,43 +104,64 @@ def pair_counts(labelled: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _beyond(toxic: Column, ordinary: Column) -> Column:
-    return F.greatest(F.log(toxic / ordinary) - NEUTRAL, F.lit(0.0))
+def _told(toxic: Column, ordinary: Column) -> Column:
+    """Log-likelihood ratio of a word in a text with a share of toxic words, against an ordinary text."""
+    return F.log1p(SHARE * (toxic / ordinary - 1))
+
+
+def _frequent(counted: DataFrame, limit: int) -> Column:
+    """Which rows have the largest ``n``: as many as fit in ``limit`` without parting equal ones."""
+    sizes = counted.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["count"].cumsum() <= limit]
+    return F.col("n") >= (int(fits.min()) if len(fits) else np.iinfo(np.int64).max)
+
+
+def _with_both(pairs: DataFrame, after: DataFrame, words: DataFrame, looked_up: int = LOOKED_UP) -> DataFrame:
+    """``pairs`` joined with ``after`` by their first word and with ``words`` by their second. Only pairs with a word that is
+    not among the ``looked_up`` most frequent ones are shuffled."""
+    first, second = after.where(_frequent(after, looked_up)).drop("n"), words.where(_frequent(words, looked_up)).drop("n")
+    rest = (pairs.join(F.broadcast(first.select("prior", F.lit(1).alias("has_first"))), "prior", "left")
+            .join(F.broadcast(second.select("word", F.lit(1).alias("has_second"))), "word", "left")
+            .where("has_first is null or has_second is null").drop("has_first", "has_second")
+            .join(after.drop("n").hint("merge"), "prior").join(words.drop("n").hint("merge"), "word"))
+    return pairs.join(F.broadcast(first), "prior").join(F.broadcast(second), "word").unionByName(rest)
 
 
 def evidence(pairs: DataFrame) -> tuple[DataFrame, float]:
     """What the two models tell of words and pairs: (``key``, ``value``, ``n``), and the value of unknown words.
 
-    A word is worth its log-likelihood ratio beyond the neutral range, less that of unknown words. A pair's value is
-    what it adds to that of its second word. Keys worth nothing are left out.
+    A word is worth its log-likelihood ratio, less that of unknown words. A pair's value is what it adds to that of its
+    second word. Only keys worth exactly nothing are left out, such as pairs after a word that one class never has.
     """
-    words = pairs.groupBy("word").agg(F.sum("n0").alias("w0"), F.sum("n1").alias("w1"), F.count("*").alias("before"))
+    words = cut(pairs.groupBy("word").agg(F.sum("n0").alias("w0"), F.sum("n1").alias("w1"), F.count("*").alias("before")))
     row = words.agg(*[F.coalesce(x, F.lit(0)).cast("double") for x in (
-        F.sum("w0"), F.sum("w1"), F.sum(F.least("w0", F.lit(WORD_DISCOUNT))), F.sum(F.least("w1", F.lit(WORD_DISCOUNT))),
+        F.sum("w0"), F.sum("w1"), F.sum(F.least("w0", F.lit(DISCOUNT))), F.sum(F.least("w1", F.lit(DISCOUNT))),
         F.sum(F.col("before") + 0.5))]).first()
     total, freed = [max(1.0, n) for n in row[:2]], [cut_off / n if n else 1.0 for n, cut_off in zip(row[:2], row[2:4])]
     shared = (F.col("before") + 0.5) / (row[4] + 0.5)
-    unknown = max(0.0, float(np.log(freed[1] / freed[0])) - NEUTRAL)
-    words = words.select("word", *[(F.greatest(F.col(f"w{k}") - WORD_DISCOUNT, F.lit(0.0)) / total[k] + freed[k] * shared).alias(f"p{k}") for k in (0, 1)],
+    unknown = float(np.log1p(SHARE * (freed[1] / freed[0] - 1)))
+    words = words.select("word", *[(F.greatest(F.col(f"w{k}") - DISCOUNT, F.lit(0.0)) / total[k] + freed[k] * shared).alias(f"p{k}") for k in (0, 1)],
                          (F.col("w0") + F.col("w1")).alias("n"))
-    after = pairs.groupBy("prior").agg(*[F.sum(f"n{k}").alias(f"c{k}") for k in (0, 1)],
-                                       *[F.sum(F.least(f"n{k}", F.lit(PAIR_DISCOUNT))).alias(f"m{k}") for k in (0, 1)])
-    left = F.greatest(*[F.when(F.col(f"c{k}") > 0, F.col(f"m{k}") / F.col(f"c{k}")).otherwise(1.0) for k in (0, 1)])
-    often = pairs.where(F.greatest("n0", "n1") > PAIR_DISCOUNT).join(after.withColumn("left", left).where("left < 1"), "prior").join(words.drop("n"), "word")
-    both = [(1 - F.col("left")) * F.greatest(F.col(f"n{k}") - PAIR_DISCOUNT, F.lit(0)) / (F.col(f"c{k}") - F.col(f"m{k}"))
-            + F.col("left") * F.col(f"p{k}") for k in (1, 0)]
-    alone = _beyond(F.col("p1"), F.col("p0"))
+    after = cut(pairs.groupBy("prior").agg(*[F.sum(f"n{k}").alias(f"c{k}") for k in (0, 1)],
+                                           *[F.sum(F.least(f"n{k}", F.lit(DISCOUNT))).alias(f"m{k}") for k in (0, 1)]))
+    left = F.greatest(*[(F.col(f"m{k}") + STRENGTH) / (F.col(f"c{k}") + STRENGTH) for k in (0, 1)])
+    after = after.select("prior", left.alias("left"), *[(F.col(f"c{k}") - F.col(f"m{k}")).alias(f"kept{k}") for k in (0, 1)],
+                         (F.col("c0") + F.col("c1")).alias("n"))
+    seen = _with_both(pairs, after, words).where("left < 1")
+    both = [(1 - F.col("left")) * F.greatest(F.col(f"n{k}") - DISCOUNT, F.lit(0.0)) / F.col(f"kept{k}") + F.col("left") * F.col(f"p{k}") for k in (1, 0)]
+    alone = _told(F.col("p1"), F.col("p0"))
     found = (words.select(F.col("word").alias("key"), (alone - unknown).alias("value"), "n")
-             .union(often.select(F.expr(PAIR_KEY), _beyond(*both) - alone, F.col("n0") + F.col("n1"))))
+             .union(seen.select(F.expr(PAIR_KEY), _told(*both) - alone, F.col("n0") + F.col("n1"))))
     return cut(found.where("value <> 0")), unknown
 
 
 def likelihood_ratios(docs: DataFrame, known: DataFrame, unknown: float = 0.0, looked_up: int = LOOKED_UP) -> DataFrame:
-    """(``doc_id``, ``ratio``) for every row of ``docs``: log-likelihood ratio, toxic against ordinary, beyond the neutral
-    range, as a mean per word; 0 for texts without words. ``known`` and ``unknown`` are those of :func:`evidence`;
-    the ``looked_up`` most frequent keys are not joined but sent to all tasks."""
-    top = known.orderBy(F.desc("n"), "key").limit(looked_up).select("key", "value").toPandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast((sieve(known), top["key"].to_numpy(np.int64), top["value"].to_numpy(np.float64)))
+    """(``doc_id``, ``ratio``) for every row of ``docs``: log-likelihood ratio, partly toxic against ordinary, as a mean
+    per word; 0 for texts without words. ``known`` and ``unknown`` are those of :func:`evidence`; the most frequent
+    keys, up to ``looked_up``, are not joined but sent to all tasks."""
+    frequent = _frequent(known, looked_up)
+    top = known.where(frequent).select("key", "value").toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast((sieve(known), top["key"].to_numpy(), top["value"].to_numpy()))
 
     def run(batches):
         bits, often, value = shared.value
@@ -163,10 +184,10 @@ def likelihood_ratios(docs: DataFrame, known: DataFrame, unknown: float = 0.0, l
 
     read = cut(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
                .mapInArrow(run, "row long, doc_id long, words long, total double, keys array<long>"))
-    joined = (read.select("row", F.explode("keys").alias("key")).join(known.hint("merge"), "key")
+    joined = (read.select("row", F.explode("keys").alias("key")).join(known.where(~frequent).select("key", "value").hint("merge"), "key")
               .groupBy("row").agg(F.sum("value").alias("more")))
     total = F.col("total") + F.coalesce("more", F.lit(0.0)) + unknown * F.col("words")
-    return read.drop("keys").join(joined, "row", "left").select("doc_id", F.greatest(total / F.greatest("words", F.lit(1)), F.lit(0.0)).alias("ratio"))
+    return read.drop("keys").join(joined, "row", "left").select("doc_id", (total / F.greatest("words", F.lit(1))).alias("ratio"))
 
 
 def _logistic(ratio: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -197,7 +218,7 @@ def scored(docs: DataFrame, labels: DataFrame, learn=None) -> DataFrame:
              .select(F.col("doc_id").cast("long").alias("doc_id"), "toxic"))
     pairs = pair_counts(_with_labels(docs, known.where(~quarter)))
     ratios = cut(likelihood_ratios(docs, *evidence(pairs)))
-    strength = F.log1p(1000 * F.col("ratio"))
+    strength = F.asinh(1000 * F.col("ratio"))
     bins = (ratios.join(known.where(quarter), "doc_id")
             .groupBy(F.round(strength, 2).alias("ratio"), "toxic").count().toPandas())
     slope, shift = _logistic(*(bins[c].to_numpy(np.float64) for c in ("ratio", "toxic", "count")))

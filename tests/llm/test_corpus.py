@@ -255,18 +255,23 @@ def test_toxicity_follows_plain_kneser_ney_models(spark):
 
     def likelihood(k, v, w):
         word = max(uses[k, w] - 0.75, 0) / total[k] + freed[k] * (before[w] + 0.5) / norm
-        spent = [sum(min(n, 4) for (j, (a, _)), n in count.items() if (j, a) == (c, v)) for c in (0, 1)]
-        left = max(spent[c] / after[c, v] if after[c, v] else 1 for c in (0, 1))
-        return word if left == 1 else left * word + (1 - left) * max(count[k, (v, w)] - 4, 0) / (after[k, v] - spent[k])
+        spent = [sum(min(n, 0.75) for (j, (a, _)), n in count.items() if (j, a) == (c, v)) for c in (0, 1)]
+        left = max((spent[c] + toxicity.STRENGTH) / (after[c, v] + toxicity.STRENGTH) for c in (0, 1))
+        return word if left == 1 else left * word + (1 - left) * max(count[k, (v, w)] - 0.75, 0) / (after[k, v] - spent[k])
 
     asked = [(100, toxic()), (101, prose(rng, 30) + " nasty vile unheard"), (101, "vile nasty"), (None, "nasty"), (102, None), (103, "unheard of")]
     want = []
     for i, text in asked:
         words = (text or "").split()
-        logs = [np.log(likelihood(1, v, w) / likelihood(0, v, w)) for v, w in zip([None, *words], words)]
-        want.append((i or 0, sum(max(x - toxicity.NEUTRAL, 0) for x in logs) / max(1, len(words))))
+        share = toxicity.SHARE
+        logs = [np.log(1 - share + share * likelihood(1, v, w) / likelihood(0, v, w)) for v, w in zip([None, *words], words)]
+        want.append((i or 0, sum(logs) / max(1, len(words))))
     pairs = toxicity.pair_counts(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     assert pairs.count() == len(distinct)
+    after = pairs.groupBy("prior").agg(F.max("n1").alias("most"), F.count("*").alias("n"))
+    words = pairs.groupBy("word").agg(F.min("n0").alias("least"), F.count("*").alias("n"))
+    plain = sorted(pairs.join(after.drop("n"), "prior").join(words.drop("n"), "word").collect())
+    assert all(sorted(toxicity._with_both(pairs, after, words, n).select("word", "prior", "n0", "n1", "most", "least").collect()) == plain for n in (0, 4, 99))
     known, unknown = toxicity.evidence(pairs)
     docs = spark.createDataFrame(asked, "doc_id long, text string")
     assert sum(x for _, x in want) > 1
@@ -276,6 +281,14 @@ def test_toxicity_follows_plain_kneser_ney_models(spark):
         assert [x for _, x in got] == pytest.approx([x for _, x in sorted(want)], abs=1e-9)
 
 
+def test_pairs_seen_once_tell_toxic_texts(spark):
+    """Both texts hold the same words equally often; only their pairs, each seen once, differ."""
+    rows = [(1, "one two three four", 1), (2, "four three two one", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    ratios = {r.doc_id: r.ratio for r in toxicity.likelihood_ratios(docs, *toxicity.evidence(toxicity.pair_counts(docs))).collect()}
+    assert ratios[1] > 0 > ratios[2]
+
+
 def test_quality_without_labels(spark):
     rng = random.Random(6)
     good = [" ".join(prose(rng, 8).capitalize() + "." for _ in range(5)) for _ in range(200)]
