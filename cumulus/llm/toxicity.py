@@ -8,10 +8,14 @@ pairs never seen say as much as their second word alone.
 All words and pairs of the labelled texts are counted, in tables that grow with them. What tells toxic from
 ordinary texts (evidence) is joined with the texts that hold it. Two tables of fixed size only save work: the most frequent
 evidence is looked up while texts are read, and a bit map (sieve) drops most words that are none.
+
+Texts are read once for each of a few parts of the evidence, so that only one part of it, and of the words that
+may be in it, is shuffled at a time. That takes more reading but far less disk.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.graph import cut
 from cumulus.llm.language import held_out
-from cumulus.llm.words import ODD, hashed_words, text_slices, word_bytes
-from cumulus.session import shared_dir
+from cumulus.llm.words import ODD, SLICE_BYTES, hashed_words, text_slices, word_bytes
+from cumulus.session import shared_dir, shuffles_removed
 from cumulus.sources.tables import read_table
 
 DISCOUNT = 0.75
@@ -33,14 +37,19 @@ STRENGTH = 1e5
 SHARE = 0.01
 LOOKED_UP = 1 << 18
 SIEVE_BITS = 26
+# Evidence is dealt into 2 ** PART_BITS parts by the highest bits of its keys; the sieve uses the lowest.
+# Less evidence than FEW is used as one part.
+PART_BITS = 3
+FEW = 1 << 20
+COUNTED_BYTES = 8 << 20  # of text, whose pairs are counted together before they are shuffled
 PAIR_KEY = "shiftleft(prior, 21) ^ shiftrightunsigned(prior, 43) ^ word"
 
 
-def _words(column):
+def _words(column, limit: int = SLICE_BYTES):
     """Per stretch of rows: hash of every word and of the one before it (a constant at a row's start), and each
     row's first word."""
     table = word_bytes()
-    for begin, end, data, offsets in text_slices(column):
+    for begin, end, data, offsets in text_slices(column, limit):
         words, first = hashed_words(data, offsets, table)
         prior = np.concatenate([np.zeros(min(1, len(words)), np.uint64), words[:-1]])
         prior[first[:-1][first[:-1] < len(words)]] = ODD
@@ -67,6 +76,13 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written to the shared folder, in less space than a checkpoint takes."""
+    path = f"{shared_dir(df.sparkSession)}/{name}/{uuid4().hex}"
+    df.write.option("compression", "zstd").partitionBy(*parts).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of labelled documents. A sieve of their ids keeps most other texts out of the shuffle."""
     key = F.xxhash64("doc_id").alias("key")
@@ -84,7 +100,7 @@ def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _counted(batches):
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for begin, end, words, prior, first in _words(batch.column("text")):
+        for begin, end, words, prior, first in _words(batch.column("text"), COUNTED_BYTES):
             kind = np.repeat(toxic[begin:end], np.diff(first))
             _, at, which = np.unique(_pair_keys(prior, words), return_index=True, return_inverse=True)
             n = [np.bincount(which[kind == k], minlength=len(at)) for k in (0, 1)]
@@ -96,12 +112,9 @@ def _counted(batches):
 def pair_counts(labelled: DataFrame) -> DataFrame:
     """How often every word follows every other in ordinary (``n0``) and toxic (``n1``) texts of ``labelled``
     (``text``, ``toxic`` 0 or 1), stored in the shared folder in an order in which they compress well."""
-    spark = labelled.sparkSession
-    path = f"{shared_dir(spark)}/word_pairs/{uuid4().hex}"
-    (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_counted, "prior long, word long, n0 long, n1 long")
-     .groupBy("prior", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-     .sortWithinPartitions("prior", "word").write.option("compression", "zstd").parquet(path))
-    return spark.read.parquet(path)
+    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_counted, "prior long, word long, n0 long, n1 long")
+    return _stored(counted.groupBy("prior", "word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+                   .sortWithinPartitions("prior", "word"), "word_pairs")
 
 
 def _told(toxic: Column, ordinary: Column) -> Column:
@@ -128,7 +141,7 @@ def _with_both(pairs: DataFrame, after: DataFrame, words: DataFrame, looked_up:
 
 
 def evidence(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """What the two models tell of words and pairs: (``key``, ``value``, ``n``), and the value of unknown words.
+    """What the two models tell of words and pairs: (``key``, ``value``, ``n``, ``part``), and the value of unknown words.
 
     A word is worth its log-likelihood ratio, less that of unknown words. A pair's value is what it adds to that of its
     second word. Only keys worth exactly nothing are left out, such as pairs after a word that one class never has.
@@ -152,13 +165,13 @@ def evidence(pairs: DataFrame) -> tuple[DataFrame, float]:
     alone = _told(F.col("p1"), F.col("p0"))
     found = (words.select(F.col("word").alias("key"), (alone - unknown).alias("value"), "n")
              .union(seen.select(F.expr(PAIR_KEY), _told(*both) - alone, F.col("n0") + F.col("n1"))))
-    return cut(found.where("value <> 0")), unknown
+    part = F.shiftrightunsigned("key", 64 - PART_BITS).cast("int").alias("part")
+    return _stored(found.where("value <> 0").select("*", part), "word_evidence", "part"), unknown
 
 
-def likelihood_ratios(docs: DataFrame, known: DataFrame, unknown: float = 0.0, looked_up: int = LOOKED_UP) -> DataFrame:
-    """(``doc_id``, ``ratio``) for every row of ``docs``: log-likelihood ratio, partly toxic against ordinary, as a mean
-    per word; 0 for texts without words. ``known`` and ``unknown`` are those of :func:`evidence`; the most frequent
-    keys, up to ``looked_up``, are not joined but sent to all tasks."""
+def _totals(docs: DataFrame, known: DataFrame, parts: range, looked_up: int) -> DataFrame:
+    """(``row``, ``total``, ``words``): what the evidence of some parts adds up to in every text, and the text's length."""
+    known = known.where(F.col("part").isin(*parts))
     frequent = _frequent(known, looked_up)
     top = known.where(frequent).select("key", "value").toArrow().sort_by("key")
     shared = docs.sparkSession.sparkContext.broadcast((sieve(known), top["key"].to_numpy(), top["value"].to_numpy()))
@@ -167,27 +180,43 @@ def likelihood_ratios(docs: DataFrame, known: DataFrame, unknown: float = 0.0, l
         bits, often, value = shared.value
         for batch in batches:
             for begin, end, words, prior, first in _words(batch.column("text")):
-                row = np.repeat(np.arange(end - begin), np.diff(first))
+                text = np.repeat(np.arange(end - begin), np.diff(first))
                 keys = np.concatenate([words, _pair_keys(prior, words)])
-                some = np.flatnonzero(_passes(bits, keys))
-                keys, row = keys[some].view(np.int64), row[some % max(1, len(words))]
+                part = keys >> np.uint64(64 - PART_BITS)
+                some = np.flatnonzero((part >= parts.start) & (part < parts.stop))
+                some = some[_passes(bits, keys[some])]
+                keys, text = keys[some].view(np.int64), text[some % max(1, len(words))]
                 at = np.searchsorted(often, keys)
-                here = np.append(often, 0)[at] == keys if len(often) else np.zeros(len(keys), bool)
+                here = np.append(often, 0)[at] == keys
                 here &= at < len(often)
-                total = np.bincount(row[here], value[at[here]], end - begin).astype(np.float64)
-                keys, row = keys[~here], row[~here]
-                order = np.argsort(row, kind="stable")
-                starts = np.searchsorted(row[order], np.arange(end - begin + 1)).astype(np.int32)
+                total = np.bincount(text[here], value[at[here]], end - begin).astype(np.float64)
+                # One row holds what was looked up in a text, under a key that spreads these rows; the others are still to be joined.
+                row = batch.column("row")[begin:end].to_numpy()
+                rest = len(keys) - np.count_nonzero(here)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row")[begin:end], batch.column("doc_id")[begin:end], pa.array(np.diff(first)), pa.array(total),
-                     pa.ListArray.from_arrays(pa.array(starts), pa.array(keys[order]))], ["row", "doc_id", "words", "total", "keys"])
+                    [pa.array(np.concatenate([row, row[text[~here]]])), pa.array(np.concatenate([row, keys[~here]])),
+                     pa.concat_arrays([pa.array(total), pa.nulls(rest, pa.float64())]),
+                     pa.concat_arrays([pa.array(np.diff(first)), pa.nulls(rest, pa.int64())])], ["row", "key", "found", "words"])
 
-    read = cut(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .mapInArrow(run, "row long, doc_id long, words long, total double, keys array<long>"))
-    joined = (read.select("row", F.explode("keys").alias("key")).join(known.where(~frequent).select("key", "value").hint("merge"), "key")
-              .groupBy("row").agg(F.sum("value").alias("more")))
-    total = F.col("total") + F.coalesce("more", F.lit(0.0)) + unknown * F.col("words")
-    return read.drop("keys").join(joined, "row", "left").select("doc_id", (total / F.greatest("words", F.lit(1))).alias("ratio"))
+    asked = docs.select("row", "text").mapInArrow(run, "row long, key long, found double, words long")
+    told = asked.join(known.where(~frequent).select("key", "value").hint("merge"), "key", "left")
+    # Rows that are equal in id and text share one total.
+    out = _stored(told.groupBy("row").agg((F.sum(F.coalesce("found", "value")) / F.count("found")).alias("total"),
+                                          F.max("words").alias("words")), "text_evidence")
+    shared.destroy()
+    return out
+
+
+def likelihood_ratios(docs: DataFrame, known: DataFrame, unknown: float = 0.0, looked_up: int = LOOKED_UP) -> DataFrame:
+    """(``doc_id``, ``ratio``) for every row of ``docs``: log-likelihood ratio, partly toxic against ordinary, as a mean
+    per word; 0 for texts without words. ``known`` and ``unknown`` are those of :func:`evidence`; the most frequent
+    keys of each part, up to ``looked_up``, are not joined but sent to all tasks."""
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    step = 1 if known.count() >= FEW else 1 << PART_BITS
+    found = [_totals(docs, known, range(part, part + step), looked_up) for part in range(0, 1 << PART_BITS, step)]
+    totals = reduce(DataFrame.union, found).groupBy("row").agg(F.sum("total").alias("total"), F.max("words").alias("words"))
+    ratio = (F.col("total") + unknown * F.col("words")) / F.greatest("words", F.lit(1))
+    return docs.select("row", "doc_id").join(totals.hint("merge"), "row").select("doc_id", ratio.alias("ratio"))
 
 
 def _logistic(ratio: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -216,11 +245,12 @@ def scored(docs: DataFrame, labels: DataFrame, learn=None) -> DataFrame:
     quarter = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     known = (labels.where(learn & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
              .select(F.col("doc_id").cast("long").alias("doc_id"), "toxic"))
-    pairs = pair_counts(_with_labels(docs, known.where(~quarter)))
-    ratios = cut(likelihood_ratios(docs, *evidence(pairs)))
-    strength = F.asinh(1000 * F.col("ratio"))
-    bins = (ratios.join(known.where(quarter), "doc_id")
-            .groupBy(F.round(strength, 2).alias("ratio"), "toxic").count().toPandas())
+    with shuffles_removed(docs.sparkSession):
+        pairs = pair_counts(_with_labels(docs, known.where(~quarter)))
+        ratios = cut(likelihood_ratios(docs, *evidence(pairs)))
+        strength = F.asinh(1000 * F.col("ratio"))
+        bins = (ratios.join(known.where(quarter), "doc_id")
+                .groupBy(F.round(strength, 2).alias("ratio"), "toxic").count().toPandas())
     slope, shift = _logistic(*(bins[c].to_numpy(np.float64) for c in ("ratio", "toxic", "count")))
     score = 1 / (1 + F.exp(-(strength * slope + shift)))
     return ratios.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -289,6 +290,32 @@ def test_pairs_seen_once_tell_toxic_texts(spark):
     assert ratios[1] > 0 > ratios[2]
 
 
+def test_toxicity_by_parts_of_the_evidence(spark, monkeypatch):
+    """Ratios do not depend on how evidence is dealt, also for rows that come twice."""
+    rng = random.Random(15)
+    labelled = spark.createDataFrame([(i, prose(rng, 60), i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    docs = labelled.union(labelled.limit(5)).select("doc_id", "text")
+    known, unknown = toxicity.evidence(toxicity.pair_counts(labelled))
+    ratios = lambda: sorted((r.doc_id, r.ratio) for r in toxicity.likelihood_ratios(docs, known, unknown, 9).collect())
+    whole = ratios()
+    monkeypatch.setattr(toxicity, "FEW", 0)
+    parts = ratios()
+    assert len(whole) == 25 and [i for i, _ in parts] == [i for i, _ in whole]
+    assert [x for _, x in parts] == pytest.approx([x for _, x in whole], abs=1e-12)
+
+
+def test_toxicity_stores_no_words_of_the_texts(spark, scratch):
+    """What scoring leaves on disk grows with the number of texts, not with their words."""
+    rng = random.Random(16)
+    folders = [scratch, (spark.sparkContext.getCheckpointDir() or scratch).removeprefix("file:")]
+    stored = lambda: sum(p.stat().st_size for p in {p for f in folders for p in Path(f).rglob("*")} if p.is_file())
+    labelled = spark.createDataFrame([(i, prose(rng, 3000), i % 2) for i in range(60)], "doc_id long, text string, toxic int")
+    known, unknown = toxicity.evidence(toxicity.pair_counts(labelled))
+    before = stored()
+    assert toxicity.likelihood_ratios(labelled, known, unknown, 0).count() == 60
+    assert stored() - before < 60 * 3000
+
+
 def test_quality_without_labels(spark):
     rng = random.Random(6)
     good = [" ".join(prose(rng, 8).capitalize() + "." for _ in range(5)) for _ in range(200)]
